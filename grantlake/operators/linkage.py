@@ -132,22 +132,29 @@ def linked_aid(
     A hot group (one measure, one region) is only ever aggregated, never
     joined on, so it is combined map-side instead of landing on one task.
     """
-    keyed = groups.where(all_not_null(GRANT_KEY)).select(*group_columns, *GRANT_KEY).distinct()
+    tags = [F.col(c).alias(f"__g{i}") for i, c in enumerate(group_columns)]
+    tag_names = [f"__g{i}" for i in range(len(group_columns))]
+    keyed = (
+        groups.where(all_not_null(GRANT_KEY))
+        .select(*tags, F.col("CAR").alias("__car"), F.col("COR").alias("__cor"), F.col("ANNO").alias("__anno"))
+        .distinct()
+    )
     links = component_links(componenti)
     reached = (
         keyed.join(
             links,
-            (keyed["CAR"] == links["CAR_AIUTO"])
-            & (keyed["COR"] == links["COR_AIUTO"])
-            & (keyed["ANNO"] == links["ANNO"]),
+            (keyed["__car"] == links["CAR_AIUTO"])
+            & (keyed["__cor"] == links["COR_AIUTO"])
+            & (keyed["__anno"] == links["ANNO"]),
         )
-        .select(*[keyed[c] for c in group_columns], links["ID_COMPONENTE_AIUTO"], links["ANNO"])
+        .select(*tag_names, "ID_COMPONENTE_AIUTO", links["ANNO"])
         .distinct()
     )
     return (
         reached.join(instrument_amounts(strumenti), COMPONENT_KEY)
-        .groupBy(*group_columns)
+        .groupBy(*tag_names)
         .agg(F.sum("aid").alias("aid"), F.sum("nominal").alias("nominal"))
+        .select(*[F.col(t).alias(c) for t, c in zip(tag_names, group_columns)], "aid", "nominal")
     )
 
 
