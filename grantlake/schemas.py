@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 # The registry namespace of the public state-aid XML dumps.
 REGISTRY_NAMESPACE = "http://www.rna.it/RNA_aiuto/schema"
 
+# Namespace of the registry deliveries kept in an ``aid_files`` table.
+DELIVERY_NAMESPACE = "http://registry.example/aid/schema"
+
 # Grant columns, in stored order.
 GRANT_COLUMNS = [
     "CAR",

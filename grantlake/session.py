@@ -7,6 +7,9 @@ standalone run.  On a cluster, pass an existing session instead.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job of this library expects; a cluster session may add more.
@@ -49,10 +52,20 @@ def cut_lineage(df, spark: SparkSession | None = None):
     Used where one expensive stage (the XML parse) feeds several outputs: the
     checkpoint is written once, survives the loss of an executor, and every
     consumer reads it instead of recomputing the stage.  Without a configured
-    checkpoint folder the frame is returned unchanged and each consumer
-    recomputes it from its source.
+    checkpoint folder the frame is persisted instead (memory, then local disk), which a lost executor
+    recomputes from the source.
     """
     spark = spark or df.sparkSession
     if checkpoint_dir(spark) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's output, in the cluster's shared storage.
+
+    It lies under the checkpoint folder the session names, or under the SQL
+    warehouse folder when none is set; both are shared by every executor.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/grantlake-runs/{name}-{uuid.uuid4().hex[:12]}"
