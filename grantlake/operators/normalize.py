@@ -39,7 +39,7 @@ def grants(parsed: ParsedCorpus, lineage: bool = False) -> DataFrame:
     values = {c: _cleaned(c) for c in GRANT_XML_FIELDS}
     values["ANNO"] = derive_year(_cleaned("DATA_CONCESSIONE"))
     values["FILE_SOURCE"] = file_base_name(F.col("path"))
-    extra = [F.col("path"), F.col("rec_no")] if lineage else []
+    extra = [F.col("path"), F.col("rec_no"), F.col("arrival_us")] if lineage else []
     return rows.select(*[values[c].alias(c) for c in GRANT_COLUMNS], *extra)
 
 

@@ -63,6 +63,7 @@ _KEY_FIELDS = [
     T.StructField("rec_no", T.LongType(), True),
     T.StructField("comp_no", T.IntegerType(), True),
     T.StructField("inst_no", T.IntegerType(), True),
+    T.StructField("arrival_us", T.LongType(), True),
 ]
 _STATUS_FIELDS = [
     T.StructField("failed", T.BooleanType(), True),
@@ -230,7 +231,9 @@ _NONE_INST = [None] * len(INSTRUMENT_XML_FIELDS)
 _NONE_STATUS = [None] * len(_STATUS_FIELDS)
 
 
-def parse_file(path: str, content: bytes | None, namespace: str, batch_rows: int = PARSE_BATCH_ROWS):
+def parse_file(
+    path: str, content: bytes | None, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, arrival_us: int | None = None
+):
     """Parse one sanitized document; yield pandas batches of flat rows (last row: file status)."""
     content = bytes(content) if content is not None else b""
     ok, error, root_ns = check_document(content)
@@ -239,20 +242,23 @@ def parse_file(path: str, content: bytes | None, namespace: str, batch_rows: int
     if ok and (root_ns == namespace or namespace.encode("ascii", "ignore") in content):
         for kind, rec_no, ci, ii, grant, comp, inst in _emit_records(content, namespace):
             counts[kind] += 1
-            rows.append([path, kind, rec_no, ci, ii, *_NONE_STATUS, *grant, *(comp or _NONE_COMP), *(inst or _NONE_INST)])
+            rows.append(
+                [path, kind, rec_no, ci, ii, arrival_us, *_NONE_STATUS, *grant, *(comp or _NONE_COMP), *(inst or _NONE_INST)]
+            )
             if len(rows) >= batch_rows:
                 yield pd.DataFrame(rows, columns=_PARSED_COLUMNS)
                 rows = []
     status = [not ok, error, root_ns, counts["grant"], counts["component"], counts["instrument"]]
-    rows.append([path, "file", None, None, None, *status, *([None] * len(_RAW_COLUMNS))])
+    rows.append([path, "file", None, None, None, arrival_us, *status, *([None] * len(_RAW_COLUMNS))])
     yield pd.DataFrame(rows, columns=_PARSED_COLUMNS)
 
 
 def _parse_partition(namespace: str, batch_rows: int):
     def run(batches):
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                yield from parse_file(path, content, namespace, batch_rows)
+            for path, content, arrival in zip(pdf["path"], pdf["content"], pdf["arrival_us"]):
+                arrival_us = None if pd.isna(arrival) else int(arrival)
+                yield from parse_file(path, content, namespace, batch_rows, arrival_us)
 
     return run
 
@@ -265,10 +271,12 @@ def parse_corpus(files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH
     parses its own files.
     """
     spark = files.sparkSession
-    listed = sanitize(xml_file_listing(files)).select("path", "content")
-    cores = spark.sparkContext.defaultParallelism
-    if listed.rdd.getNumPartitions() < cores:
-        listed = listed.repartition(cores, "path")
+    arrival = F.unix_micros(F.col("modification_time")) if "modification_time" in files.columns else F.lit(None)
+    listed = sanitize(xml_file_listing(files)).select("path", "content", arrival.cast("bigint").alias("arrival_us"))
+    if not listed.isStreaming:
+        cores = spark.sparkContext.defaultParallelism
+        if listed.rdd.getNumPartitions() < cores:
+            listed = listed.repartition(cores, "path")
     return listed.mapInPandas(_parse_partition(namespace, batch_rows), PARSED_SCHEMA)
 
 
