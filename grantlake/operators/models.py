@@ -80,7 +80,9 @@ def fit_sector_model(labelled: DataFrame, features: int = TEXT_FEATURES) -> Pipe
 def propose_sectors(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``proposed_sector`` and ``confidence`` (the class probability) to ``rows``."""
     labels = model.stages[0].labels
-    scored = model.transform(rows.withColumn("sector", F.lit(None).cast("string")))
+    # Score with the text stages and the classifier; the label indexer only serves training.
+    scorer = PipelineModel(stages=model.stages[1:])
+    scored = scorer.transform(rows)
     to_code = IndexToString(inputCol="prediction", outputCol="proposed_sector", labels=labels)
     out = to_code.transform(scored)
     return out.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
