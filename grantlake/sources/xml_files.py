@@ -13,12 +13,12 @@ Pipeline, all on Spark:
    ISO-8859-1 text, which maps each byte to one character and back, so no
    other byte changes and the file keeps its encoding (the forbidden bytes
    are ASCII and never occur inside a UTF-8 multi-byte sequence);
-3. **parse**: one ``mapInPandas`` task per batch of files runs Python's
+3. **parse**: one ``mapInArrow`` task per batch of files runs Python's
    expat parser (C) over each sanitized document.  A first pass only checks
    that the document is well-formed in its declared encoding and reads the
-   root namespace; files that pass are streamed a second time and every
-   ``AIUTO`` record of the registry namespace, at any depth, is emitted as
-   flat rows: one ``grant`` row, one ``component`` row per component and one
+   root namespace; files that pass are streamed a second time through a
+   small callback state machine (no tree is built) and every ``AIUTO``
+   record of the registry namespace, at any depth, is emitted as flat rows: one ``grant`` row, one ``component`` row per component and one
    ``instrument`` row per instrument, plus one ``file`` status row per file.
    Rows leave the task in batches, so memory stays bounded by the batch,
    not the file.  A file that fails emits only its status row, so a failed
@@ -32,13 +32,11 @@ file is parsed by one task; many files are spread over all tasks.
 
 from __future__ import annotations
 
-import io
 import os
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 from xml.parsers import expat
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +80,10 @@ _PARSED_COLUMNS = PARSED_SCHEMA.fieldNames()
 # Rows emitted per Arrow batch by the parser.
 PARSE_BATCH_ROWS = 4096
 
+# A corpus held in fewer partitions than there are cores is spread over this
+# many tasks per core, so uneven file sizes still balance.
+SPREAD_FACTOR = 2
+
 
 # ---------------------------------------------------------------------------
 # Corpus sources
@@ -183,87 +185,260 @@ def check_document(content: bytes) -> tuple[bool, str | None, str | None]:
     return True, None, (name.split(" ", 1)[0] if " " in name else None)
 
 
-def _text(element) -> str | None:
-    """Text of an element before its first child (entities and CDATA resolved)."""
-    if element is None:
-        return None
-    return element.text
+class _RecordExtractor:
+    """Expat callbacks that turn registry records into flat rows as the document streams by.
 
+    A field's value is the text of the first child element of that name,
+    up to the element's first child element (character references,
+    entities and CDATA resolved; comments skipped).  Components are the
+    ``COMPONENTE_AIUTO`` children of the record's first ``COMPONENTI_AIUTO``;
+    instruments the ``STRUMENTO_AIUTO`` children of a component's first
+    ``STRUMENTI_AIUTO``.  Records may sit at any depth, even inside another
+    record.  No tree is built, so memory does not grow with the document.
+    """
 
-def _emit_records(content: bytes, namespace: str):
-    """Yield (kind, rec_no, comp_no, inst_no, values-by-column) for each record, in document order."""
+    def __init__(self, namespace: str, emit):
+        q = namespace + " "
+        self.record_tag = q + RECORD_TAG
+        self.comp_wrapper_tag = q + COMPONENT_WRAPPER_TAG
+        self.comp_tag = q + COMPONENT_TAG
+        self.inst_wrapper_tag = q + INSTRUMENT_WRAPPER_TAG
+        self.inst_tag = q + INSTRUMENT_TAG
+        self.grant_fields = {q + f: i for i, f in enumerate(GRANT_XML_FIELDS)}
+        self.comp_fields = {q + f: i for i, f in enumerate(COMPONENT_XML_FIELDS)}
+        self.inst_fields = {q + f: i for i, f in enumerate(INSTRUMENT_XML_FIELDS)}
+        self.emit = emit
+        self.depth = 0
+        self.records: list[dict] = []
+        self.rec_no = 0
+        self.capture: list | None = None  # [values list, index, depth, text parts]
+
+    def _finish_capture(self) -> None:
+        values, index, _, parts = self.capture
+        text = "".join(parts)
+        values[index] = text if text else None
+        self.capture = None
+
+    def start(self, name, attrs):
+        self.depth += 1
+        if self.capture is not None:
+            self._finish_capture()
+        if name == self.record_tag:
+            self.rec_no += 1
+            self.records.append(
+                {"depth": self.depth, "no": self.rec_no, "grant": [None] * len(GRANT_XML_FIELDS), "seen": set(),
+                 "comps": [], "wrapper": 0, "comp": None, "inst": None}
+            )
+            return
+        if not self.records:
+            return
+        rec = self.records[-1]
+        rel = self.depth - rec["depth"]
+        if rel == 1:
+            index = self.grant_fields.get(name)
+            if index is not None:
+                if name not in rec["seen"]:
+                    rec["seen"].add(name)
+                    self.capture = [rec["grant"], index, self.depth, []]
+            elif name == self.comp_wrapper_tag and rec["wrapper"] == 0:
+                rec["wrapper"] = 1
+        elif rel == 2:
+            if rec["wrapper"] == 1 and name == self.comp_tag:
+                rec["comp"] = {"values": [None] * len(COMPONENT_XML_FIELDS), "seen": set(), "insts": [], "wrapper": 0}
+        elif rel == 3:
+            comp = rec["comp"]
+            if comp is not None:
+                index = self.comp_fields.get(name)
+                if index is not None:
+                    if name not in comp["seen"]:
+                        comp["seen"].add(name)
+                        self.capture = [comp["values"], index, self.depth, []]
+                elif name == self.inst_wrapper_tag and comp["wrapper"] == 0:
+                    comp["wrapper"] = 1
+        elif rel == 4:
+            comp = rec["comp"]
+            if comp is not None and comp["wrapper"] == 1 and name == self.inst_tag:
+                rec["inst"] = {"values": [None] * len(INSTRUMENT_XML_FIELDS), "seen": set()}
+        elif rel == 5:
+            inst = rec["inst"]
+            if inst is not None:
+                index = self.inst_fields.get(name)
+                if index is not None and name not in inst["seen"]:
+                    inst["seen"].add(name)
+                    self.capture = [inst["values"], index, self.depth, []]
+
+    def end(self, name):
+        if self.capture is not None and self.capture[2] == self.depth:
+            self._finish_capture()
+        if self.records:
+            rec = self.records[-1]
+            rel = self.depth - rec["depth"]
+            if rel == 0:
+                self.records.pop()
+                self.emit(rec["no"], rec["grant"], rec["comps"])
+            elif rel == 1 and name == self.comp_wrapper_tag and rec["wrapper"] == 1:
+                rec["wrapper"] = 2
+            elif rel == 2 and name == self.comp_tag and rec["comp"] is not None and rec["wrapper"] == 1:
+                rec["comps"].append(rec["comp"])
+                rec["comp"] = None
+            elif rel == 3 and name == self.inst_wrapper_tag and rec["comp"] is not None and rec["comp"]["wrapper"] == 1:
+                rec["comp"]["wrapper"] = 2
+            elif rel == 4 and name == self.inst_tag and rec["inst"] is not None:
+                rec["comp"]["insts"].append(rec["inst"]["values"])
+                rec["inst"] = None
+        self.depth -= 1
+
+    def text(self, data):
+        if self.capture is not None:
+            self.capture[3].append(data)
+
+
+_ARROW_SCHEMA = None
+
+
+def _arrow_schema():
+    global _ARROW_SCHEMA
+    if _ARROW_SCHEMA is None:
+        import pyarrow as pa
+
+        types = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.BooleanType: pa.bool_()}
+        _ARROW_SCHEMA = pa.schema([pa.field(f.name, types[type(f.dataType)], f.nullable) for f in PARSED_SCHEMA.fields])
+    return _ARROW_SCHEMA
+
+
+_NONE_GRANT = (None,) * len(GRANT_XML_FIELDS)
+_NONE_COMP = (None,) * len(COMPONENT_XML_FIELDS)
+_NONE_INST = (None,) * len(INSTRUMENT_XML_FIELDS)
+_NONE_STATUS = (None,) * len(_STATUS_FIELDS)
+_CHUNK_BYTES = 1 << 20
+
+# Documents up to this size are parsed into a tree in C and walked; larger
+# ones are streamed through expat callbacks so memory stays bounded.
+TREE_PARSE_LIMIT = 64 << 20
+
+
+def _to_batch(rows: list[tuple]):
+    import pyarrow as pa
+
+    schema = _arrow_schema()
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(col, type=field.type) for col, field in zip(columns, schema)], schema=schema
+    )
+
+
+def _records_from_tree(root, namespace: str):
+    """(rec_no, grant values, [(component values, [instrument values])]) for each record of a tree."""
     q = "{" + namespace + "}"
-    record_tag = q + RECORD_TAG
     grant_tags = [q + f for f in GRANT_XML_FIELDS]
     comp_tags = [q + f for f in COMPONENT_XML_FIELDS]
     inst_tags = [q + f for f in INSTRUMENT_XML_FIELDS]
-    stack = []
-    rec_no = 0
-    for event, elem in ET.iterparse(io.BytesIO(content), events=("start", "end")):
-        if event == "start":
-            stack.append(elem)
-            continue
-        stack.pop()
-        if elem.tag != record_tag:
-            continue
-        rec_no += 1
-        grant = [_text(elem.find(t)) for t in grant_tags]
-        yield "grant", rec_no, None, None, grant, None, None
-        wrapper = elem.find(q + COMPONENT_WRAPPER_TAG)
+    wrapper_tag, comp_tag = q + COMPONENT_WRAPPER_TAG, q + COMPONENT_TAG
+    inst_wrapper_tag, inst_tag = q + INSTRUMENT_WRAPPER_TAG, q + INSTRUMENT_TAG
+    for rec_no, rec in enumerate(root.iter(q + RECORD_TAG), 1):
+        grant = tuple(_text(rec.find(t)) for t in grant_tags)
+        comps = []
+        wrapper = rec.find(wrapper_tag)
         if wrapper is not None:
-            for ci, comp in enumerate(wrapper.findall(q + COMPONENT_TAG), 1):
-                comp_values = [_text(comp.find(t)) for t in comp_tags]
-                yield "component", rec_no, ci, None, grant, comp_values, None
-                inst_wrapper = comp.find(q + INSTRUMENT_WRAPPER_TAG)
-                if inst_wrapper is not None:
-                    for ii, inst in enumerate(inst_wrapper.findall(q + INSTRUMENT_TAG), 1):
-                        inst_values = [_text(inst.find(t)) for t in inst_tags]
-                        yield "instrument", rec_no, ci, ii, grant, comp_values, inst_values
-        # The record is done: drop it so memory does not grow with the file.
-        if stack:
-            stack[-1].remove(elem)
-        else:
-            elem.clear()
-
-
-_NONE_COMP = [None] * len(COMPONENT_XML_FIELDS)
-_NONE_INST = [None] * len(INSTRUMENT_XML_FIELDS)
-_NONE_STATUS = [None] * len(_STATUS_FIELDS)
+            for comp in wrapper.findall(comp_tag):
+                values = tuple(_text(comp.find(t)) for t in comp_tags)
+                inst_wrapper = comp.find(inst_wrapper_tag)
+                insts = (
+                    [tuple(_text(i.find(t)) for t in inst_tags) for i in inst_wrapper.findall(inst_tag)]
+                    if inst_wrapper is not None
+                    else []
+                )
+                comps.append((values, insts))
+        yield rec_no, grant, comps
+
+
+def _text(element) -> str | None:
+    if element is None:
+        return None
+    return element.text or None
+
+
+def _records_streamed(content: bytes, namespace: str):
+    """The same records as ``_records_from_tree``, from expat callbacks in 1 MiB steps."""
+    done: list = []
+
+    def emit(rec_no, grant, comps):
+        done.append((rec_no, tuple(grant), [(tuple(c["values"]), [tuple(i) for i in c["insts"]]) for c in comps]))
+
+    extractor = _RecordExtractor(namespace, emit)
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.buffer_text = True
+    parser.StartElementHandler = extractor.start
+    parser.EndElementHandler = extractor.end
+    parser.CharacterDataHandler = extractor.text
+    for offset in range(0, len(content), _CHUNK_BYTES):
+        parser.Parse(content[offset:offset + _CHUNK_BYTES], False)
+        done.sort(key=lambda r: r[0])
+        yield from done
+        done.clear()
+    parser.Parse(b"", True)
+    done.sort(key=lambda r: r[0])
+    yield from done
 
 
 def parse_file(
-    path: str, content: bytes | None, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, arrival_us: int | None = None
+    path: str,
+    content: bytes | None,
+    namespace: str,
+    batch_rows: int = PARSE_BATCH_ROWS,
+    arrival_us: int | None = None,
+    tree_limit: int = TREE_PARSE_LIMIT,
 ):
-    """Parse one sanitized document; yield pandas batches of flat rows (last row: file status)."""
+    """Parse one sanitized document; yield Arrow record batches of flat rows (last row: file status)."""
     content = bytes(content) if content is not None else b""
-    ok, error, root_ns = check_document(content)
-    counts = {"grant": 0, "component": 0, "instrument": 0}
-    rows: list[list] = []
-    if ok and (root_ns == namespace or namespace.encode("ascii", "ignore") in content):
-        for kind, rec_no, ci, ii, grant, comp, inst in _emit_records(content, namespace):
-            counts[kind] += 1
-            rows.append(
-                [path, kind, rec_no, ci, ii, arrival_us, *_NONE_STATUS, *grant, *(comp or _NONE_COMP), *(inst or _NONE_INST)]
-            )
-            if len(rows) >= batch_rows:
-                yield pd.DataFrame(rows, columns=_PARSED_COLUMNS)
-                rows = []
-    status = [not ok, error, root_ns, counts["grant"], counts["component"], counts["instrument"]]
-    rows.append([path, "file", None, None, None, arrival_us, *status, *([None] * len(_RAW_COLUMNS))])
-    yield pd.DataFrame(rows, columns=_PARSED_COLUMNS)
-
-
-def _parse_partition(namespace: str, batch_rows: int):
+    records = None
+    if len(content) <= tree_limit:
+        try:
+            root = ET.fromstring(content)
+            ok, error = True, None
+            root_ns = root.tag[1:].split("}", 1)[0] if root.tag.startswith("{") else None
+            records = _records_from_tree(root, namespace)
+        except ET.ParseError as exc:
+            ok, error, root_ns = False, str(exc), None
+    else:
+        ok, error, root_ns = check_document(content)
+        if ok and (root_ns == namespace or namespace.encode("ascii", "ignore") in content):
+            records = _records_streamed(content, namespace)
+    counts = [0, 0, 0]
+    rows: list[tuple] = []
+    for rec_no, grant, comps in records if ok and records is not None else ():
+        head = (path, "grant", rec_no, None, None, arrival_us) + _NONE_STATUS
+        rows.append(head + grant + _NONE_COMP + _NONE_INST)
+        counts[0] += 1
+        for ci, (comp, insts) in enumerate(comps, 1):
+            rows.append((path, "component", rec_no, ci, None, arrival_us) + _NONE_STATUS + grant + comp + _NONE_INST)
+            counts[1] += 1
+            for ii, inst in enumerate(insts, 1):
+                rows.append((path, "instrument", rec_no, ci, ii, arrival_us) + _NONE_STATUS + grant + comp + inst)
+                counts[2] += 1
+        if len(rows) >= batch_rows:
+            yield _to_batch(rows)
+            rows = []
+    status = (not ok, error, root_ns, counts[0], counts[1], counts[2])
+    rows.append((path, "file", None, None, None, arrival_us) + status + _NONE_GRANT + _NONE_COMP + _NONE_INST)
+    yield _to_batch(rows)
+
+
+def _parse_partition(namespace: str, batch_rows: int, tree_limit: int):
     def run(batches):
-        for pdf in batches:
-            for path, content, arrival in zip(pdf["path"], pdf["content"], pdf["arrival_us"]):
-                arrival_us = None if pd.isna(arrival) else int(arrival)
-                yield from parse_file(path, content, namespace, batch_rows, arrival_us)
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content").to_pylist()
+            arrivals = batch.column("arrival_us").to_pylist()
+            for path, content, arrival_us in zip(paths, contents, arrivals):
+                yield from parse_file(path, content, namespace, batch_rows, arrival_us, tree_limit)
 
     return run
 
 
-def parse_corpus(files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS) -> DataFrame:
+def parse_corpus(
+    files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, tree_limit: int = TREE_PARSE_LIMIT
+) -> DataFrame:
     """Sanitize and parse every ``.xml`` file of a corpus into flat rows (see module doc).
 
     Inputs with fewer partitions than the cluster has cores (one small
@@ -272,12 +447,12 @@ def parse_corpus(files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH
     """
     spark = files.sparkSession
     arrival = F.unix_micros(F.col("modification_time")) if "modification_time" in files.columns else F.lit(None)
-    listed = sanitize(xml_file_listing(files)).select("path", "content", arrival.cast("bigint").alias("arrival_us"))
+    listed = xml_file_listing(files).select("path", "content", arrival.cast("bigint").alias("arrival_us"))
     if not listed.isStreaming:
         cores = spark.sparkContext.defaultParallelism
         if listed.rdd.getNumPartitions() < cores:
-            listed = listed.repartition(cores, "path")
-    return listed.mapInPandas(_parse_partition(namespace, batch_rows), PARSED_SCHEMA)
+            listed = listed.repartition(cores * SPREAD_FACTOR, "path")
+    return sanitize(listed).mapInArrow(_parse_partition(namespace, batch_rows, tree_limit), PARSED_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -295,5 +470,5 @@ class ParsedCorpus:
         return self.rows.where(F.col("kind") == kind)
 
 
-def parse(files: DataFrame, namespace: str) -> ParsedCorpus:
-    return ParsedCorpus(parse_corpus(files, namespace))
+def parse(files: DataFrame, namespace: str, tree_limit: int = TREE_PARSE_LIMIT) -> ParsedCorpus:
+    return ParsedCorpus(parse_corpus(files, namespace, tree_limit=tree_limit))

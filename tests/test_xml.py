@@ -38,11 +38,22 @@ RECORD = """<AIUTO><CAR>12345</CAR><TITOLO_MISURA>Misura Test</TITOLO_MISURA><DA
 </COMPONENTE_AIUTO></COMPONENTI_AIUTO></AIUTO>"""
 
 
-def parsed(spark, files):
-    return xml_files.parse(corpus(spark, files), NS)
+# Every extraction test runs on both paths: the in-memory tree and the
+# bounded-memory stream used for very large documents.
+@pytest.fixture(params=[xml_files.TREE_PARSE_LIMIT, 0], ids=["tree", "stream"])
+def tree_limit(request):
+    return request.param
 
 
-def test_single_record_file(spark):
+@pytest.fixture
+def parsed(spark, tree_limit):
+    def run(spark_session, files):
+        return xml_files.parse(corpus(spark_session, files), NS, tree_limit=tree_limit)
+
+    return run
+
+
+def test_single_record_file(spark, parsed):
     p = parsed(spark, {"in/test.xml": document(RECORD)})
     g = normalize.grants(p).collect()
     c = normalize.components(p).collect()
@@ -56,7 +67,7 @@ def test_single_record_file(spark):
     assert (s[0].ID_COMPONENTE_AIUTO, s[0].IMPORTO_NOMINALE, s[0].ELEMENTO_DI_AIUTO, s[0].ANNO) == ("999", 1000.0, 0.0, 2022)
 
 
-def test_field_values(spark):
+def test_field_values(spark, parsed):
     record = """<AIUTO>
       <CAR>  first </CAR><CAR>second</CAR>
       <COR>\t007\n</COR>
@@ -81,7 +92,7 @@ def test_field_values(spark):
     assert g.ANNO == 9999
 
 
-def test_control_characters_are_removed_before_parsing(spark):
+def test_control_characters_are_removed_before_parsing(spark, parsed):
     record = "<AIUTO><CAR>a\x01b&#2;c&#x1F;d&#xB;e&#011;f&#0;g&#xBC;</CAR></AIUTO>"
     g = normalize.grants(parsed(spark, {"f.xml": document(record)})).first()
     assert g.CAR == "abcdefg¼"
@@ -96,7 +107,7 @@ def test_sanitize_counts_and_keeps_other_bytes(spark):
     assert bytes(by_path["empty.xml"].content) == b"" and by_path["empty.xml"].removed == 0
 
 
-def test_wrappers_and_amounts(spark):
+def test_wrappers_and_amounts(spark, parsed):
     record = """<AIUTO><COR>1</COR><DATA_CONCESSIONE>2021</DATA_CONCESSIONE>
       <COMPONENTI_AIUTO>
         <COMPONENTE_AIUTO><ID_COMPONENTE_AIUTO>A</ID_COMPONENTE_AIUTO></COMPONENTE_AIUTO>
@@ -132,21 +143,21 @@ def test_wrappers_and_amounts(spark):
         (document(RECORD.replace("Misura Test", "Misura Tést"), encoding="ISO-8859-1"), False),
     ],
 )
-def test_quarantine(spark, content, failed):
+def test_quarantine(spark, parsed, content, failed):
     report = normalize.file_report(parsed(spark, {"f.xml": content})).first()
     assert report.failed is failed
     if failed:
         assert (report.grants, report.components, report.instruments) == (0, 0, 0)
 
 
-def test_failed_file_contributes_nothing_and_others_load(spark):
+def test_failed_file_contributes_nothing_and_others_load(spark, parsed):
     bad = document(RECORD + "<AIUTO><CAR>x</COR></AIUTO>")
     p = parsed(spark, {"bad.xml": bad, "good.xml": document(RECORD)})
     assert [r.FILE_SOURCE for r in normalize.grants(p).collect()] == ["good.xml"]
     assert normalize.instruments(p).count() == 1
 
 
-def test_namespace_and_listing(spark):
+def test_namespace_and_listing(spark, tree_limit):
     files = {
         "a/other.xml": document(RECORD, ns="http://other.example/schema"),
         "a/b c/name +1.xml": document(RECORD),
@@ -156,14 +167,14 @@ def test_namespace_and_listing(spark):
     }
     c = corpus(spark, files)
     assert sorted(r.path for r in xml_files.xml_file_listing(c).collect()) == ["a/b c/name +1.xml", "a/other.xml"]
-    p = xml_files.parse(c, NS)
+    p = xml_files.parse(c, NS, tree_limit=tree_limit)
     status = {r.path: r for r in p.file_status().collect()}
     assert status["a/other.xml"].root_namespace == "http://other.example/schema"
     assert status["a/other.xml"].records == 0 and not status["a/other.xml"].failed
     assert [r.FILE_SOURCE for r in normalize.grants(p).collect()] == ["name +1.xml"]
 
 
-def test_records_at_any_depth_and_repeats(spark):
+def test_records_at_any_depth_and_repeats(spark, parsed):
     nested = f"<GRUPPO>{RECORD}</GRUPPO>{RECORD}"
     p = parsed(spark, {"f.xml": document(nested)})
     assert normalize.grants(p).count() == 2
@@ -237,11 +248,11 @@ def brute_force(files):
     return grants, comps, insts
 
 
-def test_matches_brute_force_on_corpus(spark, sf_small):
+def test_matches_brute_force_on_corpus(spark, sf_small, tree_limit):
     path = os.path.join(sf_small, "aid_files.parquet")
     files = duckdb.connect().execute(f"SELECT path, content FROM read_parquet('{path}')").fetchall()
     want_g, want_c, want_i = brute_force(files)
-    p = xml_files.parse(xml_files.corpus_from_table(spark.read.parquet(path)), DELIVERY_NAMESPACE)
+    p = xml_files.parse(xml_files.corpus_from_table(spark.read.parquet(path)), DELIVERY_NAMESPACE, tree_limit=tree_limit)
     got_g = Counter(
         (r.CAR, r.COR, r.DATA_CONCESSIONE, r.ANNO, r.CUP, r.FILE_SOURCE) for r in normalize.grants(p).collect()
     )
