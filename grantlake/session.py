@@ -47,18 +47,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` in the shared checkpoint folder and return the reread frame.
+    """Materialise ``df`` once in the shared checkpoint folder and return a frame reading it.
 
-    Used where one expensive stage (the XML parse) feeds several outputs: the
-    checkpoint is written once, survives the loss of an executor, and every
-    consumer reads it instead of recomputing the stage.  Without a configured
-    checkpoint folder the frame is persisted instead (memory, then local disk), which a lost executor
+    Used where one expensive stage (the XML parse, a round of label
+    propagation) feeds several outputs.  The rows are written as a Parquet
+    table under the checkpoint folder the session names: computed once,
+    kept when an executor is lost, and read back with column pruning by
+    every consumer.  Without a configured checkpoint folder the frame is
+    persisted instead (memory, then local disk), which a lost executor
     recomputes from the source.
     """
     spark = spark or df.sparkSession
-    if checkpoint_dir(spark) is None:
+    base = checkpoint_dir(spark)
+    if base is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    location = f"{base.rstrip('/')}/grantlake-stage-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
