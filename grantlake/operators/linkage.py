@@ -90,10 +90,13 @@ def instrument_amounts(strumenti: DataFrame) -> DataFrame:
 
     Distinct instrument rows sharing ``(ID_COMPONENTE_AIUTO, ANNO)`` link to
     exactly the same grants, so they can be summed per key before any join.
+    Partitioning by the key first lets the de-duplication, the sum and the
+    later join on the key share one shuffle.
     """
     return (
         strumenti.where(all_not_null(COMPONENT_KEY))
         .select(*INSTRUMENT_COLUMNS)
+        .repartition(*COMPONENT_KEY)
         .distinct()
         .groupBy(*COMPONENT_KEY)
         .agg(
@@ -104,10 +107,11 @@ def instrument_amounts(strumenti: DataFrame) -> DataFrame:
 
 
 def component_links(componenti: DataFrame) -> DataFrame:
-    """Distinct (component key -> grant key) edges with no null part."""
+    """Distinct (component key -> grant key) edges with no null part, partitioned by grant key."""
     return (
         componenti.select(*COMPONENT_KEY, *COMPONENT_GRANT_KEY[:2])
         .where(all_not_null(COMPONENT_KEY + COMPONENT_GRANT_KEY))
+        .repartition(*COMPONENT_GRANT_KEY)
         .distinct()
     )
 
@@ -127,16 +131,18 @@ def linked_aid(
     rows or components of the group counts once.  Groups with no linked
     instrument are absent here; callers default them to 0.0.
 
-    The plan is three equi-joins on near-unique keys plus two distincts:
-    grant keys per group, then component keys per group, then their amounts.
-    A hot group (one measure, one region) is only ever aggregated, never
-    joined on, so it is combined map-side instead of landing on one task.
+    The plan joins on near-unique keys only: group tags to grant keys (one
+    shuffle by grant key, shared with the component edges), then to
+    component keys (one shuffle by component key, shared with the instrument
+    amounts).  A hot group (one measure, one region) is only ever
+    aggregated, combined map-side, never joined on.
     """
     tags = [F.col(c).alias(f"__g{i}") for i, c in enumerate(group_columns)]
     tag_names = [f"__g{i}" for i in range(len(group_columns))]
     keyed = (
         groups.where(all_not_null(GRANT_KEY))
         .select(*tags, F.col("CAR").alias("__car"), F.col("COR").alias("__cor"), F.col("ANNO").alias("__anno"))
+        .repartition("__car", "__cor", "__anno")
         .distinct()
     )
     links = component_links(componenti)
@@ -148,6 +154,7 @@ def linked_aid(
             & (keyed["__anno"] == links["ANNO"]),
         )
         .select(*tag_names, "ID_COMPONENTE_AIUTO", links["ANNO"])
+        .repartition(*COMPONENT_KEY)
         .distinct()
     )
     return (
@@ -172,9 +179,27 @@ def with_linked_aid(
     strumenti: DataFrame,
     group_columns: list[str],
 ) -> DataFrame:
-    """Attach ``aid`` and ``nominal`` (0.0 when nothing links) to per-group ``measures``."""
+    """Attach ``aid`` and ``nominal`` (0.0 when nothing links) to per-group ``measures``.
+
+    ``measures`` has one row per group.  The two per-group tables are merged
+    by a union and a group-by rather than a join: grouping treats a null
+    group value as a value, and each side ships one partial row per group.
+    """
     amounts = linked_aid(grants, componenti, strumenti, group_columns)
-    joined = join_null_safe(measures, amounts, group_columns)
-    return joined.withColumn("aid", F.coalesce(F.col("aid"), F.lit(0.0))).withColumn(
-        "nominal", F.coalesce(F.col("nominal"), F.lit(0.0))
+    measure_columns = [c for c in measures.columns if c not in group_columns]
+    left = measures.select(
+        *group_columns, *measure_columns, F.lit(True).alias("_present"),
+        F.lit(None).cast("double").alias("aid"), F.lit(None).cast("double").alias("nominal"),
+    )
+    right = amounts.select(
+        *group_columns,
+        *[F.lit(None).cast(measures.schema[c].dataType).alias(c) for c in measure_columns],
+        F.lit(None).cast("boolean").alias("_present"), "aid", "nominal",
+    )
+    merged = left.unionByName(right).groupBy(*group_columns).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in measure_columns],
+        F.max("_present").alias("_present"),
+        F.coalesce(F.sum("aid"), F.lit(0.0)).alias("aid"),
+        F.coalesce(F.sum("nominal"), F.lit(0.0)).alias("nominal"),
     )
+    return merged.where(F.col("_present")).select(*measures.columns, "aid", "nominal")

@@ -11,13 +11,13 @@ Semantics (those of the registry's export):
   joined with ``|`` (``''`` when none).
 
 Plan.  The join fan-out is never materialised.  Children are first reduced
-to one row per grant key (``CAR_AIUTO, COR_AIUTO, ANNO``); every grant row of
-a group shares that key, so a group's total is the sum over its grant rows
-of the key's child total, which is exactly what the fanned-out join would
-add up.  The wide grant text is then shuffled once, by grant key; the
-rollup's grouping needs no second shuffle because hash partitioning on the
-grant key already clusters every group.  Grant rows with a null key skip
-the join and are grouped on their own.
+to one row per grant key (``CAR_AIUTO, COR_AIUTO, ANNO``).  Every grant row
+of a group shares that key, so a group's total is its row count times the
+key's child total, which is exactly what the fanned-out join would add up.
+The wide grant text is shuffled once, by grant key: that partitioning
+already clusters every rollup group (hash aggregation, no sort) and serves
+the join to the child totals.  Grant rows with a null key skip the join and
+are grouped on their own.
 """
 
 from __future__ import annotations
@@ -45,17 +45,22 @@ def code_list(values_set) -> F.Column:
 
 
 def child_totals(componenti: DataFrame, strumenti: DataFrame) -> DataFrame:
-    """Rollup measures of the component/instrument fan-out, per grant key."""
+    """Rollup measures of the component/instrument fan-out, per grant key.
+
+    ``size(collect_set(id))`` counts distinct components: a grant has few of
+    them, and unlike ``count(DISTINCT ...)`` beside the other aggregates it
+    needs no extra shuffle.
+    """
     children = join_components_instruments(
         componenti.where(all_not_null(COMPONENT_GRANT_KEY)), strumenti
     )
     return children.groupBy(*COMPONENT_GRANT_KEY).agg(
         F.sum("IMPORTO_NOMINALE").alias("_nominal"),
         F.sum("ELEMENTO_DI_AIUTO").alias("_aid"),
-        F.count_distinct("ID_COMPONENTE_AIUTO").alias("_components"),
+        F.size(F.collect_set("ID_COMPONENTE_AIUTO")).cast("bigint").alias("_components"),
         F.count("COD_STRUMENTO").alias("_instruments"),
-        F.collect_set("COD_STRUMENTO").alias("_codes"),
-        F.collect_set("SETTORE_ATTIVITA").alias("_sectors"),
+        code_list(F.collect_set("COD_STRUMENTO")).alias("_codes"),
+        code_list(F.collect_set("SETTORE_ATTIVITA")).alias("_sectors"),
     )
 
 
@@ -64,22 +69,32 @@ def grant_rollup(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame)
     grants = aiuti.select(*ROLLUP_KEY)
     totals = child_totals(componenti, strumenti)
 
-    keyed = grants.where(all_not_null(GRANT_KEY))
-    joined = keyed.join(
+    # Identical grant rows are counted once per group; every row of a group
+    # shares the grant key, so the group's totals are its row count times the
+    # key's child totals.  Partitioning by the grant key serves both the
+    # grouping and the join, so the wide text is shuffled once.
+    groups = (
+        grants.where(all_not_null(GRANT_KEY))
+        .repartition(*GRANT_KEY)
+        .groupBy(*ROLLUP_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = groups.join(
         totals,
-        (keyed["CAR"] == totals["CAR_AIUTO"])
-        & (keyed["COR"] == totals["COR_AIUTO"])
-        & (keyed["ANNO"] == totals["ANNO"]),
+        (groups["CAR"] == totals["CAR_AIUTO"])
+        & (groups["COR"] == totals["COR_AIUTO"])
+        & (groups["ANNO"] == totals["ANNO"]),
         "left",
-    ).select(*[keyed[c] for c in ROLLUP_KEY], *[totals[c] for c in totals.columns if c.startswith("_")])
-
-    matched = joined.groupBy(*ROLLUP_KEY).agg(
-        F.coalesce(F.sum("_nominal"), F.lit(0.0)).alias("IMPORTO_NOMINALE_TOTALE"),
-        F.coalesce(F.sum("_aid"), F.lit(0.0)).alias("ELEMENTO_DI_AIUTO_TOTALE"),
-        F.coalesce(F.max("_components"), F.lit(0)).alias("NUM_COMPONENTI"),
-        F.coalesce(F.sum("_instruments"), F.lit(0)).cast("bigint").alias("NUM_STRUMENTI"),
-        code_list(F.first("_codes", ignorenulls=True)).alias("COD_STRUMENTI"),
-        code_list(F.first("_sectors", ignorenulls=True)).alias("SETTORI_ATTIVITA"),
+    )
+    n = groups["_n"]
+    matched = joined.select(
+        *[groups[c] for c in ROLLUP_KEY],
+        F.coalesce(totals["_nominal"] * n, F.lit(0.0)).alias("IMPORTO_NOMINALE_TOTALE"),
+        F.coalesce(totals["_aid"] * n, F.lit(0.0)).alias("ELEMENTO_DI_AIUTO_TOTALE"),
+        F.coalesce(totals["_components"], F.lit(0)).cast("bigint").alias("NUM_COMPONENTI"),
+        F.coalesce(totals["_instruments"] * n, F.lit(0)).cast("bigint").alias("NUM_STRUMENTI"),
+        F.coalesce(totals["_codes"], F.lit("")).alias("COD_STRUMENTI"),
+        F.coalesce(totals["_sectors"], F.lit("")).alias("SETTORI_ATTIVITA"),
     )
 
     keyless = (
