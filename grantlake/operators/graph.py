@@ -7,9 +7,11 @@ propagated over it: each round, every CUP takes the smallest label of its
 codes and every code the smallest label of its CUPs.  Both steps are
 aggregations with map-side combining, so a CUP shared by a third of all
 grants costs no more than a join on a skewed key (split by adaptive
-execution).  Labels only ever decrease, and the loop stops when a round
-changes none; each round's labels are cut from their lineage so the plan
-does not grow with the number of rounds.
+execution).  Each round also lets every code jump to its label's label,
+so long chains settle in a logarithmic number of rounds.  Labels only ever
+decrease, and the loop stops when a round changes none; each round's labels
+are cut from their lineage so the plan does not grow with the number of
+rounds.
 """
 
 from __future__ import annotations
@@ -32,20 +34,32 @@ def code_project_edges(aiuti: DataFrame) -> DataFrame:
 
 
 def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, label``: the smallest node reachable through shared hubs (``edges``: node, hub)."""
+    """``node, label``: the smallest node reachable through shared hubs (``edges``: node, hub).
+
+    Each round takes the smallest label over every hub (two aggregations),
+    then jumps: a node adopts its label's label, which is also in its
+    component and at most as large.  Jumping shortens the remaining path
+    geometrically, so long chains settle in a few rounds rather than one
+    round per link.
+    """
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            F.col("label").alias("_before"),
+        )
+        target = stepped.select(F.col("node").alias("_target"), F.col("label").alias("_target_label"))
+        jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
             "node",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("_changed"),
+            F.least(F.col("label"), F.coalesce(F.col("_target_label"), F.col("label"))).alias("label"),
+            "_before",
+        )
+        updated = cut_lineage(
+            jumped.select("node", "label", (F.col("label") != F.col("_before")).alias("_changed"))
         )
-        updated = cut_lineage(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
