@@ -133,7 +133,7 @@ def approx_top_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Equivalent SQL
 # ---------------------------------------------------------------------------
 
 # Shared CTEs: amounts per component key over distinct instrument rows, and

@@ -1,4 +1,4 @@
-"""Data-quality and lineage jobs over a stored dataset root, with reference SQL."""
+"""Data-quality and lineage jobs over a stored dataset root, with equivalent SQL."""
 
 from __future__ import annotations
 

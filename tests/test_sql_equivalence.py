@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as that SQL run on DuckDB."""
+"""Every job that has an equivalent SQL statement gives the same rows as that SQL run on DuckDB."""
 
 from __future__ import annotations
 

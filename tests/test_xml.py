@@ -15,6 +15,8 @@ from grantlake.operators import normalize
 from grantlake.schemas import DELIVERY_NAMESPACE
 from grantlake.sources import xml_files
 
+# All documents in these tests are made up for the tests; several are broken
+# on purpose (truncated, mismatched tags, invalid bytes, control characters).
 NS = "http://registry.example/aid/schema"
 ARRIVAL = dt.datetime(2024, 1, 1, 12, 0, 0)
 
