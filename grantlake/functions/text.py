@@ -2,8 +2,8 @@
 
 Spark has no Unicode normalization function, so accent folding is done with
 ``translate`` over a table derived at import time from the Unicode database:
-every Latin letter whose canonical decomposition is a base letter plus
-combining marks maps to that base letter.  Combining marks already present
+every character whose canonical decomposition is a base character plus
+combining marks maps to that base character.  Combining marks already present
 in the text are removed with a regular expression.  Both run in the JVM.
 """
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 # A word: a maximal run of Unicode letters or decimal digits.
 WORD_PATTERN = "[\\p{L}\\p{Nd}]+"
 
-# Latin blocks that hold precomposed accented letters.
-_LATIN_RANGES = [(0x00C0, 0x024F), (0x1E00, 0x1EFF)]
+# Code points searched for precomposed letters (the Basic Multilingual Plane
+# above ASCII; surrogates are skipped).
+_FOLD_RANGES = [(0x00C0, 0xD7FF), (0xE000, 0xFFFF)]
 
 
 def _accent_folding_table() -> tuple[str, str]:
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
+    for lo, hi in _FOLD_RANGES:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
             decomposed = unicodedata.normalize("NFD", ch)
