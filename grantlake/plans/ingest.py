@@ -27,7 +27,7 @@ from grantlake.operators import normalize
 from grantlake.plans.deliveries import read_deliveries
 from grantlake.schemas import DELIVERY_NAMESPACE, REGISTRY_NAMESPACE
 from grantlake.session import cut_lineage, job_folder
-from grantlake.sinks.parquet import write_table_replacing_all
+from grantlake.sinks.parquet import write_table_replacing_all, write_tables
 from grantlake.sources import xml_files
 
 FAILURE_LIST = "failures"
@@ -75,9 +75,14 @@ def ingest_corpus(files: DataFrame, output_root: str, namespace: str) -> IngestR
     rows = cut_lineage(xml_files.parse_corpus(files, namespace))
     parsed = xml_files.ParsedCorpus(rows)
     root = output_root.rstrip("/")
-    write_table_replacing_all(normalize.grants(parsed), f"{root}/aiuti", "aiuti")
-    write_table_replacing_all(normalize.components(parsed), f"{root}/componenti", "componenti")
-    write_table_replacing_all(normalize.instruments(parsed), f"{root}/strumenti", "strumenti")
+    write_tables(
+        [
+            (normalize.grants(parsed), f"{root}/aiuti", "aiuti"),
+            (normalize.components(parsed), f"{root}/componenti", "componenti"),
+            (normalize.instruments(parsed), f"{root}/strumenti", "strumenti"),
+        ],
+        write_table_replacing_all,
+    )
     report = normalize.file_report(parsed)
     failures = report.where(F.col("failed")).select("path")
     write_failure_list(failures, f"{root}/{FAILURE_LIST}")

@@ -20,7 +20,7 @@ from grantlake.plans.deliveries import read_deliveries
 from grantlake.plans.ingest import FAILURE_LIST, write_failure_list
 from grantlake.schemas import COMPONENT_COLUMNS, DELIVERY_NAMESPACE, GRANT_COLUMNS
 from grantlake.session import cut_lineage, job_folder
-from grantlake.sinks.parquet import write_table_replacing_all, write_table_replacing_years
+from grantlake.sinks.parquet import write_table_replacing_all, write_table_replacing_years, write_tables
 from grantlake.sources import tables, xml_files
 
 
@@ -29,9 +29,14 @@ def replace_delivered_years(files: DataFrame, dataset_root: str, namespace: str)
     rows = cut_lineage(xml_files.parse_corpus(files, namespace))
     parsed = xml_files.ParsedCorpus(rows)
     root = dataset_root.rstrip("/")
-    write_table_replacing_years(normalize.grants(parsed), f"{root}/aiuti", "aiuti")
-    write_table_replacing_years(normalize.components(parsed), f"{root}/componenti", "componenti")
-    write_table_replacing_years(normalize.instruments(parsed), f"{root}/strumenti", "strumenti")
+    write_tables(
+        [
+            (normalize.grants(parsed), f"{root}/aiuti", "aiuti"),
+            (normalize.components(parsed), f"{root}/componenti", "componenti"),
+            (normalize.instruments(parsed), f"{root}/strumenti", "strumenti"),
+        ],
+        write_table_replacing_years,
+    )
     failures = normalize.file_report(parsed).where(F.col("failed")).select("path")
     write_failure_list(failures, f"{root}/{FAILURE_LIST}")
 

@@ -7,6 +7,8 @@ written by many tasks in files of a sensible size, and a small one by few.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from grantlake.sources.tables import with_required_columns
@@ -41,3 +43,15 @@ def write_table_replacing_years(df: DataFrame, table_dir: str, table: str) -> No
 def append_table(df: DataFrame, table_dir: str, table: str) -> None:
     """Add ``df``'s rows to the table."""
     _prepared(df, table).write.mode("append").partitionBy("ANNO").parquet(table_dir)
+
+
+def write_tables(writes: list[tuple], writer) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    ``writes`` holds ``(frame, folder, table)`` triples that read the same
+    staged input; submitting them together keeps every core busy while one
+    job waits on its last, largest task.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(writer, df, folder, table) for df, folder, table in writes]:
+            future.result()
