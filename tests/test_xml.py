@@ -269,3 +269,20 @@ def test_matches_brute_force_on_corpus(spark, sf_small, tree_limit):
     assert got_g == want_g
     assert got_c == want_c
     assert got_i == want_i
+
+
+def test_both_sanitizers_agree(spark, sf_small):
+    path = os.path.join(sf_small, "aid_files.parquet")
+    files = xml_files.corpus_from_table(spark.read.parquet(path))
+    crafted = corpus(spark, {
+        "c.xml": b"a\x00b\x1f&#0;&#00031;&#x0B;&#x000c;&#X1F;&#9;&#xA;&#13;&#xBC;&#xEF;&#101;&#32;&#x20;\t\r\n\xc3\xa9",
+    })
+    for corpus_frame in (files, crafted):
+        jvm = {r.path: (bytes(r.content), r.removed) for r in xml_files.sanitize(corpus_frame).collect()}
+        raw = {r.path: bytes(r.content or b"") for r in corpus_frame.collect()}
+        assert jvm
+        for p, content in raw.items():
+            assert xml_files.sanitize_bytes(content) == jvm[p]
+    cleaned, removed = xml_files.sanitize_bytes(raw["c.xml"])
+    assert removed == 6
+    assert cleaned == b"ab&#X1F;&#9;&#xA;&#13;&#xBC;&#xEF;&#101;&#32;&#x20;\t\r\n\xc3\xa9"
