@@ -67,10 +67,26 @@ def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
+def linking_edges(edges: DataFrame) -> DataFrame:
+    """Edges of hubs that hold at least two nodes; a hub with one node links nothing."""
+    shared = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
+    return edges.join(shared.select("hub"), "hub", "left_semi")
+
+
 def beneficiary_groups(aiuti: DataFrame) -> DataFrame:
-    """Each fiscal code with the smallest code of its component and the component's size."""
+    """Each fiscal code with the smallest code of its component and the component's size.
+
+    Labels are propagated only over CUPs shared by two or more codes and the
+    codes on them; every other code is a group of its own, so the rounds
+    touch only the part of the graph that can change.
+    """
     nodes = aiuti.where(F.col(CF).isNotNull()).select(F.col(CF).alias("node")).distinct()
-    labels = propagate_min_labels(nodes, code_project_edges(aiuti))
+    edges = cut_lineage(linking_edges(code_project_edges(aiuti)))
+    active = edges.select("node").distinct()
+    active_labels = propagate_min_labels(active, edges)
+    labels = nodes.join(active_labels, "node", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias(CF), F.col("label").alias("group_code"), "group_size"
