@@ -136,10 +136,15 @@ def instrument_type_mix(strumenti: DataFrame) -> DataFrame:
 
 
 def _component_cells_aid(component_cells: DataFrame, strumenti: DataFrame, cell_columns: list[str]) -> DataFrame:
-    """Aid per cell, over distinct instrument rows linked to the cell's component rows."""
+    """Aid per cell, over distinct instrument rows linked to the cell's component rows.
+
+    Partitioned by component key, the de-duplication and the join to the
+    instrument amounts share one shuffle.
+    """
     reached = (
         component_cells.where(F.col("ID_COMPONENTE_AIUTO").isNotNull())
         .select(*cell_columns, *COMPONENT_KEY)
+        .repartition(*COMPONENT_KEY)
         .distinct()
     )
     return reached.join(instrument_amounts(strumenti), COMPONENT_KEY).groupBy(*cell_columns).agg(
