@@ -154,3 +154,40 @@ def grants_per_source_file(aiuti: DataFrame) -> DataFrame:
         F.min("ANNO").alias("min_year"),
         F.max("ANNO").alias("max_year"),
     )
+
+
+def instrument_code_descriptions(strumenti: DataFrame) -> DataFrame:
+    """Instrument codes recorded with more than one description, and those descriptions."""
+    pairs = (
+        strumenti.where(F.col("COD_STRUMENTO").isNotNull() & F.col("DES_STRUMENTO").isNotNull())
+        .groupBy("COD_STRUMENTO", "DES_STRUMENTO")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        pairs.groupBy("COD_STRUMENTO")
+        .agg(
+            F.count(F.lit(1)).alias("descriptions"),
+            F.sum("_rows").alias("instruments"),
+            F.array_sort(F.collect_list("DES_STRUMENTO")).alias("description_list"),
+        )
+        .where(F.col("descriptions") >= 2)
+    )
+
+
+def concessions_across_years(aiuti: DataFrame) -> DataFrame:
+    """Concession codes stored under more than one year, with the years and the dates behind them."""
+    per_year = (
+        aiuti.where(F.col("COR").isNotNull())
+        .groupBy("COR", "ANNO")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.collect_set("DATA_CONCESSIONE").alias("_dates"))
+    )
+    return (
+        per_year.groupBy("COR")
+        .agg(
+            F.count(F.lit(1)).alias("years"),
+            F.sum("_rows").alias("rows"),
+            F.array_sort(F.collect_list("ANNO")).alias("year_list"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_dates")))).alias("dates"),
+        )
+        .where(F.col("years") >= 2)
+    )

@@ -82,6 +82,16 @@ def title_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def instrument_code_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument codes recorded with more than one description."""
+    return quality.instrument_code_descriptions(read_table(spark, root, "strumenti"))
+
+
+def concessions_across_years(spark: SparkSession, root: str) -> DataFrame:
+    """Concession codes stored under more than one year."""
+    return quality.concessions_across_years(read_table(spark, root, "aiuti"))
+
+
 DEFAULT_SEARCH_TERMS = ["qualità"]
 
 
@@ -184,3 +194,17 @@ SELECT COR, CAR, ANNO, TITOLO_PROGETTO FROM aiuti
 WHERE list_contains(regexp_extract_all(lower(strip_accents(concat_ws(' ', TITOLO_PROGETTO, DESCRIZIONE_PROGETTO))),
                                        '[\\p{L}\\p{Nd}]+'), 'qualita')
 """
+
+INSTRUMENT_CODE_DESCRIPTIONS_SQL = """
+SELECT COD_STRUMENTO, count(*) AS descriptions, sum(n) AS instruments, list_sort(list(DES_STRUMENTO)) AS description_list
+FROM (SELECT COD_STRUMENTO, DES_STRUMENTO, count(*) AS n FROM strumenti
+      WHERE COD_STRUMENTO IS NOT NULL AND DES_STRUMENTO IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CONCESSIONS_ACROSS_YEARS_SQL = """
+SELECT COR, count(DISTINCT ANNO) AS years, count(*) AS rows, list_sort(list(DISTINCT ANNO)) AS year_list,
+       list_sort(list(DISTINCT DATA_CONCESSIONE) FILTER (WHERE DATA_CONCESSIONE IS NOT NULL)) AS dates
+FROM aiuti WHERE COR IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT ANNO) >= 2
+"""

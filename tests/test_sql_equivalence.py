@@ -28,6 +28,8 @@ CASES = {
     "grants_per_source_file": (quality.grants_per_source_file, quality.GRANTS_PER_SOURCE_FILE_SQL),
     "title_word_frequency": (quality.title_word_frequency, quality.TITLE_WORD_FREQUENCY_SQL),
     "project_text_search": (quality.project_text_search, quality.PROJECT_TEXT_SEARCH_SQL),
+    "instrument_code_descriptions": (quality.instrument_code_descriptions, quality.INSTRUMENT_CODE_DESCRIPTIONS_SQL),
+    "concessions_across_years": (quality.concessions_across_years, quality.CONCESSIONS_ACROSS_YEARS_SQL),
     "table_condition_filter": (query.table_condition_filter, query.TABLE_CONDITION_FILTER_SQL),
     "table_sql_query": (query.table_sql_query, query.TABLE_SQL_QUERY_SQL),
     "partition_years": (query.partition_years, query.PARTITION_YEARS_SQL),
