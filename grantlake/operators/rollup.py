@@ -58,14 +58,23 @@ def child_totals(componenti: DataFrame, strumenti: DataFrame) -> DataFrame:
         F.sum("IMPORTO_NOMINALE").alias("_nominal"),
         F.sum("ELEMENTO_DI_AIUTO").alias("_aid"),
         F.size(F.collect_set("ID_COMPONENTE_AIUTO")).cast("bigint").alias("_components"),
+        F.max(F.col("ID_COMPONENTE_AIUTO").isNull().cast("bigint")).alias("_null_component"),
         F.count("COD_STRUMENTO").alias("_instruments"),
         code_list(F.collect_set("COD_STRUMENTO")).alias("_codes"),
         code_list(F.collect_set("SETTORE_ATTIVITA")).alias("_sectors"),
     )
 
 
-def grant_rollup(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame) -> DataFrame:
-    """One row per grant (``ANNO`` + 13 attributes) with the six rollup measures."""
+def grant_rollup(
+    aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame, count_null_component: bool = False
+) -> DataFrame:
+    """One row per grant (``ANNO`` + 13 attributes) with the six rollup measures.
+
+    ``NUM_COMPONENTI`` counts distinct non-null component ids, 0 when none.
+    With ``count_null_component`` a missing or null id counts as one more
+    value, as a distinct count that treats null as a value does: a grant
+    with no component then has 1.
+    """
     grants = aiuti.select(*ROLLUP_KEY)
     totals = child_totals(componenti, strumenti)
 
@@ -91,7 +100,10 @@ def grant_rollup(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame)
         *[groups[c] for c in ROLLUP_KEY],
         F.coalesce(totals["_nominal"] * n, F.lit(0.0)).alias("IMPORTO_NOMINALE_TOTALE"),
         F.coalesce(totals["_aid"] * n, F.lit(0.0)).alias("ELEMENTO_DI_AIUTO_TOTALE"),
-        F.coalesce(totals["_components"], F.lit(0)).cast("bigint").alias("NUM_COMPONENTI"),
+        (
+            F.coalesce(totals["_components"], F.lit(0))
+            + (F.coalesce(totals["_null_component"], F.lit(1)) if count_null_component else F.lit(0))
+        ).cast("bigint").alias("NUM_COMPONENTI"),
         F.coalesce(totals["_instruments"] * n, F.lit(0)).cast("bigint").alias("NUM_STRUMENTI"),
         F.coalesce(totals["_codes"], F.lit("")).alias("COD_STRUMENTI"),
         F.coalesce(totals["_sectors"], F.lit("")).alias("SETTORI_ATTIVITA"),
@@ -103,7 +115,7 @@ def grant_rollup(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame)
         .agg(
             F.lit(0.0).alias("IMPORTO_NOMINALE_TOTALE"),
             F.lit(0.0).alias("ELEMENTO_DI_AIUTO_TOTALE"),
-            F.lit(0).cast("bigint").alias("NUM_COMPONENTI"),
+            F.lit(1 if count_null_component else 0).cast("bigint").alias("NUM_COMPONENTI"),
             F.lit(0).cast("bigint").alias("NUM_STRUMENTI"),
             F.lit("").alias("COD_STRUMENTI"),
             F.lit("").alias("SETTORI_ATTIVITA"),

@@ -131,3 +131,13 @@ def test_reconciliation_shows_multiplication(spark):
     rows = {r.ANNO: r for r in rollup_total_reconciliation(a, c, s).collect()}
     assert (rows[2022].instruments_total, rows[2022].rollup_total, rows[2022].difference) == (10.0, 20.0, 10.0)
     assert (rows[2023].instruments_total, rows[2023].rollup_total) == (7.0, 0.0)
+
+
+def test_null_component_parity_flag(spark):
+    a = grants(spark, [("G1", "C1", 2022, 1), ("G2", "C2", 2022, 2), ("G3", None, 2022, 3), ("G4", "C4", 2022, 4)])
+    c = components(spark, [("K1", "G1", "C1", 2022, "S"), (None, "G4", "C4", 2022, "S"), ("K4", "G4", "C4", 2022, "S")])
+    s = instruments(spark, [])
+    default = {r.CAR: r.NUM_COMPONENTI for r in grant_rollup(a, c, s).collect()}
+    parity = {r.CAR: r.NUM_COMPONENTI for r in grant_rollup(a, c, s, count_null_component=True).collect()}
+    assert default == {"G1": 1, "G2": 0, "G3": 0, "G4": 1}
+    assert parity == {"G1": 1, "G2": 1, "G3": 1, "G4": 2}
