@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grantlake.schemas import TABLE_NAMES, TABLE_SCHEMAS
 
@@ -37,16 +38,33 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     for location in table_locations(root, table):
         try:
             df = spark.read.schema(schema).parquet(location)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+        except (AnalysisException, SparkRuntimeException) as exc:
+            if "INVALID_PARTITION_VALUE" in str(exc):
+                df = _read_skipping_odd_year_folders(spark, location, schema)
+            elif "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                last_error = exc
+                continue
+            else:
                 raise
-            last_error = exc
-            continue
         # Partition discovery appends ANNO last; restore the stored order.
         return df.select(*[F.col(c) for c in schema.fieldNames()])
     raise FileNotFoundError(f"table {table!r} not found under {root}") from last_error
 
 
+def _read_skipping_odd_year_folders(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Read a year-partitioned table some of whose ``ANNO=`` folders are not integers.
+
+    Such folders (``ANNO=x``) are skipped: the year is read as text and only
+    integer folder names are kept.  The filter is on the partition column
+    alone, so Spark still prunes by folder and never opens the skipped files.
+    """
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name == "ANNO" else f.dataType, True) for f in schema.fields]
+    )
+    df = spark.read.schema(as_text).parquet(location)
+    return df.where(F.col("ANNO").rlike("^-?[0-9]{1,9}$")).withColumn("ANNO", F.col("ANNO").cast("int"))
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A typed, empty stand-in for a table (or a year) that has no rows."""
     return spark.createDataFrame([], TABLE_SCHEMAS[table])

@@ -71,3 +71,16 @@ def test_staged_rows_are_not_parsed_again(spark):
         plan = plan_text(frame)
         assert "MapInArrow" not in plan and "FileScan parquet" in plan
     assert normalize.grants(staged).where(F.col("COR") == "1").count() == 1
+
+
+def test_odd_year_folders_are_skipped(spark, sf_small):
+    import shutil
+
+    root = partitioned_copy(spark, sf_small)
+    years = sorted(r.ANNO for r in tables.partition_years(tables.read_table(spark, root, "aiuti")).collect())
+    first = os.path.join(root, "aiuti", f"ANNO={years[0]}")
+    shutil.copytree(first, os.path.join(root, "aiuti", "ANNO=x"))
+    df = tables.read_table(spark, root, "aiuti")
+    assert sorted(r.ANNO for r in tables.partition_years(df).collect()) == years
+    assert df.count() == tables.read_table(spark, sf_small, "aiuti").count()
+    assert "PartitionFilters" in plan_text(tables.read_year(spark, root, "aiuti", years[0]))
