@@ -332,6 +332,8 @@ _NONE_COMP = (None,) * len(COMPONENT_XML_FIELDS)
 _NONE_INST = (None,) * len(INSTRUMENT_XML_FIELDS)
 _NONE_STATUS = (None,) * len(_STATUS_FIELDS)
 _CHUNK_BYTES = 1 << 20
+# Grant fields repeated on component and instrument rows: the grant key and date.
+_GRANT_KEEP_FOR_CHILDREN = tuple(f in ("CAR", "COR", "DATA_CONCESSIONE") for f in GRANT_XML_FIELDS)
 
 # Documents up to this size are parsed into a tree in C and walked; larger
 # ones are streamed through expat callbacks so memory stays bounded.
@@ -431,11 +433,14 @@ def parse_file(
         head = (path, "grant", rec_no, None, None, arrival_us) + _NONE_STATUS
         rows.append(head + grant + _NONE_COMP + _NONE_INST)
         counts[0] += 1
+        # Child rows carry only the grant's keys and date, not its long texts.
+        keys = tuple(value if keep else None for value, keep in zip(grant, _GRANT_KEEP_FOR_CHILDREN))
         for ci, (comp, insts) in enumerate(comps, 1):
-            rows.append((path, "component", rec_no, ci, None, arrival_us) + _NONE_STATUS + grant + comp + _NONE_INST)
+            rows.append((path, "component", rec_no, ci, None, arrival_us) + _NONE_STATUS + keys + comp + _NONE_INST)
             counts[1] += 1
+            comp_id = comp[:1] + _NONE_COMP[1:]
             for ii, inst in enumerate(insts, 1):
-                rows.append((path, "instrument", rec_no, ci, ii, arrival_us) + _NONE_STATUS + grant + comp + inst)
+                rows.append((path, "instrument", rec_no, ci, ii, arrival_us) + _NONE_STATUS + keys + comp_id + inst)
                 counts[2] += 1
         if len(rows) >= batch_rows:
             yield _to_batch(rows)
