@@ -17,15 +17,17 @@ Pipeline, all on Spark:
    regular expression anchored at ``&#``, about twenty times faster than a
    JVM regular expression over every character;
 3. **parse**: one ``mapInArrow`` task per batch of files runs Python's
-   expat parser (C) over each sanitized document.  A first pass only checks
-   that the document is well-formed in its declared encoding and reads the
-   root namespace; files that pass are streamed a second time through a
-   small callback state machine (no tree is built) and every ``AIUTO``
-   record of the registry namespace, at any depth, is emitted as flat rows: one ``grant`` row, one ``component`` row per component and one
-   ``instrument`` row per instrument, plus one ``file`` status row per file.
-   Rows leave the task in batches, so memory stays bounded by the batch,
-   not the file.  A file that fails emits only its status row, so a failed
-   file contributes no rows at all.
+   expat parser (C) over each sanitized document.  A document up to
+   ``TREE_PARSE_LIMIT`` is parsed once into a C tree, which both decides
+   whether it is well-formed in its declared encoding and yields its
+   records; a larger one is first checked in a pass with no callbacks and
+   then streamed through a small callback state machine, so memory stays
+   bounded.  Every ``AIUTO`` record of the registry namespace, at any depth,
+   is emitted as flat rows: one ``grant`` row, one ``component`` row per
+   component and one ``instrument`` row per instrument (child rows carry
+   only the grant's key and date), plus one ``file`` status row per file.
+   Rows leave the task as Arrow batches.  A file that fails emits only its
+   status row, so a failed file contributes no rows at all.
 4. Everything after the parse (trimming, years, amounts, lineage, the split
    into three tables) is built-in column expressions: see ``normalize``.
 
