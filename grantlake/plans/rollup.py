@@ -13,10 +13,10 @@ from grantlake.operators import linkage, rollup
 from grantlake.sources.tables import read_tables
 
 
-def grant_rollup(spark: SparkSession, root: str) -> DataFrame:
+def grant_rollup(spark: SparkSession, root: str, count_null_component: bool = False) -> DataFrame:
     """One row per grant with instrument totals, counts and code lists."""
     t = read_tables(spark, root)
-    return rollup.grant_rollup(t.aiuti, t.componenti, t.strumenti)
+    return rollup.grant_rollup(t.aiuti, t.componenti, t.strumenti, count_null_component)
 
 
 def join_grants_components(spark: SparkSession, root: str) -> DataFrame:
