@@ -59,9 +59,9 @@ def upsert_concessions(
     by the winners' components.
     """
     parsed = xml_files.ParsedCorpus(cut_lineage(xml_files.parse_corpus(files, namespace)))
-    arrivals = files.select("path", "modification_time")
-    delivered = normalize.grants(parsed, lineage=True).join(arrivals, "path")
-    order = F.struct("modification_time", "path", "rec_no")
+    # Every parsed row carries its file's arrival time, so no join back to the files is needed.
+    delivered = normalize.grants(parsed, lineage=True)
+    order = F.struct("arrival_us", "path", "rec_no")
     winners = (
         delivered.where(F.col("COR").isNotNull())
         .groupBy("COR")
