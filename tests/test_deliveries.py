@@ -111,3 +111,60 @@ def test_late_file_deliveries(spark, sf_medium, delivered, lag_days):
             want.add((path, d, (arrival - d).days))
     got = {(r.path, r.latest_concession, r.lag_days) for r in deliveries.late_file_deliveries(spark, sf_medium, lag_days).collect()}
     assert got == want
+
+
+GRANT_FIELDS = [
+    "CAR", "TITOLO_MISURA", "DES_TIPO_MISURA", "BASE_GIURIDICA_NAZIONALE", "CODICE_FISCALE_BENEFICIARIO",
+    "DENOMINAZIONE_BENEFICIARIO", "TITOLO_PROGETTO", "DESCRIZIONE_PROGETTO", "CUP", "REGIONE_BENEFICIARIO",
+    "DES_TIPO_BENEFICIARIO", "COR", "DATA_CONCESSIONE",
+]
+
+
+def delivered_grants(files):
+    """(arrival, path, order in file, grant row in stored layout) for every parsed record."""
+    arrivals = {path: mtime for path, mtime, _, _ in files}
+    counters = Counter()
+    for path, rec in parsed_records(files):
+        counters[path] += 1
+        values = [_value(rec, f) for f in GRANT_FIELDS]
+        date = values[GRANT_FIELDS.index("DATA_CONCESSIONE")]
+        yield arrivals[path], path, counters[path], tuple(values + [year(date), path.rsplit("/", 1)[-1]])
+
+
+def stored_grants(root):
+    path = os.path.join(root, "aiuti.parquet")
+    return duckdb.connect().execute(f"SELECT * FROM read_parquet('{path}')").fetchall()
+
+
+def test_concession_upsert(spark, sf_medium, delivered):
+    from grantlake.plans import maintenance
+
+    cor_at = GRANT_FIELDS.index("COR")
+    winners, without_cor = {}, []
+    for arrival, path, order, row in delivered_grants(delivered):
+        if row[cor_at] is None:
+            without_cor.append(row)
+        elif row[cor_at] not in winners or (arrival, path, order) > winners[row[cor_at]][0]:
+            winners[row[cor_at]] = ((arrival, path, order), row)
+    kept_stored = [r for r in stored_grants(sf_medium) if r[cor_at] is None or r[cor_at] not in winners]
+    want = Counter([row for _, row in winners.values()] + without_cor + kept_stored)
+    got = Counter(tuple(r) for r in maintenance.concession_upsert(spark, sf_medium).collect())
+    assert got == want
+
+
+def test_year_partition_replace(spark, sf_medium, delivered):
+    from grantlake.plans.maintenance import replace_delivered_years
+    from grantlake.session import job_folder
+    from grantlake.sinks.parquet import write_table_replacing_all
+    from grantlake.sources.tables import read_table
+
+    dataset = job_folder(spark, "year-replace-test")
+    for table in ("aiuti", "componenti", "strumenti"):
+        write_table_replacing_all(read_table(spark, sf_medium, table), f"{dataset}/{table}", table)
+    replace_delivered_years(deliveries.read_deliveries(spark, sf_medium), dataset, deliveries.DELIVERY_NAMESPACE)
+
+    new_rows = [row for _, _, _, row in delivered_grants(delivered)]
+    new_years = {row[13] for row in new_rows}
+    want = Counter(new_rows + [r for r in stored_grants(sf_medium) if r[13] not in new_years])
+    got = Counter(tuple(r) for r in read_table(spark, dataset, "aiuti").collect())
+    assert got == want
