@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.session import cut_lineage
+from grantlake.session import cut_lineage, drop_stage, stage
 
 CF = "CODICE_FISCALE_BENEFICIARIO"
 MAX_ROUNDS = 100
@@ -42,8 +42,9 @@ def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     geometrically, so long chains settle in a few rounds rather than one
     round per link.
     """
+    spark = nodes.sparkSession
     edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    labels, location = stage(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
@@ -57,11 +58,13 @@ def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             F.least(F.col("label"), F.coalesce(F.col("_target_label"), F.col("label"))).alias("label"),
             "_before",
         )
-        updated = cut_lineage(
+        updated, updated_location = stage(
             jumped.select("node", "label", (F.col("label") != F.col("_before")).alias("_changed"))
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        # The previous round's labels are no longer read by anything.
+        drop_stage(spark, labels, location)
+        labels, location = updated.drop("_changed"), updated_location
         if changed == 0:
             return labels
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")

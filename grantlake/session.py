@@ -51,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` once in the shared checkpoint folder and return a frame reading it.
+def stage(df, spark: SparkSession | None = None):
+    """Materialise ``df`` once in the shared checkpoint folder; ``(frame reading it, location)``.
 
     Used where one expensive stage (the XML parse, a round of label
     propagation) feeds several outputs.  The rows are written as a Parquet
@@ -60,15 +60,29 @@ def cut_lineage(df, spark: SparkSession | None = None):
     kept when an executor is lost, and read back with column pruning by
     every consumer.  Without a configured checkpoint folder the frame is
     persisted instead (memory, then local disk), which a lost executor
-    recomputes from the source.
+    recomputes from the source; the location is then ``None``.
     """
     spark = spark or df.sparkSession
     base = checkpoint_dir(spark)
     if base is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df.persist(StorageLevel.MEMORY_AND_DISK), None
     location = f"{base.rstrip('/')}/grantlake-stage-{uuid.uuid4().hex}"
     df.write.parquet(location)
-    return spark.read.parquet(location)
+    return spark.read.parquet(location), location
+
+
+def cut_lineage(df, spark: SparkSession | None = None):
+    """``stage`` without the location: the frame reading the staged rows."""
+    return stage(df, spark)[0]
+
+
+def drop_stage(spark: SparkSession, frame, location: str | None) -> None:
+    """Release a staged frame made earlier in this run (its folder, or its cache)."""
+    if location is None:
+        frame.unpersist()
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
