@@ -95,3 +95,20 @@ def test_folder_stream_reads_nested_xml(spark):
     report = stream.ingest_report(spark, out).collect()
     assert [(r.path, r.grants) for r in report] == [("x y/f+1.xml", 1)]
     assert stream.streamed_table(spark, out, "aiuti").select(F.col("FILE_SOURCE")).first()[0] == "f+1.xml"
+
+
+def test_replayed_batch_does_not_duplicate(spark):
+    # A batch that is run again after a crash (same id, same files) replaces its own output.
+    out = tempfile.mkdtemp(prefix="replay-")
+    rows = arrivals()
+    first = spark.createDataFrame(rows[:2], SCHEMA)
+    second = spark.createDataFrame(rows[2:], SCHEMA)
+    stream.ingest_batch(first, 0, out, NS)
+    stream.ingest_batch(second, 1, out, NS)
+    stream.ingest_batch(second, 1, out, NS)
+    parsed = batch_parse(spark)
+    for table, fn in (("aiuti", normalize.grants), ("strumenti", normalize.instruments)):
+        streamed = stream.streamed_table(spark, out, table)
+        expected = fn(parsed)
+        assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+    assert stream.ingest_report(spark, out).count() == 5
