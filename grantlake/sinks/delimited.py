@@ -98,7 +98,9 @@ def write_by_year(df: DataFrame, output: str, delimiter: str = DEFAULT_DELIMITER
     One job writes every year (partitioned by ``ANNO``, rebalanced so a big
     year is written by many tasks); each year folder is then renamed to its
     output name.  Existing outputs are never overwritten.  ``single_file``
-    writes each year with a single task, which suits small exports only.
+    writes each year with a single task and moves that one file to the
+    output name, so each year is exactly one file; it suits small exports
+    only, as one task then writes a whole year.
     Returns the output locations, in year order.
     """
     spark = df.sparkSession
@@ -126,6 +128,11 @@ def write_by_year(df: DataFrame, output: str, delimiter: str = DEFAULT_DELIMITER
         if fs.exists(target_path):
             raise FileExistsError(f"{target} already exists")
         source = spark._jvm.org.apache.hadoop.fs.Path(staging_path, f"ANNO={year}")
+        if single_file:
+            parts = [st.getPath() for st in fs.listStatus(source) if st.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise OSError(f"expected one part file for {year}, found {len(parts)}")
+            source = parts[0]
         if not fs.rename(source, target_path):
             raise OSError(f"could not move {source} to {target}")
         outputs.append(target)
@@ -139,5 +146,6 @@ def read_by_year(spark: SparkSession, outputs: list[str], schema: T.StructType,
     if not outputs:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("ANNO", T.IntegerType())]))
     df = read_delimited(spark, outputs, schema, delimiter)
-    year = F.regexp_extract(F.col("_file_path"), "_(-?[0-9]+)[^/_]*/[^/]*$", 1).cast("int")
+    # The year is in the output's name: a folder of part files or a single file.
+    year = F.regexp_extract(F.col("_file_path"), "_(-?[0-9]+)[^/_]*(/part-[^/]*)?$", 1).cast("int")
     return df.withColumn("ANNO", year).drop("_file_path")

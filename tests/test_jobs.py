@@ -147,3 +147,14 @@ def test_table_export_round_trip(spark, sf_small):
     stored = read_table(spark, sf_small, "aiuti")
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
     assert back.where(F.col("CUP") == "").count() == stored.where(F.col("CUP") == "").count()
+
+
+def test_rollup_export_single_files(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="rollup-single-")
+    back = export.export_rollup_by_year(spark, sf_small, os.path.join(folder, "agg"), ",", single_file=True)
+    names = listing(folder)
+    assert names and all(n.startswith("agg_") and n.endswith(".csv") for n in names)
+    assert all(os.path.isfile(os.path.join(folder, n)) for n in names)
+    from grantlake.plans.rollup import grant_rollup
+    expected = grant_rollup(spark, sf_small)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
