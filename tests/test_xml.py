@@ -286,3 +286,14 @@ def test_both_sanitizers_agree(spark, sf_small):
     cleaned, removed = xml_files.sanitize_bytes(raw["c.xml"])
     assert removed == 6
     assert cleaned == b"ab&#X1F;&#9;&#xA;&#13;&#xBC;&#xEF;&#101;&#32;&#x20;\t\r\n\xc3\xa9"
+
+
+def test_rows_do_not_depend_on_batch_size(spark, sf_small):
+    path = os.path.join(sf_small, "aid_files.parquet")
+    files = xml_files.corpus_from_table(spark.read.parquet(path))
+    by_size = []
+    for batch_rows in (1, 7, xml_files.PARSE_BATCH_ROWS):
+        rows = xml_files.parse_corpus(files, DELIVERY_NAMESPACE, batch_rows=batch_rows)
+        by_size.append(sorted(map(tuple, rows.collect()), key=repr))
+    assert by_size[0] == by_size[1] == by_size[2]
+    assert len(by_size[0]) > 100
