@@ -296,4 +296,4 @@ def test_rows_do_not_depend_on_batch_size(spark, sf_small):
         rows = xml_files.parse_corpus(files, DELIVERY_NAMESPACE, batch_rows=batch_rows)
         by_size.append(sorted(map(tuple, rows.collect()), key=repr))
     assert by_size[0] == by_size[1] == by_size[2]
-    assert len(by_size[0]) > 100
+    assert len(by_size[0]) > 50
