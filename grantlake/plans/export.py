@@ -37,7 +37,7 @@ def export_table(spark: SparkSession, root: str, table: str, output: str, delimi
 
 def export_rollup_by_year(spark: SparkSession, root: str, output: str, delimiter: str = ",", single_file: bool = False) -> DataFrame:
     """Write the per-grant rollup as ``{stem}_{ANNO}{ext}`` outputs; the outputs read back."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, optional=("componenti", "strumenti"))
     rolled = grant_rollup(t.aiuti, t.componenti, t.strumenti)
     ordered_cols = [*ROLLUP_GROUP_COLUMNS, *ROLLUP_MEASURE_COLUMNS, "ANNO"]
     outputs = delimited.write_by_year(rolled.select(*ordered_cols), output, delimiter, single_file)

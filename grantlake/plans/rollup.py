@@ -13,9 +13,16 @@ from grantlake.operators import linkage, rollup
 from grantlake.sources.tables import read_tables
 
 
+CHILD_TABLES = ("componenti", "strumenti")
+
+
 def grant_rollup(spark: SparkSession, root: str, count_null_component: bool = False) -> DataFrame:
-    """One row per grant with instrument totals, counts and code lists."""
-    t = read_tables(spark, root)
+    """One row per grant with instrument totals, counts and code lists.
+
+    A dataset without component or instrument tables still yields every
+    grant, with zero totals and empty code lists.
+    """
+    t = read_tables(spark, root, optional=CHILD_TABLES)
     return rollup.grant_rollup(t.aiuti, t.componenti, t.strumenti, count_null_component)
 
 

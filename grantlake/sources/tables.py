@@ -87,9 +87,21 @@ class GrantTables:
             df.createOrReplaceTempView(name)
 
 
-def read_tables(spark: SparkSession, root: str) -> GrantTables:
-    """Read all three stored tables of a dataset root."""
-    return GrantTables(*(read_table(spark, root, t) for t in TABLE_NAMES))
+def read_tables(spark: SparkSession, root: str, optional: tuple[str, ...] = ()) -> GrantTables:
+    """Read all three stored tables of a dataset root.
+
+    Tables named in ``optional`` may be absent; an empty table of the declared
+    schema stands in for them, so joins keep their left rows.
+    """
+    frames = []
+    for t in TABLE_NAMES:
+        try:
+            frames.append(read_table(spark, root, t))
+        except FileNotFoundError:
+            if t not in optional:
+                raise
+            frames.append(empty_table(spark, t))
+    return GrantTables(*frames)
 
 
 def with_required_columns(df: DataFrame, table: str) -> DataFrame:

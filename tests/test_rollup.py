@@ -141,3 +141,23 @@ def test_null_component_parity_flag(spark):
     parity = {r.CAR: r.NUM_COMPONENTI for r in grant_rollup(a, c, s, count_null_component=True).collect()}
     assert default == {"G1": 1, "G2": 0, "G3": 0, "G4": 1}
     assert parity == {"G1": 1, "G2": 1, "G3": 1, "G4": 2}
+
+
+def test_missing_child_tables_give_zeros(spark, sf_small):
+    import tempfile
+
+    from grantlake.plans import rollup as rollup_jobs
+    from grantlake.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="grants-only-")
+    read_table(spark, sf_small, "aiuti").write.partitionBy("ANNO").parquet(f"{root}/aiuti")
+    from pyspark.sql import functions as F
+
+    out = rollup_jobs.grant_rollup(spark, root)
+    stored = read_table(spark, sf_small, "aiuti")
+    assert out.count() == stored.select(*[c for c in stored.columns if c != "BASE_GIURIDICA_NAZIONALE"]).distinct().count()
+    totals = out.agg(
+        F.max("IMPORTO_NOMINALE_TOTALE"), F.max("NUM_COMPONENTI"), F.max("NUM_STRUMENTI"),
+        F.max("COD_STRUMENTI"), F.max("SETTORI_ATTIVITA"),
+    ).first()
+    assert tuple(totals) == (0.0, 0, 0, "", "")
