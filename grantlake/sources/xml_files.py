@@ -339,8 +339,9 @@ _GRANT_KEEP_FOR_CHILDREN = tuple(f in ("CAR", "COR", "DATA_CONCESSIONE") for f i
 
 # Documents up to this size are parsed into a tree in C and walked; larger
 # ones are streamed through expat callbacks so memory stays bounded.  A tree
-# takes roughly ten times the document's bytes, so 16 MiB keeps each Python
-# worker well inside the memory overhead a cluster gives it per task.
+# takes about five times the document's bytes (measured on registry dumps),
+# so 16 MiB keeps each Python worker near 100 MiB, well inside the memory
+# overhead a cluster gives it per task.
 TREE_PARSE_LIMIT = 16 << 20
 
 
