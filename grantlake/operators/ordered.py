@@ -16,6 +16,10 @@ executor.  ``running_totals`` computes the same result without that limit:
 
 The order given must be total (add a unique tiebreaker) so recomputed
 partitions reproduce the same positions.
+
+The input feeds several branches (local totals, subtotals, group counts),
+so it is staged once (``cut_lineage``) instead of recomputing whatever
+produced it for each branch.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.session import cut_lineage
+
 POSITION = "_pos"
 
 
@@ -40,12 +46,15 @@ def running_totals(
     order: list[Column],
     value_cols: list[str] = (),
     num_partitions: int | None = None,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Add ``_pos`` (1-based position in group) and ``_run_<v>`` running sums.
 
     ``order`` is a list of sort expressions (ascending or descending).
     """
     n = _partitions(df, num_partitions)
+    if stage_input:
+        df = cut_lineage(df)
     sort_spec = [*[F.col(c).asc_nulls_first() for c in group_cols], *order]
     tagged = (
         df.repartitionByRange(n, *sort_spec)
@@ -108,6 +117,7 @@ def dense_ranks(
     values, so positions are taken over distinct (group, value) pairs and
     joined back.
     """
+    df = cut_lineage(df)
     distinct_values = df.select(*group_cols, value_col).distinct()
     order = [F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_first()]
     ranked = running_totals(distinct_values, group_cols, order, num_partitions=num_partitions)
@@ -133,8 +143,9 @@ def value_at_positions(
     group's row count) giving a 1-based position.  Returns one row per group
     with ``_n`` and one column per name.
     """
+    df = cut_lineage(df.select(*group_cols, value_col, *tiebreak))
     order = [F.col(value_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-    placed = running_totals(df.select(*group_cols, value_col, *tiebreak), group_cols, order, num_partitions=num_partitions)
+    placed = running_totals(df, group_cols, order, num_partitions=num_partitions, stage_input=False)
     counts = group_counts(df, group_cols).alias("_c")
     placed = placed.alias("_p")
     cond = reduce(lambda a, b: a & b, [F.col(f"_p.{c}").eqNullSafe(F.col(f"_c.{c}")) for c in group_cols])
