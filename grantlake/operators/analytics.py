@@ -109,7 +109,7 @@ def three_year_aid_ceiling_check(
     windows it belongs to and summed there: a join-free sliding window.
     """
     # Read twice (the windows and the years present): staged once.
-    yearly = cut_lineage(beneficiary_year_aid(aiuti, componenti, strumenti))
+    yearly = cut_lineage(beneficiary_year_aid(aiuti, componenti, strumenti), persist_fallback=False)
     spread = yearly.select(
         "CODICE_FISCALE_BENEFICIARIO",
         F.explode(F.array(F.col("ANNO"), F.col("ANNO") + 1, F.col("ANNO") + 2)).alias("window_end"),
@@ -227,7 +227,7 @@ def monthly_concession_trend(aiuti: DataFrame, componenti: DataFrame, strumenti:
         F.col("month").isNotNull()
     )
     measures = g.groupBy("month").agg(F.count_distinct("COR").alias("grants"))
-    cur = cut_lineage(with_linked_aid(measures, g, componenti, strumenti, ["month"]))
+    cur = cut_lineage(with_linked_aid(measures, g, componenti, strumenti, ["month"]), persist_fallback=False)
     prev = cur.select(F.add_months("month", 1).alias("month"), F.col("aid").alias("prev_aid_total"))
     return (
         cur.join(prev, "month", "left")
@@ -346,7 +346,7 @@ def latest_grant_per_beneficiary(aiuti: DataFrame, componenti: DataFrame, strume
 
 def measure_year_growth(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame) -> DataFrame:
     g = aiuti.where(F.col("CAR").isNotNull())
-    per = cut_lineage(_grouped_aid(g, componenti, strumenti, ["CAR", "ANNO"]))
+    per = cut_lineage(_grouped_aid(g, componenti, strumenti, ["CAR", "ANNO"]), persist_fallback=False)
     prev = per.select("CAR", (F.col("ANNO") + 1).alias("ANNO"), F.col("aid").alias("prev_aid_total"))
     return (
         per.where(F.col("ANNO") > 0)
@@ -366,7 +366,7 @@ def large_grant_outliers(
     all grants is sorted across many tasks.
     """
     g = aiuti.where(F.col("CAR").isNotNull() & F.col("COR").isNotNull())
-    conc = cut_lineage(_grouped_aid(g, componenti, strumenti, ["CAR", "COR"]))
+    conc = cut_lineage(_grouped_aid(g, componenti, strumenti, ["CAR", "COR"]), persist_fallback=False)
     p99 = ordered.value_at_positions(
         conc, ["CAR"], "aid", ["COR"], {"p99": F.floor((F.col("_n") * 99 + 99) / 100)}
     ).where(F.col("_n") >= min_concessions)

@@ -54,7 +54,7 @@ def running_totals(
     """
     n = _partitions(df, num_partitions)
     if stage_input:
-        df = cut_lineage(df)
+        df = cut_lineage(df, persist_fallback=False)
     sort_spec = [*[F.col(c).asc_nulls_first() for c in group_cols], *order]
     tagged = (
         df.repartitionByRange(n, *sort_spec)
@@ -117,7 +117,7 @@ def dense_ranks(
     values, so positions are taken over distinct (group, value) pairs and
     joined back.
     """
-    df = cut_lineage(df)
+    df = cut_lineage(df, persist_fallback=False)
     distinct_values = df.select(*group_cols, value_col).distinct()
     order = [F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_first()]
     ranked = running_totals(distinct_values, group_cols, order, num_partitions=num_partitions)
@@ -143,7 +143,7 @@ def value_at_positions(
     group's row count) giving a 1-based position.  Returns one row per group
     with ``_n`` and one column per name.
     """
-    df = cut_lineage(df.select(*group_cols, value_col, *tiebreak))
+    df = cut_lineage(df.select(*group_cols, value_col, *tiebreak), persist_fallback=False)
     order = [F.col(value_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     placed = running_totals(df, group_cols, order, num_partitions=num_partitions, stage_input=False)
     counts = group_counts(df, group_cols).alias("_c")

@@ -71,8 +71,16 @@ def stage(df, spark: SparkSession | None = None):
     return spark.read.parquet(location), location
 
 
-def cut_lineage(df, spark: SparkSession | None = None):
-    """``stage`` without the location: the frame reading the staged rows."""
+def cut_lineage(df, spark: SparkSession | None = None, persist_fallback: bool = True):
+    """``stage`` without the location: the frame reading the staged rows.
+
+    With ``persist_fallback=False`` and no checkpoint folder the frame is
+    returned as it is: the caller's branches then recompute it, but nothing
+    stays cached in a long-lived session.
+    """
+    spark = spark or df.sparkSession
+    if not persist_fallback and checkpoint_dir(spark) is None:
+        return df
     return stage(df, spark)[0]
 
 
