@@ -25,6 +25,16 @@ DECIMAL_NUMBER = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # Unicode white space at either end of a value.
 OUTER_WHITESPACE = "(?U)^\\s+|\\s+$"
 
+# The characters with the Unicode White_Space property (what ``(?U)\\s``
+# matches): tab, line feed, vertical tab, form feed, carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+UNICODE_WHITESPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 ISO_DATE_PREFIX = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -40,10 +50,13 @@ def count_forbidden_controls(text: Column) -> Column:
 def clean_text(raw: Column) -> Column:
     """A field value: null when missing or empty, else trimmed of Unicode white space.
 
-    Text that is only white space becomes ``''``.
+    Text that is only white space becomes ``''``.  ``btrim`` with the
+    White_Space characters removes exactly what the pattern
+    ``OUTER_WHITESPACE`` would, without running a regular expression on
+    every value.
     """
     return F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(raw, OUTER_WHITESPACE, "")
+        F.btrim(raw, F.lit(UNICODE_WHITESPACE))
     )
 
 

@@ -61,3 +61,14 @@ def test_concession_date(spark):
 def test_search_form_folds_case_and_accents(spark):
     assert evaluate(spark, text.search_form, ["Qualità CITTÀ Über", "café"]) == ["qualita citta uber", "cafe"]
     assert text.search_terms(["Qualità", "città"]) == ["qualita", "citta"]
+
+
+def test_trim_set_equals_unicode_whitespace_pattern(spark):
+    rows = [(c, chr(c) + "x" + chr(c)) for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF]
+    df = spark.createDataFrame(rows, "c int, s string")
+    out = df.select(
+        F.regexp_replace("s", cleansing.OUTER_WHITESPACE, "").alias("pattern"),
+        cleansing.clean_text(F.col("s")).alias("trimmed"),
+    )
+    assert out.where(F.col("pattern") != F.col("trimmed")).count() == 0
+    assert out.where(F.col("trimmed") == "x").count() == len(cleansing.UNICODE_WHITESPACE)
