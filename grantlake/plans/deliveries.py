@@ -33,6 +33,7 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_deliveries(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> xml_files.ParsedCorpus:
+    """The delivered files parsed into flat record rows (lazy; parsed when used)."""
     return xml_files.parse(read_deliveries(spark, root), namespace)
 
 
