@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.cleansing import concession_date, is_amount
 from grantlake.operators import normalize
 from grantlake.schemas import AMOUNT_COLUMNS, DELIVERY_NAMESPACE
+from grantlake.session import cut_lineage
 from grantlake.sources import xml_files
 from grantlake.sources.tables import table_locations
 
@@ -112,8 +113,13 @@ def duplicate_file_deliveries(spark: SparkSession, root: str) -> DataFrame:
     is the earliest arrival (then the smallest path).  Grouping ships one
     small row per file, never the content.
     """
-    files = read_deliveries(spark, root).where(F.col("size_bytes") > 0).select(
-        "path", "modification_time", F.sha2(F.col("content"), 256).alias("content_sha256")
+    # Hashing reads every byte once; the small (path, arrival, hash) table is
+    # staged so the grouping and the join back do not read the bytes again.
+    files = cut_lineage(
+        read_deliveries(spark, root).where(F.col("size_bytes") > 0).select(
+            "path", "modification_time", F.sha2(F.col("content"), 256).alias("content_sha256")
+        ),
+        persist_fallback=False,
     )
     groups = (
         files.groupBy("content_sha256")
