@@ -8,10 +8,10 @@ The three tables link on
 ``ANNO`` is part of every key: the tables are partitioned by year and a child
 stored under another year never matches.  A null key never matches.
 
-Null keys get special treatment in every join here: rows whose key has a
-null are split off before the join and put back with null right-hand
-columns.  A hash-partitioned join would otherwise route all of them to the
-single partition of the null key, one reducer holding every keyless row.
+Null keys get special treatment in every join here: a row whose key has a
+null joins under a key that matches nothing, a hash of the row, instead of
+the null key.  A hash-partitioned join would otherwise route all keyless
+rows to the single partition of the null key, one reducer holding them all.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grantlake.schemas import COMPONENT_COLUMNS, GRANT_COLUMNS, INSTRUMENT_COLUMNS
 
@@ -36,6 +37,33 @@ def any_null(columns: list[str]) -> Column:
     return ~all_not_null(columns)
 
 
+# Prefix of the join key given to rows whose key has a null; control
+# characters never survive ingest, so no stored code starts with it.
+UNMATCHED_KEY_PREFIX = "\u0000no-key:"
+
+
+def unmatched_join_keys(df: DataFrame, keys: list[str]) -> list[Column] | None:
+    """Join-key columns where a row with a null key gets a value that matches nothing.
+
+    The first string key of such a row becomes a prefixed hash of the whole
+    row, so keyless rows spread over all tasks instead of sharing the null
+    key's single partition.  Returns ``None`` when no key is a string.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text_keys = [k for k in keys if isinstance(types[k], T.StringType)]
+    if not text_keys:
+        return None
+    keyless = any_null(keys)
+    spread = F.concat(F.lit(UNMATCHED_KEY_PREFIX), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    out = []
+    for i, k in enumerate(keys):
+        if k == text_keys[0]:
+            out.append(F.when(keyless, spread).otherwise(F.col(k)).alias(f"__lk{i}"))
+        else:
+            out.append(F.col(k).alias(f"__lk{i}"))
+    return out
+
+
 def left_join_keyed(
     left: DataFrame,
     right: DataFrame,
@@ -46,22 +74,30 @@ def left_join_keyed(
     """``left LEFT JOIN right`` on equal, non-null keys.
 
     Output: every left column, then ``right_columns``.  Left rows with a null
-    key skip the join (they cannot match) and come back with nulls.
+    key cannot match; they take part in the same join under a key that
+    matches nothing (one scan of ``left``, no pile-up on the null key).
     """
     right_types = {f.name: f.dataType for f in right.schema.fields}
     renamed = right.select(
         *[F.col(rk).alias(f"__k{i}") for i, rk in enumerate(right_keys)],
         *[F.col(c) for c in right_columns],
     ).where(all_not_null([f"__k{i}" for i in range(len(right_keys))]))
-    cond = [left[lk] == renamed[f"__k{i}"] for i, lk in enumerate(left_keys)]
-    keyed = left.where(all_not_null(left_keys)).join(renamed, cond, "left").select(
-        *[left[c] for c in left.columns], *[renamed[c] for c in right_columns]
-    )
-    keyless = left.where(any_null(left_keys)).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(right_types[c]).alias(c) for c in right_columns],
+    join_keys = unmatched_join_keys(left, left_keys)
+    if join_keys is None:
+        cond = [left[lk] == renamed[f"__k{i}"] for i, lk in enumerate(left_keys)]
+        keyed = left.where(all_not_null(left_keys)).join(renamed, cond, "left").select(
+            *[left[c] for c in left.columns], *[renamed[c] for c in right_columns]
+        )
+        keyless = left.where(any_null(left_keys)).select(
+            *[F.col(c) for c in left.columns],
+            *[F.lit(None).cast(right_types[c]).alias(c) for c in right_columns],
+        )
+        return keyed.unionByName(keyless)
+    tagged = left.select(*[F.col(c) for c in left.columns], *join_keys)
+    cond = [tagged[f"__lk{i}"] == renamed[f"__k{i}"] for i in range(len(left_keys))]
+    return tagged.join(renamed, cond, "left").select(
+        *[tagged[c] for c in left.columns], *[renamed[c] for c in right_columns]
     )
-    return keyed.unionByName(keyless)
 
 
 def join_grants_components(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Data-quality checks over the stored tables.
 
-Anti-joins split off rows whose key has a null first: such rows can never
-match, and keeping them out of the shuffle stops the null key from piling
+In anti-joins a row whose key has a null can never match; it joins under a
+key that matches nothing (a hash of the row), so the null key does not pile
 every keyless row onto one reducer.
 """
 
@@ -16,6 +16,7 @@ from grantlake.operators.linkage import (
     GRANT_KEY,
     all_not_null,
     any_null,
+    unmatched_join_keys,
 )
 from grantlake.schemas import GRANT_COLUMNS
 
@@ -23,13 +24,22 @@ CF = "CODICE_FISCALE_BENEFICIARIO"
 
 
 def anti_join_keyed(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> DataFrame:
-    """Left rows with no right row of equal, non-null keys (null keys never match)."""
+    """Left rows with no right row of equal, non-null keys (null keys never match).
+
+    A left row with a null key joins under a key that matches nothing, so it
+    survives without piling up on the null key's partition.
+    """
     r = right.select(*[F.col(rk).alias(f"__k{i}") for i, rk in enumerate(right_keys)]).where(
         all_not_null([f"__k{i}" for i in range(len(right_keys))])
     ).distinct()
-    cond = [left[lk] == r[f"__k{i}"] for i, lk in enumerate(left_keys)]
-    keyed = left.where(all_not_null(left_keys)).join(r, cond, "left_anti")
-    return keyed.unionByName(left.where(any_null(left_keys)))
+    join_keys = unmatched_join_keys(left, left_keys)
+    if join_keys is None:
+        cond = [left[lk] == r[f"__k{i}"] for i, lk in enumerate(left_keys)]
+        keyed = left.where(all_not_null(left_keys)).join(r, cond, "left_anti")
+        return keyed.unionByName(left.where(any_null(left_keys)))
+    tagged = left.select(*[F.col(c) for c in left.columns], *join_keys)
+    cond = [tagged[f"__lk{i}"] == r[f"__k{i}"] for i in range(len(left_keys))]
+    return tagged.join(r, cond, "left_anti").select(*left.columns)
 
 
 def orphan_components(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ Plan.  The join fan-out is never materialised.  Children are first reduced
 to one row per grant key (``CAR_AIUTO, COR_AIUTO, ANNO``).  Every grant row
 of a group shares that key, so a group's total is its row count times the
 key's child total, which is exactly what the fanned-out join would add up.
-The wide grant text is shuffled once, by grant key: that partitioning
-already clusters every rollup group (hash aggregation, no sort) and serves
-the join to the child totals.  Grant rows with a null key skip the join and
-are grouped on their own.
+The wide grant text is scanned once and shuffled once, by join key: that
+partitioning clusters every rollup group (hash aggregation, no sort) and
+serves the join to the child totals.  Grant rows with a null key get a join
+key that matches nothing, spread by a hash of their group.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from grantlake.operators.linkage import (
     COMPONENT_GRANT_KEY,
     GRANT_KEY,
+    UNMATCHED_KEY_PREFIX,
     all_not_null,
     any_null,
     join_components_instruments,
@@ -75,24 +76,35 @@ def grant_rollup(
     value, as a distinct count that treats null as a value does: a grant
     with no component then has 1.
     """
-    grants = aiuti.select(*ROLLUP_KEY)
     totals = child_totals(componenti, strumenti)
 
+    # One scan and one shuffle of the wide grant text.  Rows are partitioned
+    # by a join key: the grant key, or, when the grant key has a null, a
+    # value no child can carry, derived from the whole group so that a
+    # group's rows stay together and keyless groups spread over all tasks.
     # Identical grant rows are counted once per group; every row of a group
-    # shares the grant key, so the group's totals are its row count times the
-    # key's child totals.  Partitioning by the grant key serves both the
-    # grouping and the join, so the wide text is shuffled once.
+    # shares the join key, so the group's totals are its row count times the
+    # key's child totals.  Grouping on the join key as well (it depends on
+    # the group alone) lets the same partitioning serve the grouping and the
+    # join.
+    keyless = any_null(GRANT_KEY)
+    unmatched = F.concat(F.lit(UNMATCHED_KEY_PREFIX), F.xxhash64(*ROLLUP_KEY).cast("string"))
+    join_key = [
+        F.when(keyless, unmatched).otherwise(F.col("CAR")).alias("_k_car"),
+        F.when(keyless, unmatched).otherwise(F.col("COR")).alias("_k_cor"),
+        F.coalesce(F.col("ANNO"), F.lit(0)).alias("_k_anno"),
+    ]
     groups = (
-        grants.where(all_not_null(GRANT_KEY))
-        .repartition(*GRANT_KEY)
-        .groupBy(*ROLLUP_KEY)
+        aiuti.select(*ROLLUP_KEY, *join_key)
+        .repartition("_k_car", "_k_cor", "_k_anno")
+        .groupBy("_k_car", "_k_cor", "_k_anno", *ROLLUP_KEY)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     joined = groups.join(
         totals,
-        (groups["CAR"] == totals["CAR_AIUTO"])
-        & (groups["COR"] == totals["COR_AIUTO"])
-        & (groups["ANNO"] == totals["ANNO"]),
+        (groups["_k_car"] == totals["CAR_AIUTO"])
+        & (groups["_k_cor"] == totals["COR_AIUTO"])
+        & (groups["_k_anno"] == totals["ANNO"]),
         "left",
     )
     n = groups["_n"]
@@ -108,20 +120,7 @@ def grant_rollup(
         F.coalesce(totals["_codes"], F.lit("")).alias("COD_STRUMENTI"),
         F.coalesce(totals["_sectors"], F.lit("")).alias("SETTORI_ATTIVITA"),
     )
-
-    keyless = (
-        grants.where(any_null(GRANT_KEY))
-        .groupBy(*ROLLUP_KEY)
-        .agg(
-            F.lit(0.0).alias("IMPORTO_NOMINALE_TOTALE"),
-            F.lit(0.0).alias("ELEMENTO_DI_AIUTO_TOTALE"),
-            F.lit(1 if count_null_component else 0).cast("bigint").alias("NUM_COMPONENTI"),
-            F.lit(0).cast("bigint").alias("NUM_STRUMENTI"),
-            F.lit("").alias("COD_STRUMENTI"),
-            F.lit("").alias("SETTORI_ATTIVITA"),
-        )
-    )
-    return matched.unionByName(keyless).select(*ROLLUP_COLUMNS)
+    return matched.select(*ROLLUP_COLUMNS)
 
 
 def yearly_aid_element_total(strumenti: DataFrame) -> DataFrame:
