@@ -112,3 +112,28 @@ def test_replayed_batch_does_not_duplicate(spark):
         expected = fn(parsed)
         assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
     assert stream.ingest_report(spark, out).count() == 5
+
+
+def test_dedup_compaction_keeps_the_result(spark):
+    rows = arrivals()
+    work = tempfile.mkdtemp(prefix="dedup-")
+    log_dir, out, ckpt = f"{work}/log", f"{work}/out", f"{work}/ckpt"
+
+    def run(group_rows, name):
+        deliver(spark, log_dir, group_rows, name)
+        files = stream.arriving_deliveries(spark, log_dir, max_files_per_trigger=1)
+        stream.start_concession_dedup(files, out, ckpt, NS).awaitTermination()
+
+    run(rows[:1], "arrival-0")
+    before = sorted(map(tuple, stream.concession_dedup_result(spark, out).collect()), key=repr)
+    upto = stream.compact_concession_updates(spark, out)
+    assert upto is not None
+    assert sorted(map(tuple, stream.concession_dedup_result(spark, out).collect()), key=repr) == before
+    run(rows[1:], "arrival-1")
+    after = {r.COR: r for r in stream.concession_dedup_result(spark, out).collect()}
+    assert set(after) == {"1", "2", "3"}
+    assert (after["1"].deliveries, after["1"].FILE_SOURCE) == (2, "a.xml")
+    assert stream.compact_concession_updates(spark, out) > upto
+    assert {r.COR: tuple(r) for r in stream.concession_dedup_result(spark, out).collect()} == {
+        k: tuple(v) for k, v in after.items()
+    }
