@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.cleansing import normalize_sector
 from grantlake.functions.text import WORD_PATTERN, search_form
 from grantlake.operators.linkage import COMPONENT_GRANT_KEY, GRANT_KEY, all_not_null
+from grantlake.session import cut_lineage
 
 # ---------------------------------------------------------------------------
 # Sector imputation
@@ -89,14 +90,30 @@ def propose_sectors(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def sector_imputation(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:
-    """For each component without a sector, a proposed sector code and its probability."""
-    texts = component_texts(aiuti, componenti)
-    model = fit_sector_model(texts.where(F.col("sector").isNotNull()))
+    """For each component without a sector, a proposed sector code and its probability.
+
+    The classifier is kept only if it beats, on held-out components, always
+    proposing the most common sector; otherwise that most common sector is
+    proposed, with its share of the labelled components as confidence.
+    ``method`` says which model made the proposal.
+    """
+    texts = cut_lineage(component_texts(aiuti, componenti), persist_fallback=False)
+    labelled = texts.where(F.col("sector").isNotNull())
     missing = texts.where(F.col("sector").isNull()).drop("sector")
-    proposed = propose_sectors(model, missing)
-    return proposed.select(
-        "ID_COMPONENTE_AIUTO", "CAR_AIUTO", "COR_AIUTO", "ANNO", "SETTORE_ATTIVITA",
-        "proposed_sector", "confidence",
+    columns = ["ID_COMPONENTE_AIUTO", "CAR_AIUTO", "COR_AIUTO", "ANNO", "SETTORE_ATTIVITA"]
+    evaluation = evaluate_sector_model(texts)
+    if evaluation.accuracy > evaluation.majority_accuracy:
+        proposed = propose_sectors(fit_sector_model(labelled), missing)
+        return proposed.select(*columns, "proposed_sector", "confidence", F.lit("naive_bayes").alias("method"))
+    counts = labelled.groupBy("sector").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    top = counts.orderBy(F.desc("_n"), F.asc("sector")).limit(1)
+    mode = top.crossJoin(total).select(
+        F.col("sector").alias("proposed_sector"), (F.col("_n") / F.col("_total")).alias("confidence")
+    )
+    # One row: the most common sector and its share.
+    return missing.crossJoin(F.broadcast(mode)).select(
+        *columns, "proposed_sector", "confidence", F.lit("most_common").alias("method")
     )
 
 
