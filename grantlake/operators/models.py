@@ -8,7 +8,8 @@ title, hashed to a fixed number of features.  Its size is classes x
 features, bounded by those parameters and not by the data; training is one
 aggregation per class and scoring is a per-row product with the model.
 ``evaluate_sector_model`` measures held-out accuracy against always
-proposing the most common sector.
+proposing the most common sector, and ``sector_imputation`` keeps the
+classifier only when it wins; otherwise it proposes that sector.
 
 **Amount anomalies.**  For every instrument the log10 nominal amount is
 compared with the median and the median absolute deviation of its context
