@@ -1,4 +1,7 @@
-"""Per-grant rollup: the registry export's worked example and the join edge cases."""
+"""Per-grant rollup: the registry export's worked example and the join edge cases.
+
+All grants, components and instruments here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -18,6 +18,8 @@ SCHEMA = "path string, modification_time timestamp, size_bytes bigint, content b
 
 
 def arrivals():
+    # Made-up deliveries for the test: two good files, a truncated one, an
+    # empty one, one with repeated records and bad amounts, and a non-XML name.
     day = dt.datetime(2024, 1, 1)
     docs = [
         ("a.xml", document(record("1", "2021-01-01") + record("2", "2022-02-02"))),
