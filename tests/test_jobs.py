@@ -20,6 +20,7 @@ def listing(folder: str) -> list[str]:
 
 
 def record(cor: str, date: str, car: str = "M1", amount: str = "10") -> str:
+    """A made-up AIUTO record with one component and one instrument."""
     return (
         f"<AIUTO><CAR>{car}</CAR><COR>{cor}</COR><DATA_CONCESSIONE>{date}</DATA_CONCESSIONE>"
         f"<COMPONENTI_AIUTO><COMPONENTE_AIUTO><ID_COMPONENTE_AIUTO>K{cor}</ID_COMPONENTE_AIUTO>"

@@ -18,7 +18,7 @@ from tests.test_xml import NS, corpus, document
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
-# Values as they come out of the registry after cleaning: no outer white
+# Made-up values shaped like registry fields after cleaning: no outer white
 # space, no control characters; markup characters and accents allowed.
 text_value = st.one_of(
     st.none(),
