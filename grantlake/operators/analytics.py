@@ -432,10 +432,9 @@ def approx_top_sectors(componenti: DataFrame, min_share: float = 0.01) -> DataFr
         F.col("sector").isNotNull()
     )
     counts = sectors.groupBy("sector").agg(F.count(F.lit(1)).alias("components_estimate"))
-    total = counts.agg(F.sum("components_estimate").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("components_estimate") >= F.col("_total") * F.lit(min_share))
-        .select("sector", "components_estimate")
+    # The total is one number, computed by a map-side combined count.
+    total = sectors.count()
+    return counts.where(F.col("components_estimate") >= F.lit(total * min_share)).select(
+        "sector", "components_estimate"
     )
 

@@ -107,14 +107,11 @@ def sector_imputation(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:
         proposed = propose_sectors(fit_sector_model(labelled), missing)
         return proposed.select(*columns, "proposed_sector", "confidence", F.lit("naive_bayes").alias("method"))
     counts = labelled.groupBy("sector").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    top = counts.orderBy(F.desc("_n"), F.asc("sector")).limit(1)
-    mode = top.crossJoin(total).select(
-        F.col("sector").alias("proposed_sector"), (F.col("_n") / F.col("_total")).alias("confidence")
-    )
-    # One row: the most common sector and its share.
-    return missing.crossJoin(F.broadcast(mode)).select(
-        *columns, "proposed_sector", "confidence", F.lit("most_common").alias("method")
+    top = counts.orderBy(F.desc("_n"), F.asc("sector")).first()
+    share = top["_n"] / labelled.count()
+    return missing.select(
+        *columns, F.lit(top["sector"]).alias("proposed_sector"), F.lit(share).alias("confidence"),
+        F.lit("most_common").alias("method"),
     )
 
 
@@ -133,11 +130,11 @@ def evaluate_sector_model(texts: DataFrame, test_fraction: float = 0.2, seed: in
     test = labelled.where(bucket < int(test_fraction * 1000))
     model = fit_sector_model(train)
     predicted = propose_sectors(model, test.withColumnRenamed("sector", "true_sector"))
-    majority = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").limit(1)
-    stats = predicted.crossJoin(F.broadcast(majority.select(F.col("sector").alias("majority")))).agg(
+    majority = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").first()["sector"]
+    stats = predicted.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("proposed_sector") == F.col("true_sector")).cast("double")).alias("acc"),
-        F.avg((F.col("majority") == F.col("true_sector")).cast("double")).alias("base"),
+        F.avg((F.lit(majority) == F.col("true_sector")).cast("double")).alias("base"),
     ).first()
     return SectorEvaluation(stats["n"], stats["acc"] or 0.0, stats["base"] or 0.0)
 
@@ -169,15 +166,29 @@ def instruments_with_measure(componenti: DataFrame, strumenti: DataFrame) -> Dat
 
 
 def _context_stats(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Count, median and median absolute deviation of ``log_amount`` per context."""
     first = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(f"n_{name}"),
         F.percentile_approx("log_amount", 0.5, 1000).alias(f"med_{name}"),
     )
-    dev = df.join(first, keys, "inner") if keys else df.crossJoin(first)
+    dev = df.join(first, keys, "inner")
     mad = dev.groupBy(*keys).agg(
         F.percentile_approx(F.abs(F.col("log_amount") - F.col(f"med_{name}")), 0.5, 1000).alias(f"mad_{name}")
     )
-    return first.join(mad, keys, "inner") if keys else first.crossJoin(mad)
+    return first.join(mad, keys, "inner")
+
+
+def _overall_stats(df: DataFrame, name: str) -> list:
+    """The same three figures over all instruments, as literal columns."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("log_amount", 0.5, 1000).alias("med")).first()
+    mad = None
+    if row["med"] is not None:
+        mad = df.agg(F.percentile_approx(F.abs(F.col("log_amount") - F.lit(row["med"])), 0.5, 1000)).first()[0]
+    return [
+        F.lit(row["n"]).cast("long").alias(f"n_{name}"),
+        F.lit(row["med"]).cast("double").alias(f"med_{name}"),
+        F.lit(mad).cast("double").alias(f"mad_{name}"),
+    ]
 
 
 def amount_anomalies(componenti: DataFrame, strumenti: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -188,9 +199,10 @@ def amount_anomalies(componenti: DataFrame, strumenti: DataFrame, threshold: flo
     positive = inst.where(F.col("log_amount").isNotNull())
     scored = inst
     for name, keys in _CONTEXTS:
-        stats = _context_stats(positive, keys, name)
-        # Context tables have one row per context; the overall one has a single row.
-        scored = scored.join(stats, keys, "left") if keys else scored.crossJoin(F.broadcast(stats))
+        if keys:
+            scored = scored.join(_context_stats(positive, keys, name), keys, "left")
+        else:
+            scored = scored.select("*", *_overall_stats(positive, name))
     chosen_med, chosen_mad, chosen_ctx = F.lit(None).cast("double"), F.lit(None).cast("double"), F.lit(None).cast("string")
     for name, _ in reversed(_CONTEXTS):
         usable = F.col(f"n_{name}") >= MIN_CONTEXT_SIZE
