@@ -1,17 +1,19 @@
-"""Connected components of beneficiaries linked through shared project codes.
+"""Connected components, and the beneficiary groups built on them.
+
+Components are found by alternating two steps over the edge list.  In the
+large step every node points its larger neighbours at the smallest node of
+its neighbourhood; in the small step it does so with itself and its smaller
+neighbours.  Both keep what is connected connected and shorten paths quickly,
+whatever the order of the nodes along them, until every component is a star
+around its smallest node (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014).  A step is one aggregation with map-side combining and one
+join on the node, which adaptive execution splits when a node has very many
+neighbours.  Each round's edges are written to shared storage, so neither the
+plan nor the cost of a lost executor grows with the number of rounds.
 
 Two fiscal codes belong together when grants carrying them share a CUP.
 Emitting every pair of codes inside a CUP would grow with the square of the
-largest CUP, so the graph is kept bipartite (code -- CUP) and labels are
-propagated over it: each round, every CUP takes the smallest label of its
-codes and every code the smallest label of its CUPs.  Both steps are
-aggregations with map-side combining, so a CUP shared by a third of all
-grants costs no more than a join on a skewed key (split by adaptive
-execution).  Each round also lets every code jump to its label's label,
-so long chains settle in a logarithmic number of rounds.  Labels only ever
-decrease, and the loop stops when a round changes none; each round's labels
-are cut from their lineage so the plan does not grow with the number of
-rounds.
+largest CUP, so the graph is kept bipartite (code -- CUP).
 """
 
 from __future__ import annotations
@@ -19,10 +21,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.session import cut_lineage, drop_stage, stage
+from grantlake.session import drop_stage, stage
 
 CF = "CODICE_FISCALE_BENEFICIARIO"
-MAX_ROUNDS = 100
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: for every node on an edge ``(a, b)``, the smallest node it reaches.
+
+    Nodes may be of any ordered type.  Loops, repeated and reversed edges and
+    edges with a null end are allowed; the last link nothing.  The result is
+    read from shared storage.
+    """
+    spark = edges.sparkSession
+    a, b = F.col("a"), F.col("b")
+    linked = edges.select("a", "b").where(a.isNotNull() & b.isNotNull())
+    current, location = stage(linked.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    seen = _fingerprint(current)
+    while True:
+        following, following_location = stage(_small_step(_large_step(current)))
+        drop_stage(spark, current, location)
+        current, location = following, following_location
+        now = _fingerprint(current)
+        if now == seen:
+            break
+        seen = now
+    # Every remaining edge leads to its component's smallest node, which also has a loop.
+    return current.select(a.alias("node"), b.alias("component"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Changes whenever the set of (distinct) edges does."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
+def _large_step(edges: DataFrame) -> DataFrame:
+    """Point every node's larger neighbours at the smallest node around it; loops stay."""
+    proper = edges.where("a != b")
+    both = proper.union(proper.select(F.col("b"), F.col("a")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
+    moved = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    return moved.union(edges.where("a = b"))
+
+
+def _small_step(edges: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours at the smallest of them; that one gets a loop."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("_low"))
+    neighbours = edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    return neighbours.union(smallest.select("a", F.col("_low").alias("b"))).distinct()
 
 
 def code_project_edges(aiuti: DataFrame) -> DataFrame:
@@ -33,61 +79,32 @@ def code_project_edges(aiuti: DataFrame) -> DataFrame:
     )
 
 
-def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, label``: the smallest node reachable through shared hubs (``edges``: node, hub).
-
-    Each round takes the smallest label over every hub (two aggregations),
-    then jumps: a node adopts its label's label, which is also in its
-    component and at most as large.  Jumping shortens the remaining path
-    geometrically, so long chains settle in a few rounds rather than one
-    round per link.
-    """
-    spark = nodes.sparkSession
-    edges = cut_lineage(edges)
-    labels, location = stage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.col("label").alias("_before"),
-        )
-        target = stepped.select(F.col("node").alias("_target"), F.col("label").alias("_target_label"))
-        jumped = stepped.join(target, stepped["label"] == target["_target"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_target_label"), F.col("label"))).alias("label"),
-            "_before",
-        )
-        updated, updated_location = stage(
-            jumped.select("node", "label", (F.col("label") != F.col("_before")).alias("_changed"))
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        # The previous round's labels are no longer read by anything.
-        drop_stage(spark, labels, location)
-        labels, location = updated.drop("_changed"), updated_location
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
-
-
 def linking_edges(edges: DataFrame) -> DataFrame:
     """Edges of hubs that hold at least two nodes; a hub with one node links nothing."""
     shared = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
     return edges.join(shared.select("hub"), "hub", "left_semi")
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``node, label``: the smallest node reachable through shared hubs (``edges``: node, hub)."""
+    # Codes sort before every hub, so a component's smallest member is a code.
+    tagged = edges.select(
+        F.concat(F.lit("0"), "node").alias("a"), F.concat(F.lit("1"), "hub").alias("b")
+    )
+    found = connected_components(tagged).where(F.col("node").startswith("0"))
+    return found.select(F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("label"))
+
+
 def beneficiary_groups(aiuti: DataFrame) -> DataFrame:
     """Each fiscal code with the smallest code of its component and the component's size.
 
-    Labels are propagated only over CUPs shared by two or more codes and the
-    codes on them; every other code is a group of its own, so the rounds
-    touch only the part of the graph that can change.
+    Components are sought only over CUPs shared by two or more codes; every
+    other code is a group of its own, so the rounds touch only the part of
+    the graph that can change.
     """
     nodes = aiuti.where(F.col(CF).isNotNull()).select(F.col(CF).alias("node")).distinct()
-    edges = cut_lineage(linking_edges(code_project_edges(aiuti)))
-    active = edges.select("node").distinct()
-    active_labels = propagate_min_labels(active, edges)
-    labels = nodes.join(active_labels, "node", "left").select(
+    linked = smallest_reachable(linking_edges(code_project_edges(aiuti)))
+    labels = nodes.join(linked, "node", "left").select(
         "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
     )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators import graph, models
@@ -27,10 +28,28 @@ def test_groups_follow_shared_projects(spark):
     }
 
 
-def test_long_chain_settles(spark):
-    rows = [(f"n{i:03d}", f"P{i}") for i in range(30)] + [(f"n{i + 1:03d}", f"P{i}") for i in range(29)]
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_long_chain_settles_in_a_few_rounds(spark, monkeypatch, order):
+    names = [f"n{i:04d}" for i in range(1000)]
+    if order == "descending":
+        names = [*names[:1], *names[:0:-1]]
+    if order == "shuffled":
+        random.Random(5).shuffle(names)
+    rows = [(names[i + k], f"P{i}") for i in range(999) for k in (0, 1)]
+    rounds = []
+    step = graph._large_step
+    monkeypatch.setattr(graph, "_large_step", lambda edges: rounds.append(1) or step(edges))
     out = graph.beneficiary_groups(aiuti_rows(spark, rows))
-    assert {(r.group_code, r.group_size) for r in out.collect()} == {("n000", 30)}
+    assert {(r.group_code, r.group_size) for r in out.collect()} == {("n0000", 1000)}
+    assert len(rounds) <= 24
+
+
+def test_components_of_odd_edges(spark):
+    edges = [(5, 4), (4, 5), (5, 4), (9, 9), (None, 4), (7, None), (3, 8), (8, 6)]
+    found = graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {(r.node, r.component) for r in found} == {(4, 4), (5, 4), (9, 9), (3, 3), (8, 3), (6, 3)}
+    assert len(found) == 6
+    assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_sector_model_is_scored_against_majority(spark, sf_medium):
