@@ -37,7 +37,9 @@ from grantlake.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Entries that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+#: A step gets a state when it is asked for once more than this.
+WORTH_A_STATE = 8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,12 +53,21 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.longest = max(map(len, ranks))
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float, float]]] = {}
         self.agreed: dict[tuple[bytes, bytes], bool] = {}
-        #: A state is a set of open boundaries: the bytes since, and the tokens before (the first has left already).
-        self.start = ((b"", (b"",)),)
-        self.steps: dict[tuple, dict[int, tuple[tuple, tuple[bytes, ...]]]] = {}
+        self.restart()
+
+    def restart(self) -> None:
+        """Forget all states."""
+        self.states: dict[tuple, _State] = {}
+        self.start = self.state(((b"", (b"",)),))
+
+    def state(self, boundaries: tuple) -> _State:
+        if boundaries not in self.states:
+            self.states[boundaries] = _State(self, boundaries)
+        return self.states[boundaries]
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge gives ``token``."""
@@ -85,6 +96,8 @@ class Transducer:
         if not left:
             return True
         if (key := (left, right)) not in self.agreed:
+            if len(self.agreed) > 4 * REMEMBERED:
+                self.agreed.clear()
             self.agreed[key] = not any(
                 (rank := self.ranks.get(a + b)) is not None
                 and (at := max(rank, a_made, b_made)) < a_end and at <= b_end  # of equal ranks, the left one merges first
@@ -92,33 +105,82 @@ class Transducer:
             )
         return self.agreed[key]
 
-    def _step(self, state: tuple, byte: int) -> tuple[tuple, tuple[bytes, ...]]:
-        following, ended = [], None
-        for since, tokens in state:
-            since += bytes([byte])
+    def step(self, boundaries: tuple, byte: int) -> tuple[_State, list[int]]:
+        following, ended, last = [], None, bytes((byte,))
+        for since, tokens in boundaries:
+            since += last
             if since in self.beginnings:
                 following.append((since, tokens))
             if ended is None and since in self.ranks and self._lasting(tokens[-1], since):
                 ended = (*tokens, since)
         following.append((b"", ended))
-        common = os.path.commonprefix([tokens for _, tokens in following])
-        return tuple((since, tokens[len(common) - 1 :]) for since, tokens in following), common[1:]
-
-    def encode(self, piece: bytes) -> tuple[int, ...]:
+        # Tokens on which all boundaries agree are final; the last of them stays to judge the next one.
+        final = 1
+        while all(len(t) > final and t[final] == ended[final] for _, t in following):
+            final += 1
+        if final > 1:
+            following = [(since, tokens[final - 1 :]) for since, tokens in following]
+        return self.state(tuple(following)), [self.ranks[t] for t in ended[1:final]]
+
+    def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:  # also for tokens that no merge gives
-            return (self.ranks[piece],)
-        if len(self.steps) > REMEMBERED:
-            self.steps.clear()
-            self.agreed.clear()
+            return [self.ranks[piece]]
+        if len(self.states) > REMEMBERED:
+            self.restart()
         state, out = self.start, []
-        for byte in piece:
-            known = self.steps.setdefault(state, {})
-            if byte not in known:
-                known[byte] = self._step(state, byte)
-            state, left = known[byte]
-            out.extend(left)
-        out.extend(state[-1][1][1:])
-        return tuple(self.ranks[token] for token in out)
+        for at, byte in enumerate(piece):
+            if byte not in state and (tried := state.tried.get(byte, 0)) < WORTH_A_STATE:
+                # Most steps in rare words are hardly ever asked for again.
+                state.tried[byte] = tried + 1
+                return out + self._finish(state.boundaries, piece[at:])
+            state, final = state[byte]
+            if final:
+                out += final
+        return out + state.rest
+
+    def _finish(self, boundaries: tuple, text: bytes) -> list[int]:
+        """The ids after ``boundaries`` if the piece ends with ``text``, by the same rule but without states."""
+        text = boundaries[0][0] + text
+        known = len(boundaries[0][0])
+        first = {known - len(since): tokens for since, tokens in boundaries}
+        ended: list[bytes | None] = [None] * (len(text) + 1)
+        for at, tokens in first.items():
+            ended[at] = tokens[-1]
+        ranks, agreed = self.ranks, self.agreed
+        for end in range(known + 1, len(text) + 1):
+            for at in range(max(0, end - self.longest), end):
+                token = text[at:end]
+                if token in ranks and (left := ended[at]) is not None:
+                    lasting = agreed.get((left, token))
+                    if lasting or lasting is None and self._lasting(left, token):
+                        ended[end] = token
+                        break
+        out, end = [], len(text)
+        while end not in first:
+            out.append(ranks[ended[end]])
+            end -= len(ended[end])
+        return [*(ranks[t] for t in first[end][1:]), *reversed(out)]
+
+
+class _State(dict):
+    """A set of open boundaries; for each next byte, the next state and the ids that become final.
+
+    A boundary is given by the bytes since then and the tokens before it, of
+    which the first has left already.
+    """
+
+    __slots__ = ("boundaries", "rest", "transducer", "tried")
+
+    def __init__(self, transducer: Transducer, boundaries: tuple):
+        self.transducer, self.boundaries = transducer, boundaries
+        #: How often a next byte came up that has no step yet.
+        self.tried: dict[int, int] = {}
+        #: The ids still to come if the text ends here.
+        self.rest = [transducer.ranks[t] for t in boundaries[-1][1][1:]]
+
+    def __missing__(self, byte: int) -> tuple[_State, list[int]]:
+        self[byte] = out = self.transducer.step(self.boundaries, byte)
+        return out
 
 
 class _Pieces(dict):
@@ -127,8 +189,8 @@ class _Pieces(dict):
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) > REMEMBERED:
+    def __missing__(self, piece: str) -> list[int]:
+        if len(self) > 2 * REMEMBERED:
             self.clear()
         self[piece] = ids = self.transducer.encode(piece.encode())
         return ids
