@@ -8,19 +8,47 @@ executor never sends the work back further than one stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantlake.llm import line_dedup
+from grantlake.llm import line_dedup, packing, passage_dedup, simhash_dedup, toxicity
 from grantlake.session import cut_lineage
 
 
+def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier scores below 0.7."""
+    scored = toxicity.score_documents(docs, toxicity.learn(spark, docs, sf_dir))
+    return scored.where(F.col("toxicity") < 0.7).select(docs.columns)
+
+
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that at least ten of them share."""
     return line_dedup.drop_common_lines(docs, min_documents=10).select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return simhash_dedup.drop_near_copies(docs, shingle=3)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of 35 words or more that start elsewhere too."""
+    return passage_dedup.drop_repeated_passages(docs, window=35).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1024 tokens."""
+    return packing.describe_pieces(packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], length=1024))
+
+
 STAGES = [
+    ("toxicity", drop_toxic_documents),
     ("line dedup", drop_common_lines),
+    ("near-copy dedup", drop_near_copies),
+    ("passage dedup", drop_repeated_passages),
+    ("packing", pack_sequences),
 ]
 
 
