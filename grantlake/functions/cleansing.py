@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters XML 1.0 forbids (everything below U+0020 except tab,
-# line feed and carriage return), raw or written as a decimal or hexadecimal
-# character reference with any zero padding.
-FORBIDDEN_RAW = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
-FORBIDDEN_DECIMAL_REF = "&#0*(?:[0-8]|1[1-2]|1[4-9]|2[0-9]|3[0-1]);"
-FORBIDDEN_HEX_REF = "&#x0*(?:[0-8]|[bBcC]|[eEfF]|1[0-9a-fA-F]);"
-FORBIDDEN_XML_CONTROL = f"{FORBIDDEN_RAW}|{FORBIDDEN_DECIMAL_REF}|{FORBIDDEN_HEX_REF}"
+# The control characters that XML 1.0 forbids: all below U+0020 except tab,
+# line feed and carriage return.
+FORBIDDEN_CONTROLS = sorted(set(range(0x20)) - {0x09, 0x0A, 0x0D})
+
+
+def _references(code_points: list[int]) -> str:
+    """A pattern for decimal and hexadecimal character references, with any zero padding."""
+    decimal = [f"{c:d}" for c in code_points]
+    hexadecimal = sorted({form for c in code_points for form in (f"{c:x}", f"{c:X}")})
+    return f"&#(?:0*(?:{'|'.join(decimal)})|x0*(?:{'|'.join(hexadecimal)}));"
+
+
+FORBIDDEN_RAW = "[" + "".join(f"\\x{c:02x}" for c in FORBIDDEN_CONTROLS) + "]"
+FORBIDDEN_REFERENCE = _references(FORBIDDEN_CONTROLS)
 
 # An ASCII decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Anything else ('1.000,50', 'nan', 'inf', '1_000', '1d',
@@ -39,12 +46,16 @@ ISO_DATE_PREFIX = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def strip_forbidden_controls(text: Column) -> Column:
-    """Delete forbidden control characters from (byte-transparent) text."""
-    return F.regexp_replace(text, FORBIDDEN_XML_CONTROL, "")
+    """Delete forbidden control characters from (byte-transparent) text.
+
+    Raw ones go first: a reference may only appear once they are gone.
+    """
+    return F.regexp_replace(F.regexp_replace(text, FORBIDDEN_RAW, ""), FORBIDDEN_REFERENCE, "")
 
 
 def count_forbidden_controls(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(FORBIDDEN_XML_CONTROL))
+    without_raw = F.regexp_replace(text, FORBIDDEN_RAW, "")
+    return F.length(text) - F.length(without_raw) + F.regexp_count(without_raw, F.lit(FORBIDDEN_REFERENCE))
 
 
 def clean_text(raw: Column) -> Column:

@@ -146,7 +146,6 @@ def _component_cells_aid(component_cells: DataFrame, strumenti: DataFrame, cell_
     reached = (
         component_cells.where(F.col("ID_COMPONENTE_AIUTO").isNotNull())
         .select(*cell_columns, *COMPONENT_KEY)
-        .repartition(*COMPONENT_KEY)
         .distinct()
     )
     return reached.join(instrument_amounts(strumenti), COMPONENT_KEY).groupBy(*cell_columns).agg(

@@ -132,7 +132,6 @@ def instrument_amounts(strumenti: DataFrame) -> DataFrame:
     return (
         strumenti.where(all_not_null(COMPONENT_KEY))
         .select(*INSTRUMENT_COLUMNS)
-        .repartition(*COMPONENT_KEY)
         .distinct()
         .groupBy(*COMPONENT_KEY)
         .agg(
@@ -147,7 +146,6 @@ def component_links(componenti: DataFrame) -> DataFrame:
     return (
         componenti.select(*COMPONENT_KEY, *COMPONENT_GRANT_KEY[:2])
         .where(all_not_null(COMPONENT_KEY + COMPONENT_GRANT_KEY))
-        .repartition(*COMPONENT_GRANT_KEY)
         .distinct()
     )
 
@@ -178,7 +176,6 @@ def linked_aid(
     keyed = (
         groups.where(all_not_null(GRANT_KEY))
         .select(*tags, F.col("CAR").alias("__car"), F.col("COR").alias("__cor"), F.col("ANNO").alias("__anno"))
-        .repartition("__car", "__cor", "__anno")
         .distinct()
     )
     links = component_links(componenti)
@@ -190,7 +187,6 @@ def linked_aid(
             & (keyed["__anno"] == links["ANNO"]),
         )
         .select(*tag_names, "ID_COMPONENTE_AIUTO", links["ANNO"])
-        .repartition(*COMPONENT_KEY)
         .distinct()
     )
     return (

@@ -19,7 +19,8 @@ partitions reproduce the same positions.
 
 The input feeds several branches (local totals, subtotals, group counts),
 so it is staged once (``cut_lineage``) instead of recomputing whatever
-produced it for each branch.
+produced it for each branch.  So are the range-partitioned rows with their
+partition ids: partitioned twice, the same rows may be cut at other places.
 """
 
 from __future__ import annotations
@@ -62,6 +63,8 @@ def running_totals(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # Both branches below match rows by partition, so they must see the same ones.
+    tagged = cut_lineage(tagged)
 
     local_w = Window.partitionBy("_pid", *group_cols).orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -95,7 +95,10 @@ def ingest_directory(
     """Ingest every ``*.xml`` file below ``input_dir`` into ``output_root``."""
     if not path_exists(spark, input_dir):
         raise FileNotFoundError(f"input {input_dir} does not exist; output left as it was")
-    return ingest_corpus(xml_files.read_xml_files(spark, input_dir), output_root, namespace)
+    files = xml_files.read_xml_files(spark, input_dir).union(xml_files.empty_xml_files(spark, input_dir))
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no {xml_files.XML_SUFFIX} file below {input_dir}; output left as it was")
+    return ingest_corpus(files, output_root, namespace)
 
 
 def xml_to_tables_ingest(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:

@@ -76,7 +76,8 @@ def grants_per_source_file(spark: SparkSession, root: str) -> DataFrame:
 def title_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences and concessions per lower-cased word of the project titles."""
     aiuti = read_table(spark, root, "aiuti")
-    tokens = aiuti.select("COR", F.explode(words(F.lower(F.col("TITOLO_PROGETTO")))).alias("word"))
+    tokens = aiuti.select("COR", F.explode(words(F.col("TITOLO_PROGETTO"))).alias("word"))
+    tokens = tokens.withColumn("word", F.lower("word"))
     return tokens.groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("COR").alias("grants")
     )
@@ -185,7 +186,7 @@ FROM aiuti GROUP BY 1
 
 TITLE_WORD_FREQUENCY_SQL = """
 SELECT word, count(*) AS occurrences, count(DISTINCT COR) AS grants
-FROM (SELECT COR, unnest(regexp_extract_all(lower(TITOLO_PROGETTO), '[\\p{L}\\p{Nd}]+')) AS word FROM aiuti)
+FROM (SELECT COR, lower(unnest(regexp_extract_all(TITOLO_PROGETTO, '[\\p{L}\\p{Nd}]+'))) AS word FROM aiuti)
 GROUP BY 1
 """
 

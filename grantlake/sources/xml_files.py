@@ -47,7 +47,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlake.functions.cleansing import count_forbidden_controls, strip_forbidden_controls
+from grantlake.functions.cleansing import (
+    FORBIDDEN_CONTROLS,
+    FORBIDDEN_REFERENCE,
+    count_forbidden_controls,
+    strip_forbidden_controls,
+)
 from grantlake.schemas import COMPONENT_XML_FIELDS, GRANT_XML_FIELDS, INSTRUMENT_XML_FIELDS
 
 # Element names of the registry layout.
@@ -118,6 +123,22 @@ def _scheme_free(path: str) -> str:
     return path
 
 
+def empty_xml_files(spark: SparkSession, directory: str) -> DataFrame:
+    """Corpus rows of the zero-byte ``*.xml`` files below ``directory``, which Spark's file source leaves out."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(directory)
+    found, rows = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
+    while found.hasNext():
+        file = found.next()
+        path = file.getPath().toString()
+        if file.getLen() == 0 and path.endswith(XML_SUFFIX):
+            rows.append((path, file.getModificationTime() / 1000))
+    listed = spark.createDataFrame(rows, "path string, seconds double").select(
+        "path", F.timestamp_seconds("seconds").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"),
+    )
+    return corpus_from_binary_files(listed, directory)
+
+
 def corpus_from_binary_files(raw: DataFrame, directory: str) -> DataFrame:
     """Turn ``binaryFile`` rows into corpus rows with paths relative to ``directory``."""
     prefix = _scheme_free(directory).rstrip("/") + "/"
@@ -163,14 +184,11 @@ def sanitize(files: DataFrame) -> DataFrame:
     )
 
 
-# The same deletion for bytes held by a parsing task: raw control bytes go
-# with ``bytes.translate`` and references with one regular expression that
-# only wakes up at ``&#``.  This runs at memory speed, far faster than a
-# character-class regular expression over the whole text.
-_RAW_CONTROL_BYTES = bytes([*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20)])
-_CONTROL_REFERENCE = re.compile(
-    rb"&#(?:0*(?:[0-8]|1[1-2]|1[4-9]|2[0-9]|3[0-1])|x0*(?:[0-8]|[bBcC]|[eEfF]|1[0-9a-fA-F]));"
-)
+# The same two steps for bytes held by a parsing task: raw control bytes go
+# with ``bytes.translate``, which runs at memory speed, and references with a
+# regular expression that only wakes up at ``&#``.
+_RAW_CONTROL_BYTES = bytes(FORBIDDEN_CONTROLS)
+_CONTROL_REFERENCE = re.compile(FORBIDDEN_REFERENCE.encode())
 
 
 def sanitize_bytes(content: bytes) -> tuple[bytes, int]:
@@ -185,6 +203,26 @@ def sanitize_bytes(content: bytes) -> tuple[bytes, int]:
 # ---------------------------------------------------------------------------
 
 
+# Encodings that the XML parser reads by itself.
+_PARSER_ENCODINGS = {"utf-8", "utf8", "us-ascii", "ascii", "iso-8859-1", "utf-16"}
+_DECLARATION = re.compile(rb"""\A(?:\xef\xbb\xbf)?<\?xml[^>]*?encoding\s*=\s*["']([^"']*)["'][^>]*\?>""")
+
+
+def in_parser_encoding(content: bytes) -> bytes:
+    """``content``, as UTF-8 without its declaration if it declares an encoding that the parser can't read.
+
+    Raises ``ValueError`` if that encoding is unknown or the bytes don't fit it.
+    """
+    declared = _DECLARATION.match(content)
+    if not declared or declared[1].decode("latin-1").lower() in _PARSER_ENCODINGS:
+        return content
+    name = declared[1].decode("latin-1")
+    try:
+        return content[declared.end():].decode(name).encode()
+    except LookupError:
+        raise ValueError(f"unknown encoding: {name}") from None
+
+
 def check_document(content: bytes) -> tuple[bool, str | None, str | None]:
     """Whether ``content`` is one well-formed XML document; the error; the root namespace.
 
@@ -419,22 +457,23 @@ def parse_file(
 ):
     """Sanitize and parse one document; yield Arrow record batches of flat rows (last row: file status)."""
     content, _ = sanitize_bytes(bytes(content) if content is not None else b"")
-    records = None
-    if len(content) <= tree_limit:
-        try:
+    records, root_ns = (), None
+    try:
+        content = in_parser_encoding(content)
+        if len(content) <= tree_limit:
             root = ET.fromstring(content)
             ok, error = True, None
             root_ns = root.tag[1:].split("}", 1)[0] if root.tag.startswith("{") else None
             records = _records_from_tree(root, namespace)
-        except ET.ParseError as exc:
-            ok, error, root_ns = False, str(exc), None
-    else:
-        ok, error, root_ns = check_document(content)
-        if ok and (root_ns == namespace or namespace.encode("ascii", "ignore") in content):
-            records = _records_streamed(content, namespace)
+        else:
+            ok, error, root_ns = check_document(content)
+            if ok:
+                records = _records_streamed(content, namespace)
+    except (ET.ParseError, ValueError) as exc:
+        ok, error = False, str(exc)
     counts = [0, 0, 0]
     rows: list[tuple] = []
-    for rec_no, grant, comps in records if ok and records is not None else ():
+    for rec_no, grant, comps in records:
         head = (path, "grant", rec_no, None, None, arrival_us) + _NONE_STATUS
         rows.append(head + grant + _NONE_COMP + _NONE_INST)
         counts[0] += 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from grantlake.operators import ordered
@@ -58,3 +60,17 @@ def test_median_positions(spark):
     for g, row in want.iterrows():
         key = None if pd.isna(g) else g
         assert got[key] == (row["median"], row["count"])
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_with_a_column_outside_the_sort(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(200_000).select(
+            (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.concat(F.lit("note "), "id").alias("note")
+        )
+        placed = ordered.running_totals(rows, ["g"], [F.col("v").asc()], num_partitions=7)
+        plain = F.row_number().over(Window.partitionBy("g").orderBy("v"))
+        assert placed.withColumn("_plain", plain).where("_pos <> _plain").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -41,20 +41,24 @@ def by_car(df):
     return {r["CAR"]: r for r in df.collect()}
 
 
-def test_worked_example(spark):
-    a = grants(spark, [("CAR1", "COR1", 2022, 1), ("CAR2", "COR2", 2022, 2)])
-    c = components(spark, [("COMP1", "CAR1", "COR1", 2022, "A.1"), ("COMP2", "CAR1", "COR1", 2022, "B.2"), ("COMP3", "CAR2", "COR2", 2022, "C.3")])
+def test_totals_and_lists_of_two_grants(spark):
+    # A bakery's grant in three parts, one of them a loan and a guarantee, and a ferry's in one.
+    a = grants(spark, [("BAKERY", "b-1", 2019, 1), ("FERRY", "f-9", 2021, 2)])
+    c = components(spark, [
+        ("oven", "BAKERY", "b-1", 2019, "C.10.71"), ("shop", "BAKERY", "b-1", 2019, "G.47.24"),
+        ("van", "BAKERY", "b-1", 2019, "C.10.71"), ("hull", "FERRY", "f-9", 2021, "H.50.10"),
+    ])
     s = instruments(spark, [
-        ("COMP1", "STR1", 100.0, 10.0, 2022), ("COMP1", "STR2", 200.0, 20.0, 2022),
-        ("COMP2", "STR1", 50.0, 5.0, 2022), ("COMP3", "STR3", 300.0, 30.0, 2022),
+        ("oven", "loan", 8000.0, 640.0, 2019), ("oven", "guarantee", 2500.0, 75.5, 2019), ("van", "loan", 1200.0, 96.0, 2019),
+        ("hull", "subsidy", 70000.0, 70000.0, 2021),
     ])
     out = by_car(grant_rollup(a, c, s))
-    assert len(out) == 2
-    r1, r2 = out["CAR1"], out["CAR2"]
-    assert (r1.IMPORTO_NOMINALE_TOTALE, r1.ELEMENTO_DI_AIUTO_TOTALE, r1.NUM_COMPONENTI, r1.NUM_STRUMENTI) == (350.0, 35.0, 2, 3)
-    assert (r1.COD_STRUMENTI, r1.SETTORI_ATTIVITA) == ("STR1|STR2", "A.1|B.2")
-    assert (r2.IMPORTO_NOMINALE_TOTALE, r2.ELEMENTO_DI_AIUTO_TOTALE, r2.NUM_COMPONENTI, r2.NUM_STRUMENTI) == (300.0, 30.0, 1, 1)
-    assert (r2.COD_STRUMENTI, r2.SETTORI_ATTIVITA) == ("STR3", "C.3")
+    told = {k: (r.IMPORTO_NOMINALE_TOTALE, r.ELEMENTO_DI_AIUTO_TOTALE, r.NUM_COMPONENTI, r.NUM_STRUMENTI,
+                r.COD_STRUMENTI, r.SETTORI_ATTIVITA) for k, r in out.items()}
+    assert told == {
+        "BAKERY": (11700.0, 811.5, 3, 3, "guarantee|loan", "C.10.71|G.47.24"),
+        "FERRY": (70000.0, 70000.0, 1, 1, "subsidy", "H.50.10"),
+    }
 
 
 def test_column_order(spark):
