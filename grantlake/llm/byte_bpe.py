@@ -53,7 +53,6 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float, float]]] = {}
         self.agreed: dict[tuple[bytes, bytes], bool] = {}
@@ -146,15 +145,18 @@ class Transducer:
         ended: list[bytes | None] = [None] * (len(text) + 1)
         for at, tokens in first.items():
             ended[at] = tokens[-1]
-        ranks, agreed = self.ranks, self.agreed
-        for end in range(known + 1, len(text) + 1):
-            for at in range(max(0, end - self.longest), end):
+        ranks, agreed, beginnings, last = self.ranks, self.agreed, self.beginnings, len(text) + 1
+        for at in range(len(text)):
+            if (left := ended[at]) is None:
+                continue
+            for end in range(max(at, known) + 1, last):
                 token = text[at:end]
-                if token in ranks and (left := ended[at]) is not None:
+                if token in ranks and ended[end] is None:
                     lasting = agreed.get((left, token))
                     if lasting or lasting is None and self._lasting(left, token):
                         ended[end] = token
-                        break
+                if token not in beginnings:
+                    break
         out, end = [], len(text)
         while end not in first:
             out.append(ranks[ended[end]])
@@ -190,7 +192,7 @@ class _Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> list[int]:
-        if len(self) > 2 * REMEMBERED:
+        if len(self) > 6 * REMEMBERED:
             self.clear()
         self[piece] = ids = self.transducer.encode(piece.encode())
         return ids
