@@ -96,7 +96,8 @@ def sector_imputation(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:
     The classifier is kept only if it beats, on held-out components, always
     proposing the most common sector; otherwise that most common sector is
     proposed, with its share of the labelled components as confidence.
-    ``method`` says which model made the proposal.
+    ``method`` says which model made the proposal.  If no component has a
+    sector, there is nothing to propose and both are null.
     """
     texts = cut_lineage(component_texts(aiuti, componenti), persist_fallback=False)
     labelled = texts.where(F.col("sector").isNotNull())
@@ -108,9 +109,9 @@ def sector_imputation(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:
         return proposed.select(*columns, "proposed_sector", "confidence", F.lit("naive_bayes").alias("method"))
     counts = labelled.groupBy("sector").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), F.asc("sector")).first()
-    share = top["_n"] / labelled.count()
+    sector, share = (top["sector"], top["_n"] / labelled.count()) if top else (None, None)
     return missing.select(
-        *columns, F.lit(top["sector"]).alias("proposed_sector"), F.lit(share).alias("confidence"),
+        *columns, F.lit(sector).cast("string").alias("proposed_sector"), F.lit(share).cast("double").alias("confidence"),
         F.lit("most_common").alias("method"),
     )
 
@@ -128,13 +129,15 @@ def evaluate_sector_model(texts: DataFrame, test_fraction: float = 0.2, seed: in
     bucket = F.abs(F.xxhash64("ID_COMPONENTE_AIUTO", "COR_AIUTO", "ANNO", F.lit(seed))) % 1000
     train = labelled.where(bucket >= int(test_fraction * 1000))
     test = labelled.where(bucket < int(test_fraction * 1000))
+    top = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").first()
+    if top is None:
+        return SectorEvaluation(0, 0.0, 0.0)
     model = fit_sector_model(train)
     predicted = propose_sectors(model, test.withColumnRenamed("sector", "true_sector"))
-    majority = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").first()["sector"]
     stats = predicted.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("proposed_sector") == F.col("true_sector")).cast("double")).alias("acc"),
-        F.avg((F.lit(majority) == F.col("true_sector")).cast("double")).alias("base"),
+        F.avg((F.lit(top["sector"]) == F.col("true_sector")).cast("double")).alias("base"),
     ).first()
     return SectorEvaluation(stats["n"], stats["acc"] or 0.0, stats["base"] or 0.0)
 
@@ -146,6 +149,8 @@ def evaluate_sector_model(texts: DataFrame, test_fraction: float = 0.2, seed: in
 ANOMALY_THRESHOLD = 3.5
 MIN_CONTEXT_SIZE = 20
 _MAD_SCALE = 1.4826
+# Smallest spread, in powers of ten: where most amounts are equal, others may still differ about twofold.
+MIN_SPREAD = 0.1
 _CONTEXTS = [
     ("measure_type_year", ["CAR", "COD_STRUMENTO", "ANNO"]),
     ("type_year", ["COD_STRUMENTO", "ANNO"]),
@@ -196,6 +201,7 @@ def amount_anomalies(componenti: DataFrame, strumenti: DataFrame, threshold: flo
     inst = instruments_with_measure(componenti, strumenti).withColumn(
         "log_amount", F.when(F.col("IMPORTO_NOMINALE") > 0, F.log10("IMPORTO_NOMINALE"))
     )
+    inst = cut_lineage(inst, persist_fallback=False)
     positive = inst.where(F.col("log_amount").isNotNull())
     scored = inst
     for name, keys in _CONTEXTS:
@@ -209,7 +215,7 @@ def amount_anomalies(componenti: DataFrame, strumenti: DataFrame, threshold: flo
         chosen_med = F.when(usable, F.col(f"med_{name}")).otherwise(chosen_med)
         chosen_mad = F.when(usable, F.col(f"mad_{name}")).otherwise(chosen_mad)
         chosen_ctx = F.when(usable, F.lit(name)).otherwise(chosen_ctx)
-    spread = _MAD_SCALE * chosen_mad + F.lit(1e-9)
+    spread = F.greatest(_MAD_SCALE * chosen_mad, F.lit(MIN_SPREAD))
     score = F.abs(F.col("log_amount") - chosen_med) / spread
     reason = (
         F.when(F.col("IMPORTO_NOMINALE") == 0, F.lit("zero nominal amount"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from grantlake.functions.cleansing import concession_date, is_amount
 from grantlake.operators import normalize
 from grantlake.schemas import AMOUNT_COLUMNS, DELIVERY_NAMESPACE
-from grantlake.session import cut_lineage
+from grantlake.session import cut_lineage, job_folder
+from grantlake.sinks.failure_list import FAILURE_LIST, write_failure_list
 from grantlake.sources import xml_files
 from grantlake.sources.tables import table_locations
 
@@ -71,9 +72,14 @@ def ingest_file_report(spark: SparkSession, root: str, namespace: str = DELIVERY
 
 
 def failed_files_manifest(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
-    """The ``.xml`` files that are not one well-formed document after cleaning."""
+    """The ``.xml`` files that are not one well-formed document after cleaning.
+
+    Their paths are also written as a text list in a fresh run folder, if there are any.
+    """
     status = parsed_deliveries(spark, root, namespace).file_status()
-    return status.where(F.col("failed")).select("path")
+    failures = cut_lineage(status.where(F.col("failed")).select("path"), persist_fallback=False)
+    write_failure_list(failures, f"{job_folder(spark, 'failed-files')}/{FAILURE_LIST}")
+    return failures
 
 
 def xml_namespace_check(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:

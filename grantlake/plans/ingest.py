@@ -6,7 +6,8 @@ Steps, all on Spark:
    wipes an existing dataset;
 2. the corpus is sanitized and parsed once; the flat rows are cut from
    their lineage (checkpoint in the shared folder) so the three table
-   writes and the reports read them instead of parsing again;
+   writes and the reports read them instead of parsing again, and deleted
+   once the tables are written;
 3. ``aiuti``, ``componenti`` and ``strumenti`` are written as Parquet
    partitioned by ``ANNO`` with the declared schemas, each replacing its
    whole earlier table (years absent now disappear too);
@@ -26,19 +27,11 @@ from pyspark.sql import functions as F
 from grantlake.operators import normalize
 from grantlake.plans.deliveries import read_deliveries
 from grantlake.schemas import DELIVERY_NAMESPACE, REGISTRY_NAMESPACE
-from grantlake.session import cut_lineage, job_folder
+from grantlake.session import cut_lineage, drop_stage, job_folder, stage
+from grantlake.sinks.failure_list import FAILURE_LIST, path_exists, write_failure_list
 from grantlake.sinks.parquet import write_table_replacing_all, write_tables
 from grantlake.sources import xml_files
 
-FAILURE_LIST = "failures"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 @dataclass(frozen=True)
 class IngestResult:
     counts: DataFrame
@@ -46,13 +39,6 @@ class IngestResult:
     failures: DataFrame
 
 
-def write_failure_list(failures: DataFrame, location: str) -> None:
-    """Write failed paths one per line; an empty run empties an earlier list."""
-    spark = failures.sparkSession
-    if failures.limit(1).count() > 0 or path_exists(spark, location):
-        failures.select("path").write.mode("overwrite").text(location)
-
-
 def row_counts(report: DataFrame) -> DataFrame:
     """Rows written per table, from the per-file report of the files that loaded."""
     totals = report.where(~F.col("failed")).agg(
@@ -72,7 +58,7 @@ def row_counts(report: DataFrame) -> DataFrame:
 
 def ingest_corpus(files: DataFrame, output_root: str, namespace: str) -> IngestResult:
     """Parse ``files`` once and write the three tables and the failure list under ``output_root``."""
-    rows = cut_lineage(xml_files.parse_corpus(files, namespace))
+    rows, staged = stage(xml_files.parse_corpus(files, namespace))
     parsed = xml_files.ParsedCorpus(rows)
     root = output_root.rstrip("/")
     write_tables(
@@ -83,7 +69,9 @@ def ingest_corpus(files: DataFrame, output_root: str, namespace: str) -> IngestR
         ],
         write_table_replacing_all,
     )
-    report = normalize.file_report(parsed)
+    report = cut_lineage(normalize.file_report(parsed))
+    if staged:
+        drop_stage(files.sparkSession, rows, staged)
     failures = report.where(F.col("failed")).select("path")
     write_failure_list(failures, f"{root}/{FAILURE_LIST}")
     return IngestResult(row_counts(report), report, failures)

@@ -5,7 +5,7 @@
   folder stays untouched on disk (dynamic partition overwrite).
 * ``upsert_concessions`` merges delivered grants into the stored ones by
   concession code, the latest delivery winning, and replaces the components
-  of the upserted concessions by the delivered ones.
+  and instruments of the upserted concessions by the delivered ones.
 """
 
 from __future__ import annotations
@@ -16,17 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators import normalize
+from grantlake.operators.linkage import (
+    COMPONENT_GRANT_KEY,
+    COMPONENT_KEY,
+    GRANT_KEY,
+    all_not_null,
+    any_null,
+    with_linked_aid,
+)
 from grantlake.plans.deliveries import read_deliveries
-from grantlake.plans.ingest import FAILURE_LIST, write_failure_list
-from grantlake.schemas import COMPONENT_COLUMNS, DELIVERY_NAMESPACE, GRANT_COLUMNS
-from grantlake.session import cut_lineage, job_folder
+from grantlake.schemas import COMPONENT_COLUMNS, DELIVERY_NAMESPACE, GRANT_COLUMNS, INSTRUMENT_COLUMNS
+from grantlake.session import cut_lineage, drop_stage, job_folder, stage
+from grantlake.sinks.failure_list import FAILURE_LIST, write_failure_list
 from grantlake.sinks.parquet import write_table_replacing_all, write_table_replacing_years, write_tables
 from grantlake.sources import tables, xml_files
 
 
 def replace_delivered_years(files: DataFrame, dataset_root: str, namespace: str) -> None:
     """Replace, per table, the stored years the delivery holds with the delivered rows."""
-    rows = cut_lineage(xml_files.parse_corpus(files, namespace))
+    rows, staged = stage(xml_files.parse_corpus(files, namespace))
     parsed = xml_files.ParsedCorpus(rows)
     root = dataset_root.rstrip("/")
     write_tables(
@@ -39,26 +47,33 @@ def replace_delivered_years(files: DataFrame, dataset_root: str, namespace: str)
     )
     failures = normalize.file_report(parsed).where(F.col("failed")).select("path")
     write_failure_list(failures, f"{root}/{FAILURE_LIST}")
+    if staged:
+        drop_stage(files.sparkSession, rows, staged)
 
 
 @dataclass(frozen=True)
 class Upserted:
-    aiuti: DataFrame
-    componenti: DataFrame
+    """The merged tables and the concession codes (``COR``) that were delivered."""
 
+    tables: tables.GrantTables
+    delivered: DataFrame
 
-def upsert_concessions(
-    stored_aiuti: DataFrame, stored_componenti: DataFrame, files: DataFrame, namespace: str
-) -> Upserted:
+
+def _without(rows: DataFrame, keys: list[str], gone: DataFrame) -> DataFrame:
+    """``rows`` whose key is not in ``gone``; a key with a null never is, so such rows skip the join."""
+    kept = rows.where(all_not_null(keys)).join(gone.toDF(*keys), keys, "left_anti").select(*rows.columns)
+    return rows.where(any_null(keys)).unionByName(kept)
+
+
+def upsert_concessions(stored: tables.GrantTables, parsed: xml_files.ParsedCorpus) -> Upserted:
     """Merge delivered grants into the stored ones by ``COR`` (exact text).
 
     For each delivered non-null COR one record wins: latest arrival, then
     greatest path, then last in document order.  Result: the winners, every
     delivered grant without a COR, and every stored grant whose COR is null
-    or was not delivered.  Components of upserted concessions are replaced
-    by the winners' components.
+    or was not delivered.  Stored components of delivered concessions go, and
+    with them the instruments linked to them; the kept records bring their own.
     """
-    parsed = xml_files.ParsedCorpus(cut_lineage(xml_files.parse_corpus(files, namespace)))
     # Every parsed row carries its file's arrival time, so no join back to the files is needed.
     delivered = normalize.grants(parsed, lineage=True)
     order = F.struct("arrival_us", "path", "rec_no")
@@ -69,29 +84,91 @@ def upsert_concessions(
         .select("_w._row.*", F.col("_w._o.path").alias("path"), F.col("_w._o.rec_no").alias("rec_no"))
     )
     kept = winners.unionByName(delivered.where(F.col("COR").isNull()).select(*GRANT_COLUMNS, "path", "rec_no"))
-    delivered_cors = winners.select("COR")
-    untouched = stored_aiuti.where(F.col("COR").isNull()).unionByName(
-        stored_aiuti.where(F.col("COR").isNotNull()).join(delivered_cors, "COR", "left_anti").select(*GRANT_COLUMNS)
-    )
-    merged_aiuti = kept.select(*GRANT_COLUMNS).unionByName(untouched.select(*GRANT_COLUMNS))
+    records, codes = kept.select("path", "rec_no"), winners.select("COR")
+
+    def of_kept_records(rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.join(records, ["path", "rec_no"], "left_semi").select(*columns)
 
-    new_components = normalize.components(parsed, lineage=True).join(
-        kept.select("path", "rec_no"), ["path", "rec_no"], "left_semi"
+    replaced = (
+        stored.componenti.where(all_not_null(["COR_AIUTO", *COMPONENT_KEY]))
+        .join(codes.toDF("COR_AIUTO"), "COR_AIUTO", "left_semi")
+        .select(*COMPONENT_KEY).distinct()
+    )
+    components = of_kept_records(normalize.components(parsed, lineage=True), COMPONENT_COLUMNS)
+    instruments = of_kept_records(normalize.instruments(parsed, lineage=True), INSTRUMENT_COLUMNS)
+    merged = tables.GrantTables(
+        kept.select(*GRANT_COLUMNS).unionByName(_without(stored.aiuti, ["COR"], codes)),
+        components.unionByName(_without(stored.componenti, ["COR_AIUTO"], codes)),
+        instruments.unionByName(_without(stored.strumenti, COMPONENT_KEY, replaced)),
     )
-    kept_components = stored_componenti.where(F.col("COR_AIUTO").isNull()).unionByName(
-        stored_componenti.where(F.col("COR_AIUTO").isNotNull()).join(
-            delivered_cors.withColumnRenamed("COR", "COR_AIUTO"), "COR_AIUTO", "left_anti"
-        ).select(*COMPONENT_COLUMNS)
+    return Upserted(merged, codes)
+
+
+def write_upserted(
+    spark: SparkSession, root: str, files: DataFrame, output_root: str, namespace: str
+) -> tuple[tables.GrantTables, DataFrame]:
+    """Merge ``files`` into the dataset at ``root`` and write the result as a whole dataset at ``output_root``.
+
+    Returns the tables written and the delivered concession codes.
+    """
+    rows, staged = stage(xml_files.parse_corpus(files, namespace))
+    parsed = xml_files.ParsedCorpus(rows)
+    result = upsert_concessions(tables.read_tables(spark, root), parsed)
+    write_tables(
+        [(df, f"{output_root}/{name}", name) for name, df in result.tables.views().items()], write_table_replacing_all
     )
-    merged_components = new_components.select(*COMPONENT_COLUMNS).unionByName(kept_components.select(*COMPONENT_COLUMNS))
-    return Upserted(merged_aiuti, merged_components)
+    failures = normalize.file_report(parsed).where(F.col("failed")).select("path")
+    write_failure_list(failures, f"{output_root}/{FAILURE_LIST}")
+    codes = cut_lineage(result.delivered)
+    if staged:
+        drop_stage(spark, rows, staged)
+    return tables.read_tables(spark, output_root), codes
 
 
 def concession_upsert(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
-    """Upsert the dataset's deliveries into its stored grants; the merged grant table."""
-    stored = tables.read_tables(spark, root)
-    result = upsert_concessions(stored.aiuti, stored.componenti, read_deliveries(spark, root), namespace)
-    out = job_folder(spark, "upsert")
-    write_table_replacing_all(result.aiuti, f"{out}/aiuti", "aiuti")
-    write_table_replacing_all(result.componenti, f"{out}/componenti", "componenti")
-    return tables.read_table(spark, out, "aiuti")
+    """Upsert the dataset's deliveries into its stored tables; the merged grant table."""
+    files = read_deliveries(spark, root)
+    return write_upserted(spark, root, files, job_folder(spark, "upsert"), namespace)[0].aiuti
+
+
+def concession_totals(merged: tables.GrantTables, delivered: DataFrame) -> DataFrame:
+    """Each concession's components and aid, and whether its code is among the ``delivered`` ones."""
+    grants = merged.aiuti.where(F.col("COR").isNotNull())
+    keys = grants.where(all_not_null(GRANT_KEY)).select(*GRANT_KEY).distinct()
+    components = (
+        merged.componenti.where(all_not_null(COMPONENT_GRANT_KEY)).distinct()
+        .join(keys.toDF(*COMPONENT_GRANT_KEY), COMPONENT_GRANT_KEY, "left_semi")
+        .groupBy(F.col("COR_AIUTO").alias("COR")).agg(F.count(F.lit(1)).alias("components"))
+    )
+    concessions = (
+        grants.select("COR").distinct()
+        .join(delivered.select("COR", F.lit(True).alias("delivered")), "COR", "left")
+        .join(components, "COR", "left")
+        .select("COR", F.coalesce("delivered", F.lit(False)).alias("delivered"),
+                F.coalesce("components", F.lit(0)).cast("bigint").alias("components"))
+    )
+    totals = with_linked_aid(concessions, grants, merged.componenti, merged.strumenti, ["COR"])
+    return totals.withColumnsRenamed({"aid": "aid_total", "nominal": "nominal_total"})
+
+
+def registry_refresh(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
+    """Merge the dataset's deliveries into all three tables, then total every concession's current aid."""
+    files = read_deliveries(spark, root)
+    return concession_totals(*write_upserted(spark, root, files, job_folder(spark, "refresh"), namespace))
+
+
+def dataset_years(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each table and amounts by year, to compare a dataset with what was loaded into it."""
+    counted = {"aiuti": "grants", "componenti": "components", "strumenti": "instruments"}
+    parts = []
+    for name, df in tables.read_tables(spark, root).views().items():
+        amounts = [F.col(c) if name == "strumenti" else F.lit(0.0) for c in ("ELEMENTO_DI_AIUTO", "IMPORTO_NOMINALE")]
+        parts.append(df.select(
+            "ANNO", *[F.lit(int(table == name)).cast("bigint").alias(c) for table, c in counted.items()],
+            amounts[0].alias("aid_total"), amounts[1].alias("nominal_total"),
+        ))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("ANNO").agg(
+        *[F.sum(c).alias(c) for c in counted.values()],
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("aid_total", "nominal_total")],
+    )

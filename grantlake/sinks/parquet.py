@@ -55,3 +55,37 @@ def write_tables(writes: list[tuple], writer) -> None:
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for future in [pool.submit(writer, df, folder, table) for df, folder, table in writes]:
             future.result()
+
+
+def append_once(df: DataFrame, folder: str, staged: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+    """Add ``df``'s rows to the files in ``folder`` once, however often the same append is repeated.
+
+    The rows are written whole to ``staged``, a folder of this append alone, whose
+    files are then renamed into ``folder``.  A repeated call finds that write complete
+    and renames only what is left, so a crash at any point neither loses nor repeats
+    rows.  Both folders must lie on one file system.
+    """
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(folder)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    source = fs.makeQualified(hadoop.Path(staged))
+    if not fs.exists(hadoop.Path(source, "_SUCCESS")):
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(staged)
+    fs.mkdirs(target)
+    found, files = fs.listFiles(source, True), []
+    while found.hasNext():
+        files.append(found.next().getPath())
+    for file in files:
+        if file.getName().startswith("_"):
+            continue
+        place = hadoop.Path(target, file.toString()[len(source.toString()) + 1:])
+        fs.mkdirs(place.getParent())
+        if not fs.rename(file, place):
+            raise OSError(f"could not move {file.toString()} to {place.toString()}")
+
+
+def append_table_once(df: DataFrame, table_dir: str, table: str, staged: str) -> None:
+    """``append_once`` for a stored table, in the layout that every other write of it uses."""
+    append_once(_prepared(df, table), table_dir, staged, partition_by=("ANNO",))

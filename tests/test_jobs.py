@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlake.plans import export, ingest, maintenance
 from grantlake.sinks import delimited
+from grantlake.sources import xml_files
 from grantlake.sources.tables import read_table, read_tables
 from tests.test_xml import NS, RECORD, corpus, document
 
@@ -92,16 +93,20 @@ def test_upsert_latest_delivery_wins(spark):
     files = spark.createDataFrame(
         [
             ("d1.xml", t0, 0, bytearray(document(record("1", "2021-01-01", car="MID")))),
-            ("d2.xml", t1, 0, bytearray(document(record("1", "2021-01-01", car="NEW") + record("1", "2021-01-01", car="LAST")))),
+            ("d2.xml", t1, 0, bytearray(document(record("1", "2021-01-01", car="NEW") + record("1", "2021-01-01", car="LAST", amount="70")))),
             ("d3.xml", t0, 0, bytearray(document("<AIUTO><CAR>NOCOR</CAR></AIUTO>"))),
         ],
         "path string, modification_time timestamp, size_bytes bigint, content binary",
     )
-    result = maintenance.upsert_concessions(stored.aiuti, stored.componenti, files, NS)
-    rows = sorted((r.COR or "-", r.CAR) for r in result.aiuti.collect())
+    result = maintenance.upsert_concessions(stored, xml_files.parse(files, NS))
+    merged = result.tables
+    rows = sorted((r.COR or "-", r.CAR) for r in merged.aiuti.collect())
     assert rows == [("-", "NOCOR"), ("1", "LAST"), ("2", "M1")]
-    comps = sorted((r.COR_AIUTO or "-", r.ID_COMPONENTE_AIUTO) for r in result.componenti.collect())
+    comps = sorted((r.COR_AIUTO or "-", r.ID_COMPONENTE_AIUTO) for r in merged.componenti.collect())
     assert comps == [("1", "K1"), ("2", "K2")]
+    assert sorted((r.ID_COMPONENTE_AIUTO, r.IMPORTO_NOMINALE) for r in merged.strumenti.collect()) == [("K1", 70.0), ("K2", 10.0)]
+    totals = sorted(tuple(r) for r in maintenance.concession_totals(merged, result.delivered).collect())
+    assert totals == [("1", True, 1, 0.0, 70.0), ("2", False, 1, 0.0, 10.0)]
 
 
 # Values chosen to trip a delimited writer: the delimiter, quotes, line breaks,

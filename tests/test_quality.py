@@ -24,3 +24,13 @@ def test_concessions_across_years(spark):
         ("C1", 2, 3, [2021, 2022], ["2021-05-01", "2022-05-01"]),
         ("C3", 2, 2, [0, 2023], ["2023-01-01"]),
     ]
+
+
+def test_beneficiary_name_variants(spark):
+    rows = [("A", "Rossi S.R.L."), ("A", "ROSSI  srl "), ("A", "Rossi S.R.L."), ("B", "Verdi"), ("B", "Verdi"),
+            ("C", "Bar Uno"), ("C", "Bar Due"), (None, "X"), (None, "Y"), ("D", None), ("D", "Neri")]
+    a = with_required_columns(
+        spark.createDataFrame(rows, "CODICE_FISCALE_BENEFICIARIO string, DENOMINAZIONE_BENEFICIARIO string"), "aiuti"
+    )
+    out = sorted(tuple(r) for r in quality.beneficiary_name_variants(a).collect())
+    assert out == [("A", 2, 1, ["ROSSI  srl ", "Rossi S.R.L."]), ("C", 2, 2, ["Bar Due", "Bar Uno"])]

@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from grantlake.operators import normalize
+from grantlake.plans import ingest, maintenance
+from grantlake.sinks.parquet import append_once
 from grantlake.sources import xml_files
 from grantlake.streaming import deliveries as stream
 from tests.test_jobs import record
@@ -105,9 +107,9 @@ def test_replayed_batch_does_not_duplicate(spark):
     rows = arrivals()
     first = spark.createDataFrame(rows[:2], SCHEMA)
     second = spark.createDataFrame(rows[2:], SCHEMA)
-    stream.ingest_batch(first, 0, out, NS)
-    stream.ingest_batch(second, 1, out, NS)
-    stream.ingest_batch(second, 1, out, NS)
+    stream.ingest_batch(first, 0, out, NS, "s")
+    stream.ingest_batch(second, 1, out, NS, "s")
+    stream.ingest_batch(second, 1, out, NS, "s")
     parsed = batch_parse(spark)
     for table, fn in (("aiuti", normalize.grants), ("strumenti", normalize.instruments)):
         streamed = stream.streamed_table(spark, out, table)
@@ -139,3 +141,31 @@ def test_dedup_compaction_keeps_the_result(spark):
     assert {r.COR: tuple(r) for r in stream.concession_dedup_result(spark, out).collect()} == {
         k: tuple(v) for k, v in after.items()
     }
+
+
+def test_bulk_load_streams_and_replaced_years_share_one_dataset(spark):
+    work = tempfile.mkdtemp(prefix="shared-")
+    out = f"{work}/dataset"
+    rows = arrivals()
+    ingest.ingest_corpus(spark.createDataFrame(rows[:1], SCHEMA), out, NS)
+    for name in ("one", "two"):  # two streams with their own checkpoints and the same batch numbers
+        deliver(spark, f"{work}/{name}", rows[1:2], "arrival")
+        files = stream.arriving_deliveries(spark, f"{work}/{name}")
+        stream.start_ingest(files, out, f"{work}/checkpoint-{name}", NS).awaitTermination()
+    years = {r.ANNO: tuple(r)[1:] for r in maintenance.dataset_years(spark, out).collect()}
+    assert years == {2021: (3, 3, 3, 0.0, 30.0), 2022: (1, 1, 1, 0.0, 10.0)}
+    maintenance.replace_delivered_years(spark.createDataFrame(rows[1:2], SCHEMA), out, NS)
+    years = {r.ANNO: r.grants for r in maintenance.dataset_years(spark, out).collect()}
+    assert years == {2021: 1, 2022: 1}
+
+
+def test_half_published_batch_is_completed(spark):
+    # As after a crash between the moves: one file is in the table, the other still in the batch's folder.
+    work = tempfile.mkdtemp(prefix="moves-")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "x int, ANNO int")
+    append_once(rows, f"{work}/table", f"{work}/batch", partition_by=("ANNO",))
+    os.rename(f"{work}/table/ANNO=2021", f"{work}/batch/ANNO=2021-moved")
+    os.rmdir(f"{work}/batch/ANNO=2021")
+    os.rename(f"{work}/batch/ANNO=2021-moved", f"{work}/batch/ANNO=2021")
+    append_once(rows, f"{work}/table", f"{work}/batch", partition_by=("ANNO",))
+    assert sorted(map(tuple, spark.read.parquet(f"{work}/table").collect())) == [(1, 2020), (2, 2021)]
