@@ -31,6 +31,7 @@ from grantlake.session import cut_lineage, drop_stage, job_folder, stage
 from grantlake.sinks.failure_list import FAILURE_LIST, path_exists, write_failure_list
 from grantlake.sinks.parquet import write_table_replacing_all, write_tables
 from grantlake.sources import xml_files
+from grantlake.sources.tables import read_table
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -56,9 +57,12 @@ def row_counts(report: DataFrame) -> DataFrame:
     ).select("_t.table_name", "_t.row_count")
 
 
-def ingest_corpus(files: DataFrame, output_root: str, namespace: str) -> IngestResult:
-    """Parse ``files`` once and write the three tables and the failure list under ``output_root``."""
-    rows, staged = stage(xml_files.parse_corpus(files, namespace))
+def ingest_corpus(files: DataFrame, output_root: str, namespace: str, any_name: bool = False) -> IngestResult:
+    """Parse ``files`` once and write the three tables and the failure list under ``output_root``.
+
+    Only names ending in ``.xml`` are read, unless ``any_name`` is set.
+    """
+    rows, staged = stage(xml_files.parse_corpus(files, namespace, any_name=any_name))
     parsed = xml_files.ParsedCorpus(rows)
     root = output_root.rstrip("/")
     write_tables(
@@ -89,6 +93,23 @@ def ingest_directory(
     return ingest_corpus(files, output_root, namespace)
 
 
+def ingest_file(
+    spark: SparkSession, path: str, output_root: str, namespace: str = REGISTRY_NAMESPACE
+) -> IngestResult:
+    """Ingest one file, whatever its name, as the whole input."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input {path} does not exist; output left as it was")
+    return ingest_corpus(xml_files.read_single_file(spark, path), output_root, namespace, any_name=True)
+
+
+def single_file_ingest(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
+    """Load the deliveries that a folder ingest passes over for their names; their grants."""
+    files = read_deliveries(spark, root).where(~F.col("path").endswith(xml_files.XML_SUFFIX))
+    out = job_folder(spark, "single-files")
+    ingest_corpus(files, out, namespace, any_name=True)
+    return read_table(spark, out, "aiuti")
+
+
 def xml_to_tables_ingest(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
     """Ingest the dataset's delivered files into a fresh dataset; rows written per table."""
     files = read_deliveries(spark, root)

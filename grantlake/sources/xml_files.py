@@ -123,20 +123,30 @@ def _scheme_free(path: str) -> str:
     return path
 
 
-def empty_xml_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Corpus rows of the zero-byte ``*.xml`` files below ``directory``, which Spark's file source leaves out."""
+def read_single_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file of any name as a corpus."""
+    folder = path.rpartition("/")[0] or "."
+    raw = spark.read.format("binaryFile").load(path)
+    return corpus_from_binary_files(raw, folder).union(empty_xml_files(spark, path, suffix="", base=folder))
+
+
+def empty_xml_files(spark: SparkSession, directory: str, suffix: str = XML_SUFFIX, base: str | None = None) -> DataFrame:
+    """Corpus rows of the zero-byte ``*.xml`` files below ``directory``, which Spark's file source leaves out.
+
+    Paths are relative to ``base``, by default to ``directory``.
+    """
     folder = spark._jvm.org.apache.hadoop.fs.Path(directory)
     found, rows = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
     while found.hasNext():
         file = found.next()
         path = file.getPath().toString()
-        if file.getLen() == 0 and path.endswith(XML_SUFFIX):
+        if file.getLen() == 0 and path.endswith(suffix):
             rows.append((path, file.getModificationTime() / 1000))
     listed = spark.createDataFrame(rows, "path string, seconds double").select(
         "path", F.timestamp_seconds("seconds").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
         F.lit(b"").alias("content"),
     )
-    return corpus_from_binary_files(listed, directory)
+    return corpus_from_binary_files(listed, base or directory)
 
 
 def corpus_from_binary_files(raw: DataFrame, directory: str) -> DataFrame:
@@ -507,10 +517,13 @@ def _parse_partition(namespace: str, batch_rows: int, tree_limit: int):
 
 
 def parse_corpus(
-    files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, tree_limit: int = TREE_PARSE_LIMIT
+    files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, tree_limit: int = TREE_PARSE_LIMIT,
+    any_name: bool = False,
 ) -> DataFrame:
     """Sanitize and parse every ``.xml`` file of a corpus into flat rows (see module doc).
 
+    With ``any_name`` the files are read whatever their names.
+
     The deletion of forbidden characters happens inside the parsing task
     (``sanitize_bytes``), on the bytes it already holds; ``sanitize`` gives
     the same bytes as a Spark column for reports.
@@ -521,7 +534,8 @@ def parse_corpus(
     """
     spark = files.sparkSession
     arrival = F.unix_micros(F.col("modification_time")) if "modification_time" in files.columns else F.lit(None)
-    listed = xml_file_listing(files).select("path", "content", arrival.cast("bigint").alias("arrival_us"))
+    chosen = files if any_name else xml_file_listing(files)
+    listed = chosen.select("path", "content", arrival.cast("bigint").alias("arrival_us"))
     if not listed.isStreaming:
         cores = spark.sparkContext.defaultParallelism
         if listed.rdd.getNumPartitions() < cores:

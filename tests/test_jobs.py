@@ -164,3 +164,14 @@ def test_rollup_export_single_files(spark, sf_small):
     from grantlake.plans.rollup import grant_rollup
     expected = grant_rollup(spark, sf_small)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_single_file_of_any_name(spark):
+    base = tempfile.mkdtemp(prefix="single-")
+    for name, content in (("dump.TXT", document(record("1", "2021-01-01"))), ("empty.dat", b"")):
+        with open(os.path.join(base, name), "wb") as fh:
+            fh.write(content)
+    ingest.ingest_file(spark, os.path.join(base, "dump.TXT"), os.path.join(base, "out"), NS)
+    assert [(r.COR, r.FILE_SOURCE) for r in read_table(spark, os.path.join(base, "out"), "aiuti").collect()] == [("1", "dump.TXT")]
+    result = ingest.ingest_file(spark, os.path.join(base, "empty.dat"), os.path.join(base, "none"), NS)
+    assert [r.path for r in result.failures.collect()] == ["empty.dat"]
