@@ -54,6 +54,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: For each beginning of a token, and each token: the longest token that it starts with.
+        self.longest = {b"": b""}
+        for start in sorted(self.beginnings.union(ranks)):
+            self.longest[start] = start if start in ranks else self.longest[start[:-1]]
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float, float]]] = {}
         self.agreed: dict[tuple[bytes, bytes], bool] = {}
         self.restart()
@@ -138,30 +142,48 @@ class Transducer:
         return out + state.rest
 
     def _finish(self, boundaries: tuple, text: bytes) -> list[int]:
-        """The ids after ``boundaries`` if the piece ends with ``text``, by the same rule but without states."""
+        """The ids after ``boundaries`` if the piece ends with ``text``, by the same rule but without states.
+
+        Only one row of tokens reaches the end without a boundary that merges
+        would cross.  It is sought with the longest tokens first; a place from
+        which no row leads on is passed once.
+        """
         text = boundaries[0][0] + text
-        known = len(boundaries[0][0])
-        first = {known - len(since): tokens for since, tokens in boundaries}
-        ended: list[bytes | None] = [None] * (len(text) + 1)
-        for at, tokens in first.items():
-            ended[at] = tokens[-1]
-        ranks, agreed, beginnings, last = self.ranks, self.agreed, self.beginnings, len(text) + 1
-        for at in range(len(text)):
-            if (left := ended[at]) is None:
-                continue
-            for end in range(max(at, known) + 1, last):
-                token = text[at:end]
-                if token in ranks and ended[end] is None:
-                    lasting = agreed.get((left, token))
-                    if lasting or lasting is None and self._lasting(left, token):
-                        ended[end] = token
-                if token not in beginnings:
+        known, end, closed = len(boundaries[0][0]), len(text), bytearray(len(text) + 1)
+        agreed, longest = self.agreed, self.longest
+        for since, tokens in boundaries:
+            at, row = known - len(since), [tokens[-1]]
+            token = self._longest_at(text, at)
+            while True:
+                left, least = row[-1], len(since) if len(row) == 1 else 0
+                while len(token) > least:
+                    if not closed[at + len(token)]:
+                        lasting = agreed.get((left, token))
+                        if lasting or lasting is None and self._lasting(left, token):
+                            break
+                    token = longest[token[:-1]]
+                if len(token) > least:
+                    row.append(token)
+                    at += len(token)
+                    if at == end:
+                        return [self.ranks[t] for t in chain(tokens[1:], row[1:])]
+                    token = self._longest_at(text, at)
+                elif len(row) > 1:
+                    closed[at] = 1
+                    token = row.pop()
+                    at -= len(token)
+                    token = longest[token[:-1]]
+                else:
                     break
-        out, end = [], len(text)
-        while end not in first:
-            out.append(ranks[ended[end]])
-            end -= len(ended[end])
-        return [*(ranks[t] for t in first[end][1:]), *reversed(out)]
+        raise ValueError("the ranks lack a token for some byte")
+
+    def _longest_at(self, text: bytes, at: int) -> bytes:
+        """The longest token that ``text`` has from ``at`` on."""
+        longest, token, end = self.longest, b"", at + 1
+        while (found := longest.get(text[at:end])) is not None and end <= len(text):
+            token = found
+            end += 1
+        return token
 
 
 class _State(dict):
