@@ -208,15 +208,15 @@ class _State(dict):
 
 
 class _Pieces(dict):
-    """The ids of each piece of text, worked out at its first use."""
+    """The ids of each piece of text as bytes of an integer array, worked out at their first use."""
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) > 6 * REMEMBERED:
             self.clear()
-        self[piece] = ids = self.transducer.encode(piece.encode())
+        self[piece] = ids = array.array("i", self.transducer.encode(piece.encode())).tobytes()
         return ids
 
 
@@ -224,8 +224,8 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self._pieces, self._split = _Pieces(Transducer(ranks)), regex.compile(pattern).findall
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self._pieces.__getitem__, self._split(text)))
+    def encode(self, text: str) -> array.array:
+        return array.array("i", b"".join(map(self._pieces.__getitem__, self._split(text))))
 
 
 def _unfinished(data: bytes) -> int:
