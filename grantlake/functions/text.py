@@ -49,8 +49,8 @@ def fold_accents(text: Column) -> Column:
 
 def fold_accents_py(text: str) -> str:
     """The same folding for a value held in Python (search terms)."""
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(c for c in decomposed if not unicodedata.combining(c))
+    folded = text.translate(str.maketrans(_FOLD_FROM, _FOLD_TO))
+    return "".join(c for c in folded if not unicodedata.category(c).startswith("M"))
 
 
 def search_form(text: Column) -> Column:

@@ -97,7 +97,7 @@ def write_by_year(df: DataFrame, output: str, delimiter: str = DEFAULT_DELIMITER
 
     One job writes every year (partitioned by ``ANNO``, rebalanced so a big
     year is written by many tasks); each year folder is then renamed to its
-    output name.  Existing outputs are never overwritten.  ``single_file``
+    output name.  If any of these outputs exists, none is written.  ``single_file``
     writes each year with a single task and moves that one file to the
     output name, so each year is exactly one file; it suits small exports
     only, as one task then writes a whole year.
@@ -122,11 +122,13 @@ def write_by_year(df: DataFrame, output: str, delimiter: str = DEFAULT_DELIMITER
         for s in statuses
         if s.isDirectory() and s.getPath().getName().startswith("ANNO=")
     )
-    for year in years:
-        target = yearly_output_name(output, year)
+    targets = {year: yearly_output_name(output, year) for year in years}
+    taken = [target for target in targets.values() if fs.exists(_hadoop_fs(spark, target)[1])]
+    if taken:
+        fs.delete(staging_path, True)  # made by this run
+        raise FileExistsError(f"nothing exported, already there: {', '.join(taken)}")
+    for year, target in targets.items():
         _, target_path = _hadoop_fs(spark, target)
-        if fs.exists(target_path):
-            raise FileExistsError(f"{target} already exists")
         source = spark._jvm.org.apache.hadoop.fs.Path(staging_path, f"ANNO={year}")
         if single_file:
             parts = [st.getPath() for st in fs.listStatus(source) if st.getPath().getName().startswith("part-")]

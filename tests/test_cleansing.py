@@ -72,3 +72,9 @@ def test_trim_set_equals_unicode_whitespace_pattern(spark):
     )
     assert out.where(F.col("pattern") != F.col("trimmed")).count() == 0
     assert out.where(F.col("trimmed") == "x").count() == len(cleansing.UNICODE_WHITESPACE)
+
+
+def test_terms_and_texts_are_folded_alike(spark):
+    values = ["Qualità", "qualità", "한국", "a⃝b", "कि"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in rows.select(text.fold_accents(F.col("v"))).collect()] == [text.fold_accents_py(v) for v in values]

@@ -175,3 +175,12 @@ def test_single_file_of_any_name(spark):
     assert [(r.COR, r.FILE_SOURCE) for r in read_table(spark, os.path.join(base, "out"), "aiuti").collect()] == [("1", "dump.TXT")]
     result = ingest.ingest_file(spark, os.path.join(base, "empty.dat"), os.path.join(base, "none"), NS)
     assert [r.path for r in result.failures.collect()] == ["empty.dat"]
+
+
+def test_export_by_year_writes_nothing_if_one_output_exists(spark):
+    folder = tempfile.mkdtemp(prefix="clash-")
+    rows = spark.createDataFrame([("a", 2020), ("b", 2021)], "name string, ANNO int")
+    delimited.write_by_year(rows.where("ANNO = 2021"), os.path.join(folder, "out.csv"))
+    with pytest.raises(FileExistsError):
+        delimited.write_by_year(rows, os.path.join(folder, "out.csv"))
+    assert listing(folder) == ["out_2021.csv"]
