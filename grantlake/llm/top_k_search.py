@@ -8,8 +8,8 @@ Vectors are compared as whole numbers: each component ``x`` becomes
   that product falls below its k-th best score.
 * All vectors are rotated onto the singular vectors of the collection, so the
   first few components hold most of their length.  The inner product of these
-  plus the product of the remaining lengths bounds the whole; only vectors
-  whose bound reaches the k-th best score are multiplied out.
+  plus the product of the remaining lengths bounds the whole; only queries for
+  which some vector's bound reaches the k-th best score are multiplied out.
 
 Queries are taken in blocks of bounded size, each sent to all tasks.
 """
@@ -48,10 +48,13 @@ class Search:
         self.best = np.zeros(0, dtype=[("query", "<i8"), ("id", "<i8"), ("score", "<i8")])
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Score candidates, given from the longest to the shortest."""
+        """Score candidates, in any order."""
+        # A batch can run from the short end of one file into the long start of the next.
+        length = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-length, kind="stable")
+        ids, vectors, length = ids[order], vectors[order], length[order]
         turned = vectors @ self.axes
         first, rest = turned[:, : self.head], np.linalg.norm(turned[:, self.head :], axis=1)
-        length = np.linalg.norm(vectors, axis=1)
         for at in range(0, len(ids), STEP):
             part = slice(at, at + STEP)
             slack = 1e-9 * self.length * length[at] + 1e-6  # for rounding
@@ -59,7 +62,12 @@ class Search:
             if not len(open_):
                 return
             bound = self.first[open_] @ first[part].T + np.outer(self.rest[open_], rest[part])
-            query, vector = np.nonzero(bound >= (self.least - slack)[open_, None])
+            near = bound >= (self.least - slack)[open_, None]
+            some = near.any(axis=1)
+            open_, near = open_[some], near[some]
+            # Products in floating point discard most of what is left; whole numbers decide.
+            near &= self.queries[open_] @ vectors[part].T >= (self.least - slack)[open_, None]
+            query, vector = np.nonzero(near)
             query, vector = open_[query], vector + at
             other = self.ids[query] != ids[vector]
             self._keep(query[other], ids, vectors, vector[other])

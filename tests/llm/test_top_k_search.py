@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from grantlake.llm import top_k_search
-from grantlake.llm.top_k_search import NEAREST_VECTORS_SQL, nearest_vectors, top_k
+from grantlake.llm.top_k_search import NEAREST_VECTORS_SQL, STEP, Search, nearest_vectors, top_k
 from tests.oracle import assert_same_rows
 
 
@@ -36,3 +37,11 @@ def test_odd_vectors_and_several_query_blocks(spark, monkeypatch):
         found.setdefault(row.query_id, []).append((row.vec_id, row.score))
     assert found == expected
     assert top_k(frame.where("false"), F.lit(True)).count() == 0
+
+
+def test_longer_vectors_late_in_a_batch_are_found():
+    search = Search(np.array([-1]), np.array([[10.0, 0.0]]), np.eye(2), 1)
+    search.offer(np.array([0]), np.array([[50.0, 0.0]]))
+    lengths = np.concatenate([np.linspace(40, 1, 2 * STEP), np.linspace(90, 60, STEP)])  # two files in one batch
+    search.offer(np.arange(1, len(lengths) + 1), np.stack([lengths, 0 * lengths], axis=1))
+    assert search.best.tolist() == [(0, 2 * STEP + 1, 900)]
