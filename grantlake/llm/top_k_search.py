@@ -45,14 +45,14 @@ class Search:
         self.first, self.rest = turned[:, : self.head], np.linalg.norm(turned[:, self.head :], axis=1)
         self.length = np.linalg.norm(queries, axis=1)
         self.least = np.full(len(ids), -np.inf)
-        self.best = np.zeros(0, dtype=[("query", "<i8"), ("id", "<i8"), ("score", "<i8")])
+        self.best = np.zeros(0, dtype=[("query", "<i8"), ("id", "<i8"), ("row", "<i8"), ("score", "<i8")])
 
-    def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Score candidates, in any order."""
+    def offer(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> None:
+        """Score candidates, in any order; ``rows`` tells those with one id apart."""
         # A batch can run from the short end of one file into the long start of the next.
         length = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-length, kind="stable")
-        ids, vectors, length = ids[order], vectors[order], length[order]
+        ids, vectors, rows, length = ids[order], vectors[order], rows[order], length[order]
         turned = vectors @ self.axes
         first, rest = turned[:, : self.head], np.linalg.norm(turned[:, self.head :], axis=1)
         for at in range(0, len(ids), STEP):
@@ -70,11 +70,13 @@ class Search:
             query, vector = np.nonzero(near)
             query, vector = open_[query], vector + at
             other = self.ids[query] != ids[vector]
-            self._keep(query[other], ids, vectors, vector[other])
+            self._keep(query[other], ids, vectors, rows, vector[other])
 
-    def _keep(self, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> None:
+    def _keep(
+        self, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, vector: np.ndarray
+    ) -> None:
         found = np.empty(len(query), dtype=self.best.dtype)
-        found["query"], found["id"] = query, ids[vector]
+        found["query"], found["id"], found["row"] = query, ids[vector], rows[vector]
         for at in range(0, len(query), 1 << 16):
             part = slice(at, at + (1 << 16))
             found["score"][part] = np.einsum(
@@ -95,7 +97,8 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = np.floor(SCALE * vectors)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(valid)), pa.array(list(vectors), pa.list_(pa.float64())),
-             pa.array(np.linalg.norm(vectors, axis=1))], ["id", "vector", "length"],
+             pa.array(np.linalg.norm(vectors, axis=1)), batch.column(2).take(pa.array(valid))],
+            ["id", "vector", "length", "asks"],
         )
 
 
@@ -112,11 +115,20 @@ def _products(width: int):
     return run
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows for each query id, by the highest score that any of its vectors gives them."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "row")
+    scores = found.groupBy("query_id", "vec_id", "row").agg(F.max("score").alias("score"))
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query row the ``k`` highest inner products with other rows.
+    """``query_id, rank, vec_id, score``: for each query id the ``k`` other rows with the highest inner products.
 
     Equal scores go to the smaller id.  A row with the query's own id is never
-    its partner; rows repeated under one id count each.  Vectors that are null
+    its partner; rows repeated under one id count each.  If query rows repeat an
+    id, all their vectors are searched, and another row gets the highest of its
+    scores with them.  Vectors that are null
     or hold a null or non-finite component take no part, nor do rows without
     an id; missing components of shorter vectors count as zero.  Whole numbers
     must stay below 2**31.
@@ -125,9 +137,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
     columns = vectors.where(F.col(vec_id).isNotNull()).select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")
     )
-    whole = columns.select("id", "vector").mapInArrow(_whole, "id long, vector array<double>, length double")
+    whole = columns.mapInArrow(_whole, "id long, vector array<double>, length double, asks boolean")
     # From the longest on, over the whole collection and inside each task.
-    ranged = cut_lineage(whole.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")))
+    ranged = whole.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    ranged = cut_lineage(ranged.withColumn("row", F.monotonically_increasing_id()))
     width = ranged.agg(F.max(F.size("vector"))).first()[0] or 1
     cells = ranged.select("vector").mapInArrow(_products(width), "cell long, total double")
     sums = np.zeros(width * width)
@@ -135,21 +148,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
         sums[cell] = total
     axes = np.linalg.eigh(sums.reshape(width, width))[1][:, ::-1]
 
-    def matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = rows.select("id", "vector").toArrow().combine_chunks()
+    def matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        table = rows.select("id", "vector", "row").toArrow().combine_chunks()
         if not len(table):
-            return np.zeros(0, dtype=np.int64), np.zeros((0, width))
-        return table.column(0).to_numpy(), usable_rows(table.column(1).chunk(0), width)[1]
+            return np.zeros(0, dtype=np.int64), np.zeros((0, width)), np.zeros(0, dtype=np.int64)
+        return table.column(0).to_numpy(), usable_rows(table.column(1).chunk(0), width)[1], table.column(2).to_numpy()
 
     longest = matrix(ranged.orderBy(F.desc("length"), "id").limit(LONGEST))
-    wanted = columns.where("asks").select("id").distinct()
-    queries = ranged.join(wanted, "id", "left_semi")
+    queries = ranged.where("asks").dropDuplicates(["id", "vector"])
     count = queries.count()
     blocks = 1 + count * width * 8 // QUERY_BYTES
-    numbered = cut_lineage(queries.dropDuplicates(["id"]).withColumn("part", F.expr(f"pmod(xxhash64(id), {blocks})")))
+    numbered = cut_lineage(queries.withColumn("part", F.expr(f"pmod(xxhash64(id, vector), {blocks})")))
     location = job_folder(spark, "top-k")
     for part in range(blocks):
-        ids, asked = matrix(numbered.where(F.col("part") == part))
+        ids, asked, _ = matrix(numbered.where(F.col("part") == part))
         search = Search(ids, asked, axes, k)
         search.offer(*longest)
         search.best = search.best[:0]  # these vectors come up again in the tasks
@@ -159,21 +171,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
             search = shared.value
             search.best = search.best[:0]  # a worker serves several tasks; the bounds stay valid
             for batch in batches:
-                search.offer(batch.column(0).to_numpy(), usable_rows(batch.column(1), width)[1])
+                search.offer(batch.column(0).to_numpy(), usable_rows(batch.column(1), width)[1], batch.column(2).to_numpy())
             best = search.best
             yield pa.RecordBatch.from_arrays(
-                [pa.array(search.ids[best["query"]]), pa.array(best["id"]), pa.array(best["score"])],
-                ["query_id", "vec_id", "score"],
+                [pa.array(search.ids[best["query"]]), *(pa.array(best[name]) for name in ("id", "row", "score"))],
+                ["query_id", "vec_id", "row", "score"],
             )
 
-        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        (
-            ranged.select("id", "vector").mapInArrow(run, "query_id long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .write.mode("append").parquet(location)
-        )
+        found = ranged.select("id", "vector", "row").mapInArrow(run, "query_id long, vec_id long, row long, score long")
+        _best(found, k).drop("rank").write.mode("append").parquet(location)
         shared.unpersist()
-    return spark.read.parquet(location).select("query_id", "rank", "vec_id", "score")
+    # Vectors of one id can lie in several blocks.
+    return _best(spark.read.parquet(location), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,13 +194,14 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 # The same search as one statement, for comparison.
 NEAREST_VECTORS_SQL = """
 WITH whole AS (
-    SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS v
+    SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, lambda x: CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS v
     FROM embeddings
     WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.v::DOUBLE[], c.v::DOUBLE[]) AS BIGINT) AS score
+    SELECT q.vec_id AS query_id, c.vec_id, max(CAST(list_dot_product(q.v::DOUBLE[], c.v::DOUBLE[]) AS BIGINT)) AS score
     FROM whole q JOIN whole c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
+    GROUP BY q.vec_id, c.place, c.vec_id
 )
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from grantlake.llm import top_k_search
@@ -41,7 +42,17 @@ def test_odd_vectors_and_several_query_blocks(spark, monkeypatch):
 
 def test_longer_vectors_late_in_a_batch_are_found():
     search = Search(np.array([-1]), np.array([[10.0, 0.0]]), np.eye(2), 1)
-    search.offer(np.array([0]), np.array([[50.0, 0.0]]))
+    search.offer(np.array([0]), np.array([[50.0, 0.0]]), np.array([0]))
     lengths = np.concatenate([np.linspace(40, 1, 2 * STEP), np.linspace(90, 60, STEP)])  # two files in one batch
-    search.offer(np.arange(1, len(lengths) + 1), np.stack([lengths, 0 * lengths], axis=1))
-    assert search.best.tolist() == [(0, 2 * STEP + 1, 900)]
+    ids = np.arange(1, len(lengths) + 1)
+    search.offer(ids, np.stack([lengths, 0 * lengths], axis=1), ids)
+    assert search.best[["id", "score"]].tolist() == [(2 * STEP + 1, 900)]
+
+
+@pytest.mark.parametrize("query_bytes", [8 << 20, 4])
+def test_all_vectors_of_a_repeated_query_id_are_searched(spark, monkeypatch, query_bytes):
+    monkeypatch.setattr(top_k_search, "QUERY_BYTES", query_bytes)
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [5.0, 4.5]), (2, [0.0, 4.0]), (3, [3.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = top_k(frame, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 5 << 16), (2, 4 << 16), (3, 3 << 16)]
