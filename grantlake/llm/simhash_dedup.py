@@ -159,20 +159,20 @@ def group_near_copies(
 
 
 def _with_component(prints: DataFrame) -> DataFrame:
-    """``prints`` (with columns id, print) and ``lowest``, the smallest id in the row's component."""
+    """``prints`` (with columns id, print), the row's ``component`` and ``lowest``, the smallest id in it."""
     distinct = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("low")))
     reached = connected_components(fingerprint_links(distinct.select("print")))
     groups = distinct.join(reached.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")
     )
     lowest = groups.groupBy("component").agg(F.min("low").alias("lowest"))
-    return prints.join(groups.join(lowest, "component").select("print", "lowest"), "print")
+    return prints.join(groups.join(lowest, "component").select("print", "component", "lowest"), "print")
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near copies: that of the smallest id, all columns unchanged.
 
-    Of several rows with that id one stays, and of a group without any id too.
+    Where several rows of a group have that id, or none has an id, one of them stays.
     """
     packed = B.pack_documents(docs, text)
 
@@ -189,9 +189,7 @@ def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     id_type = docs.schema[doc_id].dataType.simpleString()
     prints = cut_lineage(B.each_block(packed.frame, read, f"block long, row long, id {id_type}, print long"))
     first = _with_component(prints).where(F.col("id").eqNullSafe(F.col("lowest")))
-    # A group is known by its smallest id, or, where it has none, by its fingerprint.
-    of_group = [F.col("lowest"), F.when(F.col("lowest").isNull(), F.col("print"))]
-    kept = first.groupBy(*of_group).agg(F.min(F.struct("block", "row")).alias("at"))
+    kept = first.groupBy("component").agg(F.min(F.struct("block", "row")).alias("at"))
     found = kept.select("at.block", F.unhex(F.lpad(F.hex("at.row"), 8, "0")).alias("found"))
     return B.each_block(B.with_answers(packed.frame, found), keep, packed.schema)
 

@@ -80,3 +80,14 @@ def test_documents_without_id_keep_one_of_each_group(spark):
     rows = [(None, "same text of four words"), (None, "same text of four words"), (None, "quite another text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.text for r in drop_near_copies(docs).collect()) == ["quite another text", "same text of four words"]
+
+
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    base = " ".join(f"word{i}" for i in range(300))
+    longer = [f"{base} the end{i}" for i in range(1000)]
+    near = next(t for t in longer if 0 < (fingerprint(t.encode()) ^ fingerprint(base.encode())).bit_count() <= 2)
+    rows = [(1, "same text of four words"), (2, "same text of four words"), (1, "quite another text"),
+            (3, "quite another text"), (None, base), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(r.text[:10] for r in drop_near_copies(docs).collect())
+    assert kept == ["quite anot", "same text ", "word0 word"]
