@@ -24,8 +24,6 @@ from grantlake.llm.words import slices
 #: Labelled documents read for each language, and characters of them kept, at most.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 60_000
-#: Languages, at most: the most frequent ones.
-LANGUAGES = 64
 
 _other = re.compile(r"[\W\d_]+")
 _letter = regex.compile(r"\p{L}")
@@ -97,13 +95,11 @@ def detect(text: str | None, sample: tuple[tuple[str, str], ...]) -> tuple[str,
 
 
 def labelled_text(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang") -> tuple[tuple[str, str], ...]:
-    """Up to ``SAMPLE_CHARACTERS`` of each language, from documents that ``usable`` admits; the same at every run."""
+    """Up to ``SAMPLE_CHARACTERS`` of every language, from documents that ``usable`` admits; the same at every run."""
     known = docs.where(F.col(lang).isNotNull() & usable)
-    common = known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(LANGUAGES).select(lang)
     order = Window.partitionBy(lang).orderBy("_order", "_head")
     some = (
-        known.join(F.broadcast(common), lang)
-        .select(lang, F.xxhash64(text).alias("_order"), F.substring(text, 1, SAMPLE_CHARACTERS // 20).alias("_head"))
+        known.select(lang, F.xxhash64(text).alias("_order"), F.substring(text, 1, SAMPLE_CHARACTERS // 20).alias("_head"))
         .where(F.col("_head").rlike(r"\p{L}")).distinct()
         .withColumn("_number", F.row_number().over(order)).where(F.col("_number") <= SAMPLE_DOCUMENTS)
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from grantlake.llm.language_id import detect_languages, language_report, phrases, suffix_automaton
+from pyspark.sql import functions as F
+
+from grantlake.llm.language_id import detect_languages, labelled_text, language_report, phrases, suffix_automaton
 from tests.llm.rows import documents
 
 
@@ -38,3 +40,10 @@ def test_odd_documents(spark):
     assert [r.lang_pred for r in detect_languages(docs, sample).orderBy("doc_id").collect()] == ["und"] * 3 + ["aa", "bb"]
     assert {r.lang_pred for r in detect_languages(docs, ()).collect()} == {"und"}
     assert detect_languages(docs.where("false"), sample).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    texts = [chr(0x4E00 + i) * 9 for i in range(100)]  # made up: each language has one letter
+    docs = documents(spark, texts).withColumn("lang", F.format_string("l%02d", "doc_id"))
+    found = detect_languages(docs, labelled_text(docs, F.lit(True))).collect()
+    assert len(found) == 100 and all(r.lang_pred == r.lang for r in found)
