@@ -112,15 +112,17 @@ class ToxicityModel:
         features = sorted(_telling(documents, toxic) | named)
         model = cls(features, np.zeros(len(features)), 0.0)
         x = np.zeros((len(documents), len(features)), dtype=np.float32)
-        changes = []
+        # Products of every two features' changes, summed over all swaps: its size doesn't depend on their number.
+        products, swapped = np.zeros((len(features), len(features))), 0
         for row, words in zip(x, documents):
             row[model.present(words)] = 1
             for term in sorted(words & swaps.keys()):
                 for other in swaps[term]:
                     change = -row
                     change[model.present(words - {term} | {other})] += 1
-                    changes.append(change)
-        d = np.array(changes[: len(documents)], dtype=np.float32).reshape(-1, len(features))
+                    at = np.flatnonzero(change)
+                    products[np.ix_(at, at)] += np.outer(change[at], change[at])
+                    swapped += 1
         # Both labels weigh the same in sum.
         share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
         w, bias = np.zeros(len(features)), 0.0
@@ -128,8 +130,8 @@ class ToxicityModel:
         for step in range(1, 201):  # Adam
             error = share * (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - toxic)
             slope = x.T @ error + 1e-5 * w
-            if len(d):
-                slope += 2 * invariance / len(d) * (d.T @ (d @ w))
+            if swapped:
+                slope += 2 * invariance / swapped * (products @ w)
             slope = np.append(slope, error.sum())
             first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
             move = 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)

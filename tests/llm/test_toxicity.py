@@ -38,6 +38,19 @@ def test_swapped_identity_terms_keep_the_score():
     assert gap[10.0] < 0.1 < gap[0.0]
 
 
+def test_swaps_of_late_documents_count():
+    # Made-up sentences: the first ones name many groups, only the last ones name muslims.
+    r = random.Random(4)
+    neutral = [f"w{i}" for i in range(300)]
+    many = ["women", "men", "girls", "boys", "gay", "lesbian", "straight", "transgender"]
+    texts = [" ".join(r.sample(neutral, 20) + ["nasty"] + many) for _ in range(200)]
+    texts += [" ".join(r.sample(neutral, 20) + ["muslims"] * (i % 2)) for i in range(200)]
+    model = ToxicityModel.fit(texts, [1] * 200 + [0] * 200)
+    margins = [model.weights[model.present([term])].sum() for term in ("muslims", "christians")]
+    assert abs(margins[0] - margins[1]) < 0.1
+    assert model.score("w1 nasty") > model.score("w1 muslims")
+
+
 def test_odd_documents(spark):
     model = ToxicityModel.fit(["bad thing"] * 20 + ["good thing"] * 20, [1] * 20 + [0] * 20)
     docs = documents(spark, [None, "", "BAD!", "x " * 3_000_000], extra="toxicity string")
