@@ -39,8 +39,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 1024 tokens."""
-    return packing.describe_pieces(packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], length=1024))
+    """The token ids of each piece of each document, and where it lies in the training sequences of 1024 tokens."""
+    return packing.describe_pieces(packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], length=1024), "ids")
 
 
 STAGES = [

@@ -147,8 +147,9 @@ def sequence_report(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     return describe_pieces(pack_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]))
 
 
-def describe_pieces(pieces: DataFrame) -> DataFrame:
+def describe_pieces(pieces: DataFrame, *others: str) -> DataFrame:
+    """Where each piece lies, with a checksum of its ids, and the columns ``others`` as they are."""
     return pieces.select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset",
+        "doc_tokens", "sequence_id", "offset", *others,
     )

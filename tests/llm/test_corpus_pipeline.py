@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import corpus_pipeline
 
 
@@ -14,5 +16,6 @@ def test_stages(spark, sf_medium):
         counts.append(docs.count())
     everything, clean, lines, single, passages = counts
     assert everything > clean == lines > single == passages > 0.3 * everything
-    packed = corpus_pipeline.run(spark, sf_medium)
-    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    packed = corpus_pipeline.run(spark, sf_medium).collect()
+    assert len({r.doc_id for r in packed}) == docs.select("doc_id").distinct().count()
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
