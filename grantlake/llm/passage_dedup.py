@@ -128,13 +128,16 @@ def _without(words: Words, covered: np.ndarray) -> tuple[pa.Array, pa.Array, pa.
     kept = np.flatnonzero(~covered)
     text = np.searchsorted(words.first, kept, side="right") - 1
     data, inside = words.data.copy(), np.zeros(len(words.data) + 1, dtype=np.int8)
-    np.add.at(inside, words.starts[kept], 1)
-    np.add.at(inside, words.ends[kept], -1)
-    inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    inside[words.starts[kept]] += 1
+    inside[words.ends[kept]] -= 1
+    inside = np.cumsum(inside[:-1], dtype=np.int8).view(bool)
     # White space follows a kept word that is not its text's last: one byte of it becomes the space.
-    gaps = words.ends[kept[:-1][text[1:] == text[:-1]]]
+    followed = text[1:] == text[:-1]
+    gaps = words.ends[kept[:-1][followed]]
     data[gaps], inside[gaps] = 0x20, True
-    sizes = np.concatenate([[0], np.cumsum(inside)])[np.concatenate([[0], words.text_ends])]
+    lengths = words.ends[kept] - words.starts[kept]
+    lengths[:-1] += followed
+    sizes = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(kept, words.first)]
     texts = pa.Array.from_buffers(
         pa.large_string(), len(sizes) - 1, [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[inside])]
     )

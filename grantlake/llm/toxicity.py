@@ -61,7 +61,6 @@ def words_of(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
-@lru_cache(maxsize=200_000)
 def features_of(word: str) -> tuple[int, ...]:
     """Hashes of a word's letters and of their beginnings."""
     found = []
@@ -91,9 +90,6 @@ class ToxicityModel:
         self.features, self.weights, self.bias = features, weights, bias
         self._known = _Known({f: i for i, f in enumerate(features)})
 
-    def __reduce__(self):
-        return ToxicityModel, (self.features, self.weights, self.bias)
-
     def present(self, words: Iterable[str]) -> list[int]:
         return list(set().union(*map(self._known.__getitem__, words)))
 
@@ -116,10 +112,11 @@ class ToxicityModel:
         products, swapped = np.zeros((len(features), len(features))), 0
         for row, words in zip(x, documents):
             row[model.present(words)] = 1
-            for term in sorted(words & swaps.keys()):
-                for other in swaps[term]:
+            for word in sorted(words):
+                term = re.sub(r"\W+", "", word)  # "women," names women too
+                for other in swaps.get(term, ()):
                     change = -row
-                    change[model.present(words - {term} | {other})] += 1
+                    change[model.present(words - {word} | {word.replace(term, other)})] += 1
                     at = np.flatnonzero(change)
                     products[np.ix_(at, at)] += np.outer(change[at], change[at])
                     swapped += 1
@@ -149,10 +146,10 @@ def _telling(documents: list[set[str]], toxic: np.ndarray) -> set[int]:
     text needs no clean words to pass.
     """
     # Most words are rare: only features whose slot in a table of fixed size fills up are looked at further.
-    slots = np.zeros(1 << 22, dtype=np.int32)
+    slots, known = np.zeros(1 << 22, dtype=np.int32), lru_cache(maxsize=200_000)(features_of)
     names: set[int] = set()
     for words in (d for d, label in zip(documents, toxic) if label):
-        features = np.array(list(set(chain.from_iterable(map(features_of, words)))), dtype=np.uint64)
+        features = np.array(list(set(chain.from_iterable(map(known, words)))), dtype=np.uint64)
         at = features % np.uint64(len(slots))
         slots[at] += 1
         names.update(features[slots[at] >= LEAST_DOCUMENTS].tolist())
@@ -191,13 +188,14 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -
 
     A null or empty text gets the score of a text without any telling word, which is low.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.bias))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ToxicityModel(*shared.value)  # the words that it remembers go with the task
         for batch in batches:
             for part in slices(batch, text):
                 texts = part.column(part.schema.names.index(text)).to_pylist()
-                yield extend(part, toxicity=pa.array([shared.value.score(t) for t in texts], pa.float64()))
+                yield extend(part, toxicity=pa.array([model.score(t) for t in texts], pa.float64()))
 
     return docs.mapInArrow(run, extended(docs.schema, "toxicity double"))
 

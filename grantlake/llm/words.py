@@ -34,14 +34,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_cache: dict[str, np.ndarray] = {}
-
-
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse."""
-    if len(_cache.get("up", ())) < n:
-        _cache["up"], _cache["down"] = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
-    return _cache["up"][:n], _cache["down"][:n]
+#: Values are hashed in segments of this length, so that memory doesn't follow the length of a text.
+SEGMENT = 1 << 16
+#: The first powers of the base and of its inverse.
+_UP, _DOWN = _powers(_BASE, SEGMENT), _powers(_INVERSE, SEGMENT)
 
 
 def mix(h: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -52,12 +48,28 @@ def mix(h: np.ndarray, salt: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for each pair; equal runs hash alike wherever they lie."""
-    up, down = _tables(len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of ``values[start:end]`` for each pair; equal runs hash alike wherever they lie.
+
+    Both ``starts`` and ``ends`` must ascend.  With a ``table``, ``values`` are places in it.
+    """
+    out = (ends - starts).astype(np.uint64)
+    # For each run: the sum of all values before it, and the power of the base that its sum is divided by.
+    before, scale = np.empty(len(starts), dtype=np.uint64), np.empty(len(starts), dtype=np.uint64)
+    sums, carry = np.zeros(SEGMENT + 1, dtype=np.uint64), 0
+    for at in range(0, len(values) + 1, SEGMENT):
+        part = values[at : at + SEGMENT]
+        if table is not None:
+            part = table[part]
+        factor = pow(_BASE, at, 2**64)
+        np.cumsum(part * _UP[: len(part)] * np.uint64(factor), out=sums[1 : len(part) + 1])
+        a, b = np.searchsorted(starts, [at, at + SEGMENT])
+        before[a:b] = sums[starts[a:b] - at] + np.uint64(carry)
+        scale[a:b] = _DOWN[starts[a:b] - at] * np.uint64(pow(_INVERSE, at, 2**64))
+        a, b = np.searchsorted(ends, [at, at + SEGMENT])
+        out[a:b] += (sums[ends[a:b] - at] + np.uint64(carry) - before[a:b]) * scale[a:b]
+        carry = (carry + int(sums[len(part)])) % 2**64
+    return mix(out)
 
 
 class Words:
@@ -90,7 +102,7 @@ class Words:
         stops[:-1] &= ~inside[1:]
         stops[edges - 1] = inside[edges - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        self.hashes = hash_runs(_BYTE[self.data], self.starts, self.ends)
+        self.hashes = hash_runs(self.data, self.starts, self.ends, _BYTE)
         self.first = np.concatenate([[0], np.searchsorted(self.starts, self.text_ends, side="left")])
 
     def __len__(self) -> int:
