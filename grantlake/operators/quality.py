@@ -83,8 +83,8 @@ def unknown_year_grants(aiuti: DataFrame, first: int = 2000, last: int = 2030) -
 # Shapes of Italian fiscal codes: an 11-digit company number, or a 16-character
 # personal code (six letters, two digits, a letter, two digits, a letter,
 # three digits, a letter).
-COMPANY_NUMBER = "^[0-9]{11}$"
-PERSONAL_CODE = "^[A-Za-z]{6}[0-9]{2}[A-Za-z][0-9]{2}[A-Za-z][0-9]{3}[A-Za-z]$"
+COMPANY_NUMBER = "^[0-9]{11}\\z"
+PERSONAL_CODE = "^[A-Za-z]{6}[0-9]{2}[A-Za-z][0-9]{2}[A-Za-z][0-9]{3}[A-Za-z]\\z"
 
 
 def fiscal_code_kind(code) -> F.Column:

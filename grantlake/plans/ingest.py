@@ -12,8 +12,8 @@ Steps, all on Spark:
    partitioned by ``ANNO`` with the declared schemas, each replacing its
    whole earlier table (years absent now disappear too);
 4. failed files are quarantined: they contribute no rows, the others load,
-   and their paths go to a text failure list (one per line).  A clean run
-   writes the list empty, so no list from an earlier run survives;
+   and their paths go to a text failure list (one per line), which replaces
+   an earlier run's; after a clean run there is none;
 5. the result is the number of rows written to each table.
 """
 

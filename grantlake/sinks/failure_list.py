@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FAILURE_LIST = "failures"
 
@@ -14,7 +15,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_failure_list(failures: DataFrame, location: str) -> None:
-    """Write failed paths one per line; an empty run empties an earlier list."""
+    """Write failed paths one per line, in place of an earlier run's list.
+
+    The text lies in a partition folder of ``location``, which a run without
+    failures doesn't write: Spark's overwrite then leaves no list at all.
+    """
     spark = failures.sparkSession
     if not failures.isEmpty() or path_exists(spark, location):
-        failures.select("path").write.mode("overwrite").text(location)
+        listed = failures.select("path", F.lit("failed").alias("status"))
+        listed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").text(location)

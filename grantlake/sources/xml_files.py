@@ -31,8 +31,11 @@ Pipeline, all on Spark:
 4. Everything after the parse (trimming, years, amounts, lineage, the split
    into three tables) is built-in column expressions: see ``normalize``.
 
-Whole-document validation needs one sequential pass per file, so a single
-file is parsed by one task; many files are spread over all tasks.
+A large file is cut behind records into parts that different tasks parse.  Each part
+gets the start tag and the end tag of the document's root, so it is a document of its
+own.  If all parts are well-formed, so is the whole file.  If any isn't, the file is
+put together again and parsed in one pass, whose verdict counts: a cut may
+have hit a comment, or records may lie deeper than below the root.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 from xml.parsers import expat
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +91,9 @@ PARSED_SCHEMA = T.StructType(
 )
 _PARSED_COLUMNS = PARSED_SCHEMA.fieldNames()
 
+# A record's number tells its part of the file in the bits from here on.
+PART_BITS = 32
+
 # Rows emitted per Arrow batch by the parser.
 PARSE_BATCH_ROWS = 4096
 
@@ -364,6 +370,112 @@ class _RecordExtractor:
             self.capture[3].append(data)
 
 
+# ---------------------------------------------------------------------------
+# Cutting large files
+# ---------------------------------------------------------------------------
+
+# Files larger than this are cut into parts of about this size.
+PART_BYTES = 16 << 20
+
+_PART_SCHEMA = "path string, arrival_us bigint, part int, head binary, body binary, tail binary"
+_PROLOG = re.compile(rb"\A(?:\xef\xbb\xbf)?(?P<declaration><\?xml\s.*?\?>)?(?:\s+|<\?.*?\?>|<!--.*?-->)*", re.S)
+_ROOT_TAG = re.compile(rb"""<(?P<name>[^\s<>/!?]+)(?:\s+[^\s=<>/]+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*\s*>""")
+_RECORD_END = re.compile(rb"</(?:[^\s<>/:]+:)?" + RECORD_TAG.encode() + rb"\s*>")
+# Inside these a record's end tag is ordinary text.
+_QUOTING = [(b"<!--", b"-->"), (b"<![CDATA[", b"]]>"), (b"<?", b"?>")]
+
+
+def cut_document(content: bytes, part_bytes: int) -> tuple[bytes, list[bytes], bytes]:
+    """Pieces of a document cut behind records, and what makes each piece a document: (head, pieces, tail).
+
+    The head goes before every piece but the first, the tail behind every piece
+    but the last.  A document that can't be cut this way is one piece.
+    """
+    prolog = _PROLOG.match(content)
+    root = _ROOT_TAG.match(content, prolog.end())
+    # Entities that a document declares are unknown to its pieces; and a record must not be repeated as a root.
+    if root is None or root["name"].rpartition(b":")[2] == RECORD_TAG.encode():
+        return b"", [content], b""
+    pieces, start, search = [], 0, part_bytes
+    while found := _RECORD_END.search(content, search):
+        end = found.end()
+        quoted = [
+            closed for opened, closed in _QUOTING if content.rfind(opened, start, end) > content.rfind(closed, start, end)
+        ]
+        if not quoted:
+            pieces.append(content[start:end])
+            start, search = end, end + part_bytes
+        elif (search := content.find(quoted[0], end)) < 0:
+            break
+    pieces.append(content[start:])
+    return (prolog["declaration"] or b"") + root[0], pieces, b"</" + root["name"] + b">"
+
+
+def _cut_files(part_bytes: int):
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for path, content, arrival_us in zip(*(batch.column(c) for c in ("path", "content", "arrival_us"))):
+                head, pieces, tail = cut_document(content.as_py(), part_bytes)
+                for number, piece in enumerate(pieces):
+                    yield pa.RecordBatch.from_pydict({
+                        "path": pa.array([path.as_py()], pa.string()),
+                        "arrival_us": pa.array([arrival_us.as_py()], pa.int64()),
+                        "part": pa.array([number], pa.int32()),
+                        "head": pa.array([head if number else b""], pa.binary()),
+                        "body": pa.array([piece], pa.binary()),
+                        "tail": pa.array([tail if number < len(pieces) - 1 else b""], pa.binary()),
+                    })
+
+    return run
+
+
+def _part_documents(batches):
+    for batch in batches:
+        columns = [batch.column(c) for c in ("path", "arrival_us", "part", "head", "body", "tail")]
+        for path, arrival_us, part, head, body, tail in zip(*columns):
+            yield path.as_py(), arrival_us.as_py(), part.as_py(), head.as_py() + body.as_py() + tail.as_py()
+
+
+def _check_parts(batches):
+    import pyarrow as pa
+
+    for path, _, part, content in _part_documents(batches):
+        try:
+            sound = check_document(in_parser_encoding(sanitize_bytes(content)[0]))[0]
+        except ValueError:
+            sound = False
+        yield pa.RecordBatch.from_pydict({
+            "path": pa.array([path], pa.string()), "part": pa.array([part], pa.int32()), "sound": pa.array([sound]),
+        })
+
+
+def _parse_large(large: DataFrame, namespace: str, batch_rows: int, tree_limit: int, part_bytes: int) -> DataFrame:
+    """The rows of large files (path, content, arrival_us), parsed in parts (see module doc)."""
+    tasks = large.sparkSession.sparkContext.defaultParallelism * SPREAD_FACTOR
+    parts = large.mapInArrow(_cut_files(part_bytes), _PART_SCHEMA).repartition(tasks, "path", "part")
+    checked = parts.mapInArrow(_check_parts, "path string, part int, sound boolean")
+    # One small row for each part: a file is sound if all of its parts are.
+    judged = checked.withColumn("sound", F.min("sound").over(Window.partitionBy("path")))
+    parts = parts.join(judged, ["path", "part"])
+
+    def parse_parts(batches):
+        for path, arrival_us, part, content in _part_documents(batches):
+            yield from parse_file(path, content, namespace, batch_rows, arrival_us, tree_limit, part << PART_BITS)
+
+    def parse_whole(table):
+        import pyarrow as pa
+
+        table = table.sort_by("part")
+        content = b"".join(x.as_py() for x in table.column("body"))
+        path, arrival_us = table.column("path")[0].as_py(), table.column("arrival_us")[0].as_py()
+        return pa.Table.from_batches(parse_file(path, content, namespace, batch_rows, arrival_us, tree_limit))
+
+    sound = parts.where("sound").drop("sound").mapInArrow(parse_parts, PARSED_SCHEMA)
+    return sound.union(parts.where("NOT sound").drop("sound").groupBy("path").applyInArrow(parse_whole, PARSED_SCHEMA))
+
+
 _ARROW_SCHEMA = None
 
 
@@ -428,6 +540,22 @@ def _records_from_tree(root, namespace: str):
         yield rec_no, grant, comps
 
 
+_ENTITY = re.compile(rb"&([^\s&;#]+);")
+
+
+def _tree(content: bytes) -> ET.Element:
+    """The document's root.
+
+    An entity that only a DTD elsewhere can declare is no error in a document
+    that names such a DTD.  It stands for nothing, as in a streamed document.
+    """
+    parser = ET.XMLParser()
+    if b"<!DOCTYPE" in content:
+        parser.entity.update((name.decode("utf-8", "replace"), "") for name in _ENTITY.findall(content))
+    parser.feed(content)
+    return parser.close()
+
+
 def _text(element) -> str | None:
     if element is None:
         return None
@@ -464,14 +592,18 @@ def parse_file(
     batch_rows: int = PARSE_BATCH_ROWS,
     arrival_us: int | None = None,
     tree_limit: int = TREE_PARSE_LIMIT,
+    records_before: int = 0,
 ):
-    """Sanitize and parse one document; yield Arrow record batches of flat rows (last row: file status)."""
+    """Sanitize and parse one document; yield Arrow record batches of flat rows (last row: file status).
+
+    Records are numbered in the document's order, from ``records_before`` + 1.
+    """
     content, _ = sanitize_bytes(bytes(content) if content is not None else b"")
     records, root_ns = (), None
     try:
         content = in_parser_encoding(content)
         if len(content) <= tree_limit:
-            root = ET.fromstring(content)
+            root = _tree(content)
             ok, error = True, None
             root_ns = root.tag[1:].split("}", 1)[0] if root.tag.startswith("{") else None
             records = _records_from_tree(root, namespace)
@@ -484,6 +616,7 @@ def parse_file(
     counts = [0, 0, 0]
     rows: list[tuple] = []
     for rec_no, grant, comps in records:
+        rec_no += records_before
         head = (path, "grant", rec_no, None, None, arrival_us) + _NONE_STATUS
         rows.append(head + grant + _NONE_COMP + _NONE_INST)
         counts[0] += 1
@@ -518,7 +651,7 @@ def _parse_partition(namespace: str, batch_rows: int, tree_limit: int):
 
 def parse_corpus(
     files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, tree_limit: int = TREE_PARSE_LIMIT,
-    any_name: bool = False,
+    any_name: bool = False, part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Sanitize and parse every ``.xml`` file of a corpus into flat rows (see module doc).
 
@@ -530,17 +663,23 @@ def parse_corpus(
 
     Inputs with fewer partitions than the cluster has cores (one small
     Parquet file holding many documents) are spread first, so each core
-    parses its own files.
+    parses its own files.  Files above ``part_bytes`` are parsed in parts, except in a stream.
     """
     spark = files.sparkSession
     arrival = F.unix_micros(F.col("modification_time")) if "modification_time" in files.columns else F.lit(None)
     chosen = files if any_name else xml_file_listing(files)
-    listed = chosen.select("path", "content", arrival.cast("bigint").alias("arrival_us"))
-    if not listed.isStreaming:
-        cores = spark.sparkContext.defaultParallelism
-        if listed.rdd.getNumPartitions() < cores:
-            listed = listed.repartition(cores * SPREAD_FACTOR, "path")
-    return listed.mapInArrow(_parse_partition(namespace, batch_rows, tree_limit), PARSED_SCHEMA)
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.length("content")
+    is_large, columns = F.coalesce(size > part_bytes, F.lit(False)), ["path", "content", arrival.cast("bigint").alias("arrival_us")]
+    parse_files = _parse_partition(namespace, batch_rows, tree_limit)
+    if files.isStreaming:
+        return chosen.select(*columns).mapInArrow(parse_files, PARSED_SCHEMA)
+    large = None if chosen.where(is_large).select("path").isEmpty() else chosen.where(is_large).select(*columns)
+    listed = (chosen.where(~is_large) if large is not None else chosen).select(*columns)
+    cores = spark.sparkContext.defaultParallelism
+    if listed.rdd.getNumPartitions() < cores:
+        listed = listed.repartition(cores * SPREAD_FACTOR, "path")
+    rows = listed.mapInArrow(parse_files, PARSED_SCHEMA)
+    return rows if large is None else rows.union(_parse_large(large, namespace, batch_rows, tree_limit, part_bytes))
 
 
 @dataclass(frozen=True)
@@ -550,13 +689,22 @@ class ParsedCorpus:
     rows: DataFrame
 
     def file_status(self) -> DataFrame:
-        return self.rows.where(F.col("kind") == "file").select(
+        """One row a file; a file parsed in parts has a row for each, which are added up."""
+        status = self.rows.where(F.col("kind") == "file").select(
             "path", "failed", "error", "root_namespace", "records", "components", "instruments"
         )
+        if status.isStreaming:
+            return status
+        return status.groupBy("path").agg(
+            *(F.max(c).alias(c) for c in ("failed", "error", "root_namespace")),
+            *(F.sum(c).alias(c) for c in ("records", "components", "instruments")),
+        )
 
     def of_kind(self, kind: str) -> DataFrame:
         return self.rows.where(F.col("kind") == kind)
 
 
-def parse(files: DataFrame, namespace: str, tree_limit: int = TREE_PARSE_LIMIT) -> ParsedCorpus:
-    return ParsedCorpus(parse_corpus(files, namespace, tree_limit=tree_limit))
+def parse(
+    files: DataFrame, namespace: str, tree_limit: int = TREE_PARSE_LIMIT, part_bytes: int = PART_BYTES
+) -> ParsedCorpus:
+    return ParsedCorpus(parse_corpus(files, namespace, tree_limit=tree_limit, part_bytes=part_bytes))

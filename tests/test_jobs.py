@@ -46,6 +46,7 @@ def test_ingest_replaces_everything_and_lists_failures(spark):
     ingest.ingest_corpus(second, out, NS)
     assert listing(os.path.join(out, "aiuti")) == ["ANNO=2023", "_SUCCESS"]
     assert spark.read.text(os.path.join(out, "failures")).count() == 0
+    assert [x for x in listing(os.path.join(out, "failures")) if x != "_SUCCESS"] == []
     tables = read_tables(spark, out)
     assert [r.COR for r in tables.aiuti.collect()] == ["3"]
     assert tables.strumenti.first().IMPORTO_NOMINALE == 10.0

@@ -34,3 +34,9 @@ def test_beneficiary_name_variants(spark):
     )
     out = sorted(tuple(r) for r in quality.beneficiary_name_variants(a).collect())
     assert out == [("A", 2, 1, ["ROSSI  srl ", "Rossi S.R.L."]), ("C", 2, 2, ["Bar Due", "Bar Uno"])]
+
+
+def test_fiscal_codes_end_with_their_last_character(spark):
+    codes = [("12345678901",), ("12345678901\n",), ("ABCDEF12G34H567I",), ("ABCDEF12G34H567I\n",)]
+    kinds = spark.createDataFrame(codes, "code string").select(fiscal_code_kind(F.col("code"))).collect()
+    assert [k[0] for k in kinds] == ["company", "invalid", "person", "invalid"]

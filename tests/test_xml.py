@@ -205,6 +205,60 @@ def test_records_at_any_depth_and_repeats(spark, parsed):
     assert normalize.instruments(p).count() == 2
 
 
+def test_entities_declared_elsewhere_are_no_error(spark, parsed):
+    named = '<!DOCTYPE LISTA_AIUTI SYSTEM "aid.dtd">\n<LISTA_AIUTI'
+    text = document("<AIUTO><CAR>M&agrave;1</CAR></AIUTO>")
+    p = parsed(spark, {"dtd.xml": text.replace(b"<LISTA_AIUTI", named.encode(), 1), "none.xml": text})
+    assert {r.path: r.failed for r in p.file_status().collect()} == {"dtd.xml": False, "none.xml": True}
+    assert [r.CAR for r in normalize.grants(p).collect()] == ["M1"]
+
+
+def prefixed(records: str) -> bytes:
+    body = re.sub("(</?)(?=[A-Z])", r"\1r:", records)
+    return f'<?xml version="1.0"?><!-- </AIUTO> -->\n<r:LISTA_AIUTI xmlns:r="{NS}" n="1 > 0">{body}</r:LISTA_AIUTI>'.encode()
+
+
+@pytest.mark.parametrize("part_bytes", [1, 700, 5000])
+def test_files_parsed_in_parts_equal_a_single_pass(spark, part_bytes):
+    numbered = [RECORD.replace("M-807", f"M-{i}") for i in range(40)]
+    quoting = "".join(
+        f"{r}<!-- {r} --><X><![CDATA[ {r} <!-- ]]></X><?note </AIUTO> ?>&#2;" for r in numbered[:12]
+    )
+    files = {
+        "plain.xml": document("".join(numbered)),
+        "quoting.xml": document(quoting),
+        "prefixed.xml": prefixed("".join(numbered)),
+        "latin.xml": document("".join(numbered).replace("Forni", "Città"), encoding="ISO-8859-1"),
+        "cp1252.xml": document("".join(numbered).replace("Forni", "Città €"), encoding="windows-1252"),
+        "deeper.xml": document(f"<GRUPPO>{''.join(numbered)}</GRUPPO>"),
+        "record-root.xml": f'<AIUTO xmlns="{NS}"><CAR>1</CAR>{"".join(numbered)}</AIUTO>'.encode(),
+        "cut-off.xml": document("".join(numbered))[:-40],
+        "bad-middle.xml": document("".join([*numbered[:20], "<a></b>", *numbered[20:]])),
+        "after-root.xml": document("".join(numbered)) + RECORD.encode(),
+        "bytes.xml": document("".join(numbered)).replace(b"M-30", b"M-\xff"),
+        "other.xml": document("".join(numbered), ns="http://other.example/schema"),
+        "empty.xml": b"",
+    }
+    whole, parts = (xml_files.parse(corpus(spark, files), NS, part_bytes=n) for n in (1 << 30, part_bytes))
+    status = sorted(map(tuple, whole.file_status().collect()))
+    assert sorted(map(tuple, parts.file_status().collect())) == status and {s[1] for s in status} == {True, False}
+
+    def ordered(parsed):
+        rows = parsed.rows.where("kind <> 'file'").orderBy("path", "rec_no", "kind", "comp_no", "inst_no")
+        return [tuple(r) for r in rows.drop("rec_no").collect()]
+
+    assert ordered(parts) == ordered(whole)
+
+
+def test_cuts_lie_behind_records():
+    content = document(RECORD * 30 + f"<!-- {RECORD * 30} -->" + RECORD * 30)
+    head, pieces, tail = xml_files.cut_document(content, 2000)
+    assert b"".join(pieces) == content and len(pieces) > 15
+    assert all(xml_files.check_document(head * (i > 0) + p + tail * (i < len(pieces) - 1))[0] for i, p in enumerate(pieces))
+    declared = content.replace(b"<LISTA", b"<!DOCTYPE LISTA_AIUTI [<!ENTITY a 'b'>]><LISTA", 1)
+    assert xml_files.cut_document(declared, 2000) == (b"", [declared], b"")
+
+
 # ---------------------------------------------------------------------------
 # Brute force: an independent DOM walk over the whole small corpus
 # ---------------------------------------------------------------------------
