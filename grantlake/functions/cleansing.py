@@ -18,7 +18,7 @@ def _references(code_points: list[int]) -> str:
     """A pattern for decimal and hexadecimal character references, with any zero padding."""
     decimal = [f"{c:d}" for c in code_points]
     hexadecimal = sorted({form for c in code_points for form in (f"{c:x}", f"{c:X}")})
-    return f"&#(?:0*(?:{'|'.join(decimal)})|x0*(?:{'|'.join(hexadecimal)}));"
+    return f"&#(?:0*(?:{'|'.join(decimal)})|[xX]0*(?:{'|'.join(hexadecimal)}));"
 
 
 FORBIDDEN_RAW = "[" + "".join(f"\\x{c:02x}" for c in FORBIDDEN_CONTROLS) + "]"

@@ -253,7 +253,8 @@ def test_files_parsed_in_parts_equal_a_single_pass(spark, part_bytes):
 def test_cuts_lie_behind_records():
     content = document(RECORD * 30 + f"<!-- {RECORD * 30} -->" + RECORD * 30)
     head, pieces, tail = xml_files.cut_document(content, 2000)
-    assert b"".join(pieces) == content and len(pieces) > 15
+    assert b"".join(pieces) == content and len(pieces) == 13
+    assert sum(len(p) > 2000 + len(RECORD) for p in pieces) == 1  # the one around the comment
     assert all(xml_files.check_document(head * (i > 0) + p + tail * (i < len(pieces) - 1))[0] for i, p in enumerate(pieces))
     declared = content.replace(b"<LISTA", b"<!DOCTYPE LISTA_AIUTI [<!ENTITY a 'b'>]><LISTA", 1)
     assert xml_files.cut_document(declared, 2000) == (b"", [declared], b"")
