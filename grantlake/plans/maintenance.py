@@ -6,15 +6,19 @@
 * ``upsert_concessions`` merges delivered grants into the stored ones by
   concession code, the latest delivery winning, and replaces the components
   and instruments of the upserted concessions by the delivered ones.
+* ``concession_amendments`` lists what such a merge would change in amounts and dates.
+* ``archive_years`` moves old years out of the dataset into an archive.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.cleansing import concession_date
 from grantlake.operators import normalize
 from grantlake.operators.linkage import (
     COMPONENT_GRANT_KEY,
@@ -25,10 +29,10 @@ from grantlake.operators.linkage import (
     with_linked_aid,
 )
 from grantlake.plans.deliveries import read_deliveries
-from grantlake.schemas import COMPONENT_COLUMNS, DELIVERY_NAMESPACE, GRANT_COLUMNS, INSTRUMENT_COLUMNS
+from grantlake.schemas import COMPONENT_COLUMNS, DELIVERY_NAMESPACE, GRANT_COLUMNS, INSTRUMENT_COLUMNS, TABLE_NAMES
 from grantlake.session import cut_lineage, drop_stage, job_folder, stage
 from grantlake.sinks.failure_list import FAILURE_LIST, write_failure_list
-from grantlake.sinks.parquet import write_table_replacing_all, write_table_replacing_years, write_tables
+from grantlake.sinks.parquet import move_years, write_table_replacing_all, write_table_replacing_years, write_tables
 from grantlake.sources import tables, xml_files
 
 
@@ -65,6 +69,21 @@ def _without(rows: DataFrame, keys: list[str], gone: DataFrame) -> DataFrame:
     return rows.where(any_null(keys)).unionByName(kept)
 
 
+def latest_records(delivered: DataFrame) -> DataFrame:
+    """The delivered grant record that counts for each non-null COR, with its ``path`` and ``rec_no``.
+
+    It is the one that arrived last; then the greatest path and the last in document order decide.
+    """
+    # Every parsed row carries its file's arrival time, so no join back to the files is needed.
+    order = F.struct("arrival_us", "path", "rec_no")
+    return (
+        delivered.where(F.col("COR").isNotNull())
+        .groupBy("COR")
+        .agg(F.max(F.struct(order.alias("_o"), F.struct(*GRANT_COLUMNS).alias("_row"))).alias("_w"))
+        .select("_w._row.*", F.col("_w._o.path").alias("path"), F.col("_w._o.rec_no").alias("rec_no"))
+    )
+
+
 def upsert_concessions(stored: tables.GrantTables, parsed: xml_files.ParsedCorpus) -> Upserted:
     """Merge delivered grants into the stored ones by ``COR`` (exact text).
 
@@ -74,15 +93,8 @@ def upsert_concessions(stored: tables.GrantTables, parsed: xml_files.ParsedCorpu
     or was not delivered.  Stored components of delivered concessions go, and
     with them the instruments linked to them; the kept records bring their own.
     """
-    # Every parsed row carries its file's arrival time, so no join back to the files is needed.
     delivered = normalize.grants(parsed, lineage=True)
-    order = F.struct("arrival_us", "path", "rec_no")
-    winners = (
-        delivered.where(F.col("COR").isNotNull())
-        .groupBy("COR")
-        .agg(F.max(F.struct(order.alias("_o"), F.struct(*GRANT_COLUMNS).alias("_row"))).alias("_w"))
-        .select("_w._row.*", F.col("_w._o.path").alias("path"), F.col("_w._o.rec_no").alias("rec_no"))
-    )
+    winners = latest_records(delivered)
     kept = winners.unionByName(delivered.where(F.col("COR").isNull()).select(*GRANT_COLUMNS, "path", "rec_no"))
     records, codes = kept.select("path", "rec_no"), winners.select("COR")
 
@@ -157,6 +169,76 @@ def registry_refresh(spark: SparkSession, root: str, namespace: str = DELIVERY_N
     return concession_totals(*write_upserted(spark, root, files, job_folder(spark, "refresh"), namespace))
 
 
+# Amounts that differ by no more than this, in euro, are equal.
+AMOUNT_TOLERANCE = 0.005
+
+
+def _versions(grants: DataFrame, componenti: DataFrame, strumenti: DataFrame, when: str) -> DataFrame:
+    """Each concession's latest date, aid and nominal amount, named for ``when``."""
+    dated = grants.groupBy("COR").agg(F.max(concession_date(F.col("DATA_CONCESSIONE"))).alias("date"))
+    found = with_linked_aid(dated, grants, componenti, strumenti, ["COR"])
+    return found.select("COR", *[F.col(c).alias(f"{c}_{when}") for c in ("date", "aid", "nominal")])
+
+
+def amendments(stored: tables.GrantTables, parsed: xml_files.ParsedCorpus) -> DataFrame:
+    """Concessions both stored and delivered whose date or amounts differ, with both versions.
+
+    The delivered version is the one record that an upsert would keep, with that record's own
+    components and instruments only.
+    """
+    records = latest_records(normalize.grants(parsed, lineage=True))
+    codes = records.select("COR")
+
+    def own(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows of the chosen records; their keys name the record, so that no other record's rows link to them."""
+        record = F.concat("path", F.lit("\n"), F.col("rec_no").cast("string"), F.lit("\n"))
+        return rows.join(records.select("path", "rec_no"), ["path", "rec_no"], "left_semi").withColumns(
+            {k: F.concat(record, k) for k in keys}
+        )
+
+    after = _versions(
+        records,
+        own(normalize.components(parsed, lineage=True), ["ID_COMPONENTE_AIUTO"]),
+        own(normalize.instruments(parsed, lineage=True), ["ID_COMPONENTE_AIUTO"]),
+        "after",
+    )
+    before = _versions(stored.aiuti.join(codes, "COR", "left_semi"), stored.componenti, stored.strumenti, "before")
+    changed = (
+        ~F.col("date_before").eqNullSafe(F.col("date_after"))
+        | (F.abs(F.col("aid_before") - F.col("aid_after")) > AMOUNT_TOLERANCE)
+        | (F.abs(F.col("nominal_before") - F.col("nominal_after")) > AMOUNT_TOLERANCE)
+    )
+    return before.join(after, "COR").where(changed).select(
+        "COR", *[f"{c}_{when}" for c in ("date", "aid", "nominal") for when in ("before", "after")]
+    )
+
+
+def concession_amendments(spark: SparkSession, root: str, namespace: str = DELIVERY_NAMESPACE) -> DataFrame:
+    """Concessions re-delivered with a changed date or changed amounts, before and after."""
+    rows = cut_lineage(xml_files.parse_corpus(read_deliveries(spark, root), namespace))
+    return amendments(tables.read_tables(spark, root), xml_files.ParsedCorpus(rows))
+
+
+def archive_years(spark: SparkSession, dataset_root: str, archive_root: str, years: list[int]) -> DataFrame:
+    """Move ``years`` of all three tables from a year-partitioned dataset to an archive of the same layout.
+
+    A year's rows join those that the archive may hold of it already.  A year
+    that a table lacks is no error, and other years' files aren't touched.  An interrupted
+    run can be repeated: see ``move_years``.  Returns the rows of every table and year where they now
+    are: ``table_name, ANNO, archived, row_count``.
+    """
+    for name in TABLE_NAMES:
+        move_years(spark, f"{dataset_root.rstrip('/')}/{name}", f"{archive_root.rstrip('/')}/{name}", years)
+    counts = []
+    for root, archived in ((dataset_root, False), (archive_root, True)):
+        for name, df in tables.read_tables(spark, root, optional=tuple(TABLE_NAMES)).views().items():
+            held = df.where(F.col("ANNO").isin(years)) if archived else df
+            counts.append(held.groupBy("ANNO").agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "ANNO", F.lit(archived).alias("archived"), "row_count"
+            ))
+    return reduce(DataFrame.union, counts)
+
+
 def dataset_years(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each table and amounts by year, to compare a dataset with what was loaded into it."""
     counted = {"aiuti": "grants", "componenti": "components", "strumenti": "instruments"}

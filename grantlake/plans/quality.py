@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import search_form, search_terms, words
-from grantlake.operators import quality
+from grantlake.operators import profile, quality
 from grantlake.sources.tables import read_table, read_tables
 
 
@@ -93,6 +93,15 @@ def concessions_across_years(spark: SparkSession, root: str) -> DataFrame:
     return quality.concessions_across_years(read_table(spark, root, "aiuti"))
 
 
+def stored_tables_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, empty and distinct values, range and most common value's weight of every stored column."""
+    profiles = [
+        profile.column_profile(df).select(F.lit(name).alias("table_name"), "*")
+        for name, df in read_tables(spark, root).views().items()
+    ]
+    return profiles[0].union(profiles[1]).union(profiles[2])
+
+
 DEFAULT_SEARCH_TERMS = ["qualità"]
 
 

@@ -93,12 +93,25 @@ STRUMENTI_SCHEMA = _struct(
     {"ELEMENTO_DI_AIUTO": T.DoubleType(), "IMPORTO_NOMINALE": T.DoubleType(), "ANNO": T.IntegerType()},
 )
 
+# Code tables kept beside the stored ones: a measure's regulation, budget and validity, and a
+# regulation's ceiling for one beneficiary within a window of years.
+MEASURES_SCHEMA = _struct(
+    ["CAR", "COD_REGOLAMENTO", "DOTAZIONE", "DATA_INIZIO", "DATA_FINE"],
+    {"DOTAZIONE": T.DoubleType(), "DATA_INIZIO": T.DateType(), "DATA_FINE": T.DateType()},
+)
+CEILINGS_SCHEMA = _struct(
+    ["COD_REGOLAMENTO", "MASSIMALE", "FINESTRA_ANNI"], {"MASSIMALE": T.DoubleType(), "FINESTRA_ANNI": T.IntegerType()}
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "aiuti": AIUTI_SCHEMA,
     "componenti": COMPONENTI_SCHEMA,
     "strumenti": STRUMENTI_SCHEMA,
+    "aid_measures": MEASURES_SCHEMA,
+    "regulation_ceilings": CEILINGS_SCHEMA,
 }
 
+# The tables that hold grant data, partitioned by year.
 TABLE_NAMES = ["aiuti", "componenti", "strumenti"]
 
 # A delivered file: where it came from, when it arrived and its bytes.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.sources.tables import with_required_columns
 
@@ -57,6 +57,38 @@ def write_tables(writes: list[tuple], writer) -> None:
             future.result()
 
 
+def _files_below(fs, folder) -> list:
+    """Paths of all files in ``folder`` and its subfolders."""
+    found, files = fs.listFiles(folder, True), []
+    while found.hasNext():
+        files.append(found.next().getPath())
+    return files
+
+
+def _move(fs, file, place) -> None:
+    fs.mkdirs(place.getParent())
+    if not fs.rename(file, place):
+        raise OSError(f"could not move {file.toString()} to {place.toString()}")
+
+
+def move_years(spark: SparkSession, table_dir: str, archive_dir: str, years: list[int]) -> None:
+    """Move the files of some years from one table folder to another, without rewriting them.
+
+    Each file is renamed, so at every moment it lies in exactly one of the two
+    folders: after a crash, a repeated call moves what is left, and no row is lost or
+    doubled.  Both folders must lie on one file system that renames files atomically.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(table_dir)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    for year in years:
+        folder = hadoop.Path(source, f"ANNO={year}")
+        if not fs.exists(folder):
+            continue
+        for file in _files_below(fs, folder):
+            _move(fs, file, hadoop.Path(hadoop.Path(archive_dir, folder.getName()), file.getName()))
+
+
 def append_once(df: DataFrame, folder: str, staged: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
     """Add ``df``'s rows to the files in ``folder`` once, however often the same append is repeated.
 
@@ -74,16 +106,9 @@ def append_once(df: DataFrame, folder: str, staged: str, fmt: str = "parquet", p
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
         (writer.partitionBy(*partition_by) if partition_by else writer).save(staged)
     fs.mkdirs(target)
-    found, files = fs.listFiles(source, True), []
-    while found.hasNext():
-        files.append(found.next().getPath())
-    for file in files:
-        if file.getName().startswith("_"):
-            continue
-        place = hadoop.Path(target, file.toString()[len(source.toString()) + 1:])
-        fs.mkdirs(place.getParent())
-        if not fs.rename(file, place):
-            raise OSError(f"could not move {file.toString()} to {place.toString()}")
+    for file in _files_below(fs, source):
+        if not file.getName().startswith("_"):
+            _move(fs, file, hadoop.Path(target, file.toString()[len(source.toString()) + 1:]))
 
 
 def append_table_once(df: DataFrame, table_dir: str, table: str, staged: str) -> None:

@@ -32,7 +32,7 @@ def table_locations(root: str, table: str) -> list[str]:
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one stored table with its declared schema, all partitions."""
     if table not in TABLE_SCHEMAS:
-        raise ValueError(f"unknown table {table!r}; expected one of {TABLE_NAMES}")
+        raise ValueError(f"unknown table {table!r}; expected one of {list(TABLE_SCHEMAS)}")
     schema = TABLE_SCHEMAS[table]
     last_error: Exception | None = None
     for location in table_locations(root, table):

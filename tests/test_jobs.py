@@ -185,3 +185,63 @@ def test_export_by_year_writes_nothing_if_one_output_exists(spark):
     with pytest.raises(FileExistsError):
         delimited.write_by_year(rows, os.path.join(folder, "out.csv"))
     assert listing(folder) == ["out_2021.csv"]
+
+
+def year_files(root: str) -> set[str]:
+    return {
+        os.path.relpath(os.path.join(folder, name), root)
+        for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")
+    }
+
+
+def test_archived_years_leave_and_others_stay(spark):
+    dataset, archive = tempfile.mkdtemp(prefix="dataset-"), os.path.join(tempfile.mkdtemp(prefix="archive-"), "old")
+    dates = ["2016-01-01", "2016-02-01", "2017-05-05", "2020-01-01", "unknown"]
+    ingest.ingest_corpus(
+        corpus(spark, {"a.xml": document("".join(record(str(i), d) for i, d in enumerate([*dates, dates[0]])))}), dataset, NS
+    )
+    before = year_files(dataset)
+    # As if an earlier run had stopped after its first file.
+    first = min(f for f in before if "ANNO=2016" in f)
+    os.makedirs(os.path.dirname(os.path.join(archive, first)))
+    os.rename(os.path.join(dataset, first), os.path.join(archive, first))
+    moved = maintenance.archive_years(spark, dataset, archive, [2016, 2017, 2018])
+    per_table = [(0, False, 1), (2016, True, 3), (2017, True, 1), (2020, False, 1)]
+    assert sorted(map(tuple, moved.collect())) == [(t, *x) for t in ("aiuti", "componenti", "strumenti") for x in per_table]
+    assert year_files(dataset) == {f for f in before if "ANNO=2016" not in f and "ANNO=2017" not in f}
+    assert year_files(archive) == before - year_files(dataset)
+
+    # Rows of an archived year that arrive later join those in the archive.
+    late = corpus(spark, {"b.xml": document(record("9", "2016-09-09"))})
+    maintenance.replace_delivered_years(late, dataset, NS)
+    again = maintenance.archive_years(spark, dataset, archive, [2016])
+    assert ("aiuti", 2016, True, 4) in set(map(tuple, again.collect()))
+
+
+def test_amendments(spark):
+    def stored(*records):
+        root = tempfile.mkdtemp(prefix="stored-")
+        files = {f"{i}.xml": document(r) for i, r in enumerate(records)}
+        ingest.ingest_corpus(corpus(spark, files), root, NS)
+        return read_tables(spark, root)
+
+    tables = stored(
+        record("same", "2020-01-01"), record("amount", "2020-01-01"), record("date", "2020-01-01"),
+        record("date", "2020-03-01", amount="20"), record("lost", "2020-01-01"), record("unread", "n/a"), record("absent", "2020-01-01"),
+        record("close", "2020-01-01", amount="10.004"),
+    )
+    new = document(
+        record("same", "2020-01-01") + record("amount", "2020-01-01", amount="99") + record("amount", "2020-01-01", amount="12")
+        + record("date", "2020-01-01") + record("lost", "soon") + record("unread", "2020") + record("new", "2020-01-01")
+        + record("close", "2020-01-01")
+    )
+    found = maintenance.amendments(tables, xml_files.parse(corpus(spark, {"new.xml": new}), NS))
+    first, march = dt.date(2020, 1, 1), dt.date(2020, 3, 1)
+    assert found.columns == [
+        "COR", "date_before", "date_after", "aid_before", "aid_after", "nominal_before", "nominal_after"
+    ]
+    assert sorted(map(tuple, found.collect())) == [
+        ("amount", first, first, 0.0, 0.0, 10.0, 12.0),
+        ("date", march, first, 0.0, 0.0, 30.0, 10.0),
+        ("lost", first, None, 0.0, 0.0, 10.0, 10.0),
+    ]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from grantlake.plans import analytics, models, quality, query, rollup
+from grantlake.plans import analytics, beneficiaries, measures, models, quality, query, rollup
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -30,6 +30,14 @@ CASES = {
     "project_text_search": (quality.project_text_search, quality.PROJECT_TEXT_SEARCH_SQL),
     "instrument_code_descriptions": (quality.instrument_code_descriptions, quality.INSTRUMENT_CODE_DESCRIPTIONS_SQL),
     "concessions_across_years": (quality.concessions_across_years, quality.CONCESSIONS_ACROSS_YEARS_SQL),
+    "beneficiary_register": (beneficiaries.beneficiary_register, beneficiaries.BENEFICIARY_REGISTER_SQL),
+    "measure_budget_utilisation": (measures.measure_budget_utilisation, measures.MEASURE_BUDGET_UTILISATION_SQL),
+    "grants_outside_measure_validity": (
+        measures.grants_outside_measure_validity, measures.GRANTS_OUTSIDE_MEASURE_VALIDITY_SQL
+    ),
+    "de_minimis_ceiling_by_regulation": (
+        measures.de_minimis_ceiling_by_regulation, measures.DE_MINIMIS_CEILING_BY_REGULATION_SQL
+    ),
     "table_condition_filter": (query.table_condition_filter, query.TABLE_CONDITION_FILTER_SQL),
     "table_sql_query": (query.table_sql_query, query.TABLE_SQL_QUERY_SQL),
     "partition_years": (query.partition_years, query.PARTITION_YEARS_SQL),
