@@ -1,11 +1,11 @@
 """Allow or block web pages by their address.
 
 Explicit rules come first: a rule names a host and the beginning of a path, fits
-the host and its subdomains, and the longest fitting rule decides.  Most
-addresses have no rule.  For them, combinations of address parts that nearly
-always lead to a block are mined with FP-growth from the pages that rules did
-decide.  A combination must be frequent and confident enough, and is dropped if
-a shorter one already implies it.  Address parts lead to the combinations that hold them (an
+the host and its subdomains, and the longest fitting rule decides; of two equally
+long ones, the one that allows.  Most addresses have no rule.  For them, combinations of address
+parts that nearly always lead to a block are mined with FP-growth.  Pages without a rule count as
+not blocked there: a rule for two folders of a domain must not spread to all of it.  A
+combination must be frequent and confident enough, and is dropped if a shorter one already implies it.  Address parts lead to the combinations that hold them (an
 inverted index); a combination applies when all of its parts are found.
 
 Everything is a DataFrame expression or one of Spark's own algorithms.
@@ -25,7 +25,7 @@ RULES = [
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 ]
-#: Decided pages to learn from, at most.
+#: Pages to learn from, at most.
 SAMPLE = 100_000
 #: Least share of pages that hold a combination, and of these that are blocked.
 SUPPORT, CONFIDENCE = 0.01, 0.9
@@ -62,12 +62,12 @@ def address_parts(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(placed, F.transform(folders, lambda f: F.concat(F.lit("path="), f))))
 
 
-def mine_combinations(decided: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def mine_combinations(seen: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """``combination, part, size``: an index from address parts to the combinations that lead to a block.
 
-    ``decided``: columns ``parts`` and ``verdict``.
+    ``seen``: columns ``parts`` and ``verdict``, which is null where no rule decides.
     """
-    marked = decided.select(
+    marked = seen.select(
         F.when(F.col("verdict") == "block", F.concat("parts", F.array(F.lit(_BLOCKED)))).otherwise(F.col("parts")).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(marked)
@@ -94,29 +94,30 @@ def judge_pages(
     empty host and path and is allowed, unless a rule or combination says otherwise.
     """
     rules = RULES if rules is None else rules
+    # The page's own columns stay in a struct, apart from those of the work.
+    columns = [F.col(f"`{c}`") for c in pages.columns]
     host, path = host_and_path(F.col(url))
-    judged = pages.withColumns({"_host": host, "_path": path})
-    judged = judged.withColumn("_decided", deciding_rule(F.col("_host"), F.col("_path"), rules))
-    judged = judged.withColumn("_parts", F.array_sort(address_parts(F.col("_host"), F.col("_path"))))
-    decided = (
-        judged.where("_decided IS NOT NULL").select(F.col("_parts").alias("parts"), "_decided.verdict", F.col(url).alias("url"))
-        .orderBy(F.xxhash64("url"), "url").limit(sample)
-    )
-    index = mine_combinations(decided)
+    judged = pages.select(F.struct(*columns).alias("page"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
+    judged = judged.withColumns({
+        "decided": deciding_rule(F.col("host"), F.col("path"), rules),
+        "parts": F.array_sort(address_parts(F.col("host"), F.col("path"))),
+    })
+    seen = judged.select("parts", "decided.verdict", "url").orderBy(F.xxhash64("url"), "url").limit(sample)
+    index = mine_combinations(seen)
     # Pages share few sets of address parts that matter, so each set is looked up once.
-    telling = F.broadcast(index.agg(F.collect_set("part").alias("_telling")))
-    judged = judged.join(telling).withColumn("_key", F.array_intersect("_parts", "_telling")).drop("_telling", "_parts")
+    telling = F.broadcast(index.agg(F.collect_set("part").alias("telling")))
+    judged = judged.join(telling).withColumn("key", F.array_intersect("parts", "telling"))
     found = (
-        judged.where("_decided IS NULL").select("_key").distinct().select("_key", F.explode("_key").alias("part"))
-        .join(index, "part").groupBy("_key", "combination", "size").agg(F.count(F.lit(1)).alias("present"))
-        .where("present = size").select("_key").distinct().withColumn("_blocked", F.lit(True))
+        judged.where("decided IS NULL").select("key").distinct().select("key", F.explode("key").alias("part"))
+        .join(index, "part").groupBy("key", "combination", "size").agg(F.count(F.lit(1)).alias("present"))
+        .where("present = size").select("key").distinct().withColumn("blocked", F.lit(True))
     )
     added = {
-        "host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_decided.rule"),
-        "verdict": F.coalesce("_decided.verdict", F.when(F.col("_blocked"), "block").otherwise("allow")),
+        "host": F.col("host"), "path": F.col("path"), "rule": F.col("decided.rule"),
+        "verdict": F.coalesce("decided.verdict", F.when(F.col("blocked"), "block").otherwise("allow")),
     }
-    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in added]
-    return judged.join(found, "_key", "left").select(*kept, *(c.alias(n) for n, c in added.items()))
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c.lower() not in added]
+    return judged.join(found, "key", "left").select(*kept, *(c.alias(n) for n, c in added.items()))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
