@@ -97,6 +97,30 @@ def ceilings_by_regulation(
     return ended.select(*group, "ANNO", window_aid.alias("window_aid"), "MASSIMALE").where("window_aid > MASSIMALE")
 
 
+def measure_overlap(aiuti: DataFrame, componenti: DataFrame, strumenti: DataFrame) -> DataFrame:
+    """Pairs of measures that fund common beneficiaries, with these beneficiaries' aid from each.
+
+    ``overlap`` is the share of the common ones among the beneficiaries of the measure with fewer.
+    Pairs are made within the measures of one beneficiary, of which the catalogue has a few hundred at most.
+    """
+    grants = aiuti.where(F.col("CAR").isNotNull() & F.col(CF).isNotNull())
+    funded = cut_lineage(
+        with_linked_aid(grants.select(CF, "CAR").distinct(), grants, componenti, strumenti, [CF, "CAR"]).select(CF, "CAR", "aid"),
+        persist_fallback=False,
+    )
+    sizes = funded.groupBy("CAR").agg(F.count(F.lit(1)).alias("funded"))
+    a = funded.select(CF, F.col("CAR").alias("car_a"), F.col("aid").alias("aid_a"))
+    b = funded.select(CF, F.col("CAR").alias("car_b"), F.col("aid").alias("aid_b"))
+    common = a.join(b, CF).where("car_a < car_b").groupBy("car_a", "car_b").agg(
+        F.count(F.lit(1)).alias("beneficiaries"), F.sum("aid_a").alias("aid_a"), F.sum("aid_b").alias("aid_b")
+    )
+    sized = common.join(sizes.toDF("car_a", "funded_a"), "car_a").join(sizes.toDF("car_b", "funded_b"), "car_b")
+    return sized.select(
+        "car_a", "car_b", "beneficiaries", "aid_a", "aid_b",
+        (F.col("beneficiaries") / F.least("funded_a", "funded_b")).alias("overlap"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Forecast
 # ---------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Export jobs: a stored table, and the per-grant rollup by year, as delimited text.
+"""Export jobs: a stored table, and the per-grant rollup by year, as delimited text; and a masked copy for release.
 
 Each job writes its output and returns the output read back, so a caller
 can check that the export is exact.
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from grantlake.operators.privacy import mask_persons
 from grantlake.operators.rollup import ROLLUP_COLUMNS, grant_rollup
 from grantlake.schemas import ROLLUP_GROUP_COLUMNS, ROLLUP_MEASURE_COLUMNS, TABLE_SCHEMAS
 from grantlake.session import job_folder
 from grantlake.sinks import delimited
+from grantlake.sinks.parquet import write_table_replacing_all, write_tables
 from grantlake.sources.tables import read_table, read_tables
 
 # Rollup file layout: the 13 grant attributes, then the six measures.
@@ -29,6 +31,22 @@ ROLLUP_FILE_SCHEMA = T.StructType(
 )
 
 
+def export_masked(spark: SparkSession, root: str, output_root: str, secret: str) -> DataFrame:
+    """Write the dataset with natural persons masked to ``output_root``; its grant table read back.
+
+    The same code and ``secret`` give the same pseudonym in every release, so releases can be joined.
+    """
+    released = read_tables(spark, root).views()
+    released["aiuti"] = mask_persons(released["aiuti"], secret)
+    write_tables([(df, f"{output_root}/{name}", name) for name, df in released.items()], write_table_replacing_all)
+    return read_table(spark, output_root, "aiuti")
+
+
+def masked_release(spark: SparkSession, root: str, secret: str = "example") -> DataFrame:
+    """``export_masked`` into a folder of this run."""
+    return export_masked(spark, root, job_folder(spark, "release"), secret)
+
+
 def export_table(spark: SparkSession, root: str, table: str, output: str, delimiter: str = ",") -> DataFrame:
     """Write ``table`` whole to ``output`` with a header; the output read back."""
     delimited.write_delimited(read_table(spark, root, table), output, delimiter)

@@ -8,6 +8,7 @@
   and instruments of the upserted concessions by the delivered ones.
 * ``concession_amendments`` lists what such a merge would change in amounts and dates.
 * ``archive_years`` moves old years out of the dataset into an archive.
+* ``rebuild_consistent`` writes the dataset anew without repeated and parentless rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.cleansing import concession_date
-from grantlake.operators import normalize
+from grantlake.operators import normalize, repair
 from grantlake.operators.linkage import (
     COMPONENT_GRANT_KEY,
     COMPONENT_KEY,
@@ -239,6 +240,35 @@ def archive_years(spark: SparkSession, dataset_root: str, archive_root: str, yea
     return reduce(DataFrame.union, counts)
 
 
+def rebuild_consistent(stored: tables.GrantTables, output_root: str) -> None:
+    """Write the rows to keep as a dataset at ``output_root``, and the others to ``quarantine/<table>`` below it.
+
+    Quarantined rows stand there once, with their ``reason`` (``repeated`` or ``orphan``) and number of ``copies``.
+    """
+    separated = repair.separate(stored)
+    write_tables([(s.kept, f"{output_root}/{name}", name) for name, s in separated.items()], write_table_replacing_all)
+    for name, parts in separated.items():
+        parts.aside.write.mode("overwrite").parquet(f"{output_root}/quarantine/{name}")
+
+
+def consistent_dataset_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the dataset without repeats and orphans; the rows stored, kept and set aside per table and year."""
+    stored, output = tables.read_tables(spark, root), job_folder(spark, "consistent")
+    rebuild_consistent(stored, output)
+    kept = tables.read_tables(spark, output).views()
+    counts = []
+    for name, df in stored.views().items():
+        aside = spark.read.parquet(f"{output}/quarantine/{name}")
+        for rows, reason, copies in (
+            (df, F.lit("stored"), F.lit(1)), (kept[name], F.lit("kept"), F.lit(1)), (aside, F.col("reason"), F.col("copies")),
+        ):
+            counts.append(rows.select(F.lit(name).alias("table_name"), "ANNO", reason.alias("reason"), copies.cast("bigint").alias("n")))
+    by_reason = {"stored_rows": "stored", "kept_rows": "kept", "repeated_rows": "repeated", "orphaned_rows": "orphan"}
+    return reduce(DataFrame.union, counts).groupBy("table_name", "ANNO").agg(
+        *[F.sum(F.when(F.col("reason") == reason, F.col("n")).otherwise(0)).alias(c) for c, reason in by_reason.items()]
+    )
+
+
 def dataset_years(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each table and amounts by year, to compare a dataset with what was loaded into it."""
     counted = {"aiuti": "grants", "componenti": "components", "strumenti": "instruments"}

@@ -36,6 +36,12 @@ def de_minimis_ceiling_by_regulation(spark: SparkSession, root: str) -> DataFram
     return measures.ceilings_by_regulation(t.aiuti, t.componenti, t.strumenti, ceilings)
 
 
+def measure_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which measures fund the same beneficiaries, and with how much aid."""
+    t = read_tables(spark, root)
+    return measures.measure_overlap(t.aiuti, t.componenti, t.strumenti)
+
+
 MEASURE_BUDGET_UTILISATION_SQL = """
 WITH m AS (SELECT DISTINCT a.CAR, a.ANNO, b.DOTAZIONE AS budget
            FROM aiuti a JOIN aid_measures b ON a.CAR = b.CAR WHERE b.DOTAZIONE > 0 AND a.ANNO > 0),
@@ -72,3 +78,18 @@ FROM ends e JOIN regulation_ceilings r ON e.COD_REGOLAMENTO = r.COD_REGOLAMENTO
                 AND p.COD_REGOLAMENTO = e.COD_REGOLAMENTO AND p.ANNO BETWEEN e.ANNO - r.FINESTRA_ANNI + 1 AND e.ANNO
 GROUP BY ALL HAVING sum(p.ELEMENTO_DI_AIUTO) > r.MASSIMALE
 """
+
+MEASURE_OVERLAP_SQL = """
+WITH f AS (SELECT DISTINCT CODICE_FISCALE_BENEFICIARIO AS k, CAR FROM aiuti
+           WHERE CAR IS NOT NULL AND CODICE_FISCALE_BENEFICIARIO IS NOT NULL),
+linked AS (SELECT DISTINCT a.CODICE_FISCALE_BENEFICIARIO AS k, a.CAR, s.*
+           FROM aiuti a JOIN componenti c ON a.CAR = c.CAR_AIUTO AND a.COR = c.COR_AIUTO AND a.ANNO = c.ANNO
+                        JOIN strumenti s ON s.ID_COMPONENTE_AIUTO = c.ID_COMPONENTE_AIUTO AND s.ANNO = c.ANNO),
+paid AS (SELECT f.k, f.CAR, coalesce(sum(ELEMENTO_DI_AIUTO), 0.0) AS aid
+         FROM f LEFT JOIN linked l ON l.k = f.k AND l.CAR = f.CAR GROUP BY 1, 2),
+n AS (SELECT CAR, count(*) AS n FROM f GROUP BY 1)
+SELECT a.CAR AS car_a, b.CAR AS car_b, count(*) AS beneficiaries, sum(a.aid) AS aid_a, sum(b.aid) AS aid_b,
+       count(*) / least(any_value(x.n), any_value(y.n)) AS overlap
+FROM paid a JOIN paid b ON a.k = b.k AND a.CAR < b.CAR JOIN n x ON x.CAR = a.CAR JOIN n y ON y.CAR = b.CAR
+GROUP BY 1, 2
+"""

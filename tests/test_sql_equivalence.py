@@ -32,6 +32,7 @@ CASES = {
     "concessions_across_years": (quality.concessions_across_years, quality.CONCESSIONS_ACROSS_YEARS_SQL),
     "beneficiary_register": (beneficiaries.beneficiary_register, beneficiaries.BENEFICIARY_REGISTER_SQL),
     "measure_budget_utilisation": (measures.measure_budget_utilisation, measures.MEASURE_BUDGET_UTILISATION_SQL),
+    "measure_overlap": (measures.measure_overlap, measures.MEASURE_OVERLAP_SQL),
     "grants_outside_measure_validity": (
         measures.grants_outside_measure_validity, measures.GRANTS_OUTSIDE_MEASURE_VALIDITY_SQL
     ),
