@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from grantlake.llm.blocks import extend, extended
 from grantlake.llm.words import slices
 
-#: Labelled documents read for each language, and characters of them kept, at most.
+#: Labelled documents that each language is learned from, and characters of them kept, at most.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 60_000
+#: Characters taken from one document, at most.
+PASSAGE = 3000
 
 _other = re.compile(r"[\W\d_]+")
 _letter = regex.compile(r"\p{L}")
@@ -95,18 +97,23 @@ def detect(text: str | None, sample: tuple[tuple[str, str], ...]) -> tuple[str,
 
 
 def labelled_text(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang") -> tuple[tuple[str, str], ...]:
-    """Up to ``SAMPLE_CHARACTERS`` of every language, from documents that ``usable`` admits; the same at every run."""
-    known = docs.where(F.col(lang).isNotNull() & usable)
-    order = Window.partitionBy(lang).orderBy("_order", "_head")
-    some = (
-        known.select(lang, F.xxhash64(text).alias("_order"), F.substring(text, 1, SAMPLE_CHARACTERS // 20).alias("_head"))
-        .where(F.col("_head").rlike(r"\p{L}")).distinct()
-        .withColumn("_number", F.row_number().over(order)).where(F.col("_number") <= SAMPLE_DOCUMENTS)
-    )
+    """Up to ``SAMPLE_CHARACTERS`` of every language, from documents that ``usable`` admits; the same at every run.
+
+    A long document gives one passage, which may lie anywhere in it.
+    """
+    known = docs.where(F.col(lang).isNotNull() & usable).select(lang, text, F.xxhash64(text).alias("_order"))
+    start = 1 + F.pmod(F.xxhash64("_order"), F.greatest(F.length(text) - PASSAGE, F.lit(0)) + 1)
+    some = known.select(
+        lang, "_order", F.substring(F.col(text), start.cast("int"), F.lit(PASSAGE)).alias("_passage")
+    ).where(F.col("_passage").rlike(r"\p{L}")).distinct()
+    # First in each of a language's parts, then over them all: no task reads a whole language.
+    for part in ([lang, F.pmod("_order", F.lit(16))], [lang]):
+        order = Window.partitionBy(*part).orderBy("_order", "_passage")
+        some = some.withColumn("_number", F.row_number().over(order)).where(F.col("_number") <= SAMPLE_DOCUMENTS)
     texts: dict[str, str] = {}
     for row in some.orderBy(lang, "_number").toLocalIterator():
         if len(texts.setdefault(row[0], "")) < SAMPLE_CHARACTERS:
-            texts[row[0]] = (texts[row[0]] + plain(row["_head"]) + " ")[:SAMPLE_CHARACTERS]
+            texts[row[0]] = (texts[row[0]] + plain(row["_passage"]) + " ")[:SAMPLE_CHARACTERS]
     return tuple(sorted(texts.items()))
 
 

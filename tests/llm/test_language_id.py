@@ -47,3 +47,12 @@ def test_every_language_is_learned(spark):
     docs = documents(spark, texts).withColumn("lang", F.format_string("l%02d", "doc_id"))
     found = detect_languages(docs, labelled_text(docs, F.lit(True))).collect()
     assert len(found) == 100 and all(r.lang_pred == r.lang for r in found)
+
+
+def test_long_documents_are_learned_from_anywhere(spark):
+    texts = ["q" * 6000 + word * 2000 for word in ("bala ", "zog ") for _ in range(40)]
+    texts = [t + "a" * i for i, t in enumerate(texts)]  # made up: languages differ behind the beginning only
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("text").contains("bala"), "aa").otherwise("bb"))
+    sample = labelled_text(docs, F.lit(True))
+    found = detect_languages(documents(spark, ["bala bala bala", "zog zog zog"]), sample).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["aa", "bb"]
