@@ -101,15 +101,18 @@ def labelled_text(docs: DataFrame, usable: Column, text: str = "text", lang: str
 
     A long document gives one passage, which may lie anywhere in it.
     """
-    known = docs.where(F.col(lang).isNotNull() & usable).select(lang, text, F.xxhash64(text).alias("_order"))
+    known = docs.where(F.col(lang).isNotNull() & usable)
+    # The documents with the smallest hashes are chosen.  A language's size tells how small these are
+    # about, so few others are moved.  There is one row a language, and less in it than in the sample itself.
+    sizes = F.broadcast(known.groupBy(lang).agg(F.count(F.lit(1)).alias("_size")))
+    hashed = known.select(lang, text, F.xxhash64(text).alias("_order")).join(sizes, lang)
+    likely = hashed.where(F.col("_order") / 2.0**64 + 0.5 <= 4 * SAMPLE_DOCUMENTS / F.col("_size"))
     start = 1 + F.pmod(F.xxhash64("_order"), F.greatest(F.length(text) - PASSAGE, F.lit(0)) + 1)
-    some = known.select(
+    passages = likely.select(
         lang, "_order", F.substring(F.col(text), start.cast("int"), F.lit(PASSAGE)).alias("_passage")
     ).where(F.col("_passage").rlike(r"\p{L}")).distinct()
-    # First in each of a language's parts, then over them all: no task reads a whole language.
-    for part in ([lang, F.pmod("_order", F.lit(16))], [lang]):
-        order = Window.partitionBy(*part).orderBy("_order", "_passage")
-        some = some.withColumn("_number", F.row_number().over(order)).where(F.col("_number") <= SAMPLE_DOCUMENTS)
+    order = Window.partitionBy(lang).orderBy("_order", "_passage")
+    some = passages.withColumn("_number", F.row_number().over(order)).where(F.col("_number") <= SAMPLE_DOCUMENTS)
     texts: dict[str, str] = {}
     for row in some.orderBy(lang, "_number").toLocalIterator():
         if len(texts.setdefault(row[0], "")) < SAMPLE_CHARACTERS:
