@@ -4,9 +4,11 @@ Both are fit and applied with distributed Spark operations only.
 
 **Sector imputation.**  A multinomial naive Bayes classifier (Spark ML) on
 the words of the grant's project title, project description and measure
-title, hashed to a fixed number of features.  Its size is classes x
-features, bounded by those parameters and not by the data; training is one
-aggregation per class and scoring is a per-row product with the model.
+title, hashed to a fixed number of features.  Its classes are activity
+codes: a component stored with several codes in one value is an example of
+each.  So its size is codes x features, bounded by the code list and not by
+how many combinations of codes the data holds; training is one aggregation
+per class and scoring is a per-row product with the model.
 ``evaluate_sector_model`` measures held-out accuracy against always
 proposing the most common sector, and ``sector_imputation`` keeps the
 classifier only when it wins; otherwise it proposes that sector.
@@ -41,6 +43,8 @@ from grantlake.session import cut_lineage
 # ---------------------------------------------------------------------------
 
 TEXT_FEATURES = 1 << 13
+# Between the codes of a component stored with several.
+CODE_SEPARATOR = ";"
 
 
 def component_texts(aiuti: DataFrame, componenti: DataFrame) -> DataFrame:
@@ -75,8 +79,15 @@ def sector_pipeline(features: int = TEXT_FEATURES) -> Pipeline:
     )
 
 
+def sector_examples(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with one row for each different code of its ``sector`` (``A.01.10;C.25.62`` holds two)."""
+    codes = F.array_distinct(F.transform(F.split("sector", CODE_SEPARATOR), lambda code: F.trim(code)))
+    return labelled.withColumn("sector", F.explode(F.array_remove(codes, "")))
+
+
 def fit_sector_model(labelled: DataFrame, features: int = TEXT_FEATURES) -> PipelineModel:
-    return sector_pipeline(features).fit(labelled.where(F.col("sector").isNotNull()))
+    """The classifier learned from every code of every labelled component."""
+    return sector_pipeline(features).fit(sector_examples(labelled))
 
 
 def propose_sectors(model: PipelineModel, rows: DataFrame) -> DataFrame:

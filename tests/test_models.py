@@ -89,6 +89,20 @@ def test_sector_model_learns_a_clear_signal(spark):
     assert result.accuracy > 0.95 > result.majority_accuracy
 
 
+def test_sector_model_does_not_grow_with_combinations_of_codes(spark):
+    # Made-up components that hold 40 codes in 780 different pairs.
+    words = {f"A.{i:02d}": "parola" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(40)}
+    codes = list(words)
+    rows = [(f"{a};{b}", f"progetto {words[a]} {words[b]}") for a in codes for b in codes if a < b]
+    rows += [("A.01;A.01; ", "progetto"), (None, "progetto")]
+    texts = spark.createDataFrame(rows, "sector string, text string")
+    model = models.fit_sector_model(texts)
+    assert sorted(model.stages[0].labels) == codes
+    assert model.stages[-1].theta.numRows == 40
+    named = spark.createDataFrame(list(words.items()), "code string, text string")
+    assert all(r.code == r.proposed_sector for r in models.propose_sectors(model, named).collect())
+
+
 def test_sector_imputation_covers_missing(spark, sf_small):
     t = read_tables(spark, sf_small)
     proposed = models.sector_imputation(t.aiuti, t.componenti)
