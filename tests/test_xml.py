@@ -10,6 +10,7 @@ from xml.dom import minidom
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from grantlake.operators import normalize
 from grantlake.schemas import DELIVERY_NAMESPACE
@@ -218,13 +219,12 @@ def prefixed(records: str) -> bytes:
     return f'<?xml version="1.0"?><!-- </AIUTO> -->\n<r:LISTA_AIUTI xmlns:r="{NS}" n="1 > 0">{body}</r:LISTA_AIUTI>'.encode()
 
 
-@pytest.mark.parametrize("part_bytes", [1, 700, 5000])
-def test_files_parsed_in_parts_equal_a_single_pass(spark, part_bytes):
+def files_with_cuts_in_odd_places() -> dict[str, bytes]:
     numbered = [RECORD.replace("M-807", f"M-{i}") for i in range(40)]
     quoting = "".join(
         f"{r}<!-- {r} --><X><![CDATA[ {r} <!-- ]]></X><?note </AIUTO> ?>&#2;" for r in numbered[:12]
     )
-    files = {
+    return {
         "plain.xml": document("".join(numbered)),
         "quoting.xml": document(quoting),
         "prefixed.xml": prefixed("".join(numbered)),
@@ -239,15 +239,50 @@ def test_files_parsed_in_parts_equal_a_single_pass(spark, part_bytes):
         "other.xml": document("".join(numbered), ns="http://other.example/schema"),
         "empty.xml": b"",
     }
+
+
+def rows_in_order(parsed):
+    rows = parsed.rows.where("kind <> 'file'").orderBy("path", "rec_no", "kind", "comp_no", "inst_no")
+    return [tuple(r) for r in rows.drop("rec_no").collect()]
+
+
+@pytest.mark.parametrize("part_bytes", [1, 700, 5000])
+def test_files_parsed_in_parts_equal_a_single_pass(spark, part_bytes):
+    files = files_with_cuts_in_odd_places()
     whole, parts = (xml_files.parse(corpus(spark, files), NS, part_bytes=n) for n in (1 << 30, part_bytes))
     status = sorted(map(tuple, whole.file_status().collect()))
     assert sorted(map(tuple, parts.file_status().collect())) == status and {s[1] for s in status} == {True, False}
+    assert rows_in_order(parts) == rows_in_order(whole)
+
+
+def test_large_files_reach_python_in_slices(spark, monkeypatch):
+    files = files_with_cuts_in_odd_places()
+    whole = xml_files.parse(corpus(spark, files), NS, part_bytes=1 << 30)
+    status, rows = sorted(map(tuple, whole.file_status().collect())), rows_in_order(whole)
+    monkeypatch.setattr(xml_files, "SLICE_BYTES", 331)
+    listed = corpus(spark, files).select("path", "content", F.unix_micros("modification_time").alias("arrival_us"))
+    sliced = xml_files._in_slices(listed, 700, 2).withColumn("size", F.length("body"))
+    assert sliced.agg(F.max("size")).first()[0] <= 700
+    for parsed in (
+        xml_files.parse(corpus(spark, files), NS, part_bytes=700),
+        xml_files.ParsedCorpus(xml_files._parse_in_slices(listed, NS, 4096, 1 << 20, 700)),
+    ):
+        assert sorted(map(tuple, parsed.file_status().collect())) == status
+        assert rows_in_order(parsed) == rows
+
+
+def test_references_across_slices_are_deleted():
+    content = b"a&#\x012;b&#x1f;&amp;&#xBC;&#&#2;2;c&"
+    for size in (1, 2, 3, 5, 100):
+        slices = [content[i:i + size] for i in range(0, len(content), size)]
+        assert b"".join(xml_files.sanitize_slices(slices)) == xml_files.sanitize_bytes(content)[0]
 
-    def ordered(parsed):
-        rows = parsed.rows.where("kind <> 'file'").orderBy("path", "rec_no", "kind", "comp_no", "inst_no")
-        return [tuple(r) for r in rows.drop("rec_no").collect()]
 
-    assert ordered(parts) == ordered(whole)
+def test_a_file_without_cuts_is_given_up(monkeypatch):
+    monkeypatch.setattr(xml_files, "PIECE_LIMIT", 5000)
+    content = document(RECORD * 3 + f"<!-- {RECORD * 30} -->" + RECORD)
+    slices = [content[i:i + 500] for i in range(0, len(content), 500)]
+    assert list(xml_files.cut_slices(slices, 1000))[-1] is None
 
 
 def test_cuts_lie_behind_records():
@@ -361,8 +396,8 @@ def test_both_sanitizers_agree(spark, sf_small):
         for p, content in raw.items():
             assert xml_files.sanitize_bytes(content) == jvm[p]
     cleaned, removed = xml_files.sanitize_bytes(raw["c.xml"])
-    assert removed == 6
-    assert cleaned == b"ab&#X1F;&#9;&#xA;&#13;&#xBC;&#xEF;&#101;&#32;&#x20;\t\r\n\xc3\xa9"
+    assert removed == 7
+    assert cleaned == b"ab&#9;&#xA;&#13;&#xBC;&#xEF;&#101;&#32;&#x20;\t\r\n\xc3\xa9"
 
 
 def test_rows_do_not_depend_on_batch_size(spark, sf_small):
