@@ -70,8 +70,8 @@ def _without(rows: DataFrame, keys: list[str], gone: DataFrame) -> DataFrame:
     return rows.where(any_null(keys)).unionByName(kept)
 
 
-def latest_records(delivered: DataFrame) -> DataFrame:
-    """The delivered grant record that counts for each non-null COR, with its ``path`` and ``rec_no``.
+def latest_records(delivered: DataFrame, columns: list[str] = GRANT_COLUMNS) -> DataFrame:
+    """The delivered grant record that counts for each non-null COR: ``columns``, its ``path`` and ``rec_no``.
 
     It is the one that arrived last; then the greatest path and the last in document order decide.
     """
@@ -80,8 +80,8 @@ def latest_records(delivered: DataFrame) -> DataFrame:
     return (
         delivered.where(F.col("COR").isNotNull())
         .groupBy("COR")
-        .agg(F.max(F.struct(order.alias("_o"), F.struct(*GRANT_COLUMNS).alias("_row"))).alias("_w"))
-        .select("_w._row.*", F.col("_w._o.path").alias("path"), F.col("_w._o.rec_no").alias("rec_no"))
+        .agg(F.max(F.struct(order.alias("_o"), *columns)).alias("_w"))
+        .select(*[F.col(f"_w.{c}") for c in columns], F.col("_w._o.path").alias("path"), F.col("_w._o.rec_no").alias("rec_no"))
     )
 
 
@@ -95,9 +95,11 @@ def upsert_concessions(stored: tables.GrantTables, parsed: xml_files.ParsedCorpu
     with them the instruments linked to them; the kept records bring their own.
     """
     delivered = normalize.grants(parsed, lineage=True)
-    winners = latest_records(delivered)
-    kept = winners.unionByName(delivered.where(F.col("COR").isNull()).select(*GRANT_COLUMNS, "path", "rec_no"))
-    records, codes = kept.select("path", "rec_no"), winners.select("COR")
+    without_code = delivered.where(F.col("COR").isNull())
+    kept = latest_records(delivered).select(*GRANT_COLUMNS).unionByName(without_code.select(*GRANT_COLUMNS))
+    # These are needed several times, so they are found without moving whole records.
+    records = latest_records(delivered, []).select("path", "rec_no").unionByName(without_code.select("path", "rec_no"))
+    codes = delivered.where(F.col("COR").isNotNull()).select("COR").distinct()
 
     def of_kept_records(rows: DataFrame, columns: list[str]) -> DataFrame:
         return rows.join(records, ["path", "rec_no"], "left_semi").select(*columns)
@@ -110,7 +112,7 @@ def upsert_concessions(stored: tables.GrantTables, parsed: xml_files.ParsedCorpu
     components = of_kept_records(normalize.components(parsed, lineage=True), COMPONENT_COLUMNS)
     instruments = of_kept_records(normalize.instruments(parsed, lineage=True), INSTRUMENT_COLUMNS)
     merged = tables.GrantTables(
-        kept.select(*GRANT_COLUMNS).unionByName(_without(stored.aiuti, ["COR"], codes)),
+        kept.unionByName(_without(stored.aiuti, ["COR"], codes)),
         components.unionByName(_without(stored.componenti, ["COR_AIUTO"], codes)),
         instruments.unionByName(_without(stored.strumenti, COMPONENT_KEY, replaced)),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators import normalize
 from grantlake.operators.rollup import grant_rollup
+from grantlake.plans.maintenance import upsert_concessions
 from grantlake.session import cut_lineage
 from grantlake.sinks.parquet import write_table_replacing_all
 from grantlake.sources import tables, xml_files
@@ -73,6 +74,14 @@ def test_staged_rows_are_not_parsed_again(spark):
     assert normalize.grants(staged).where(F.col("COR") == "1").count() == 1
 
 
+def test_upserted_components_do_not_move_whole_grants(spark, sf_small):
+    rows = cut_lineage(xml_files.parse_corpus(corpus(spark, {"a.xml": document(record("1", "2020-01-01"))}), NS))
+    merged = upsert_concessions(tables.read_tables(spark, sf_small), xml_files.ParsedCorpus(rows)).tables
+    assert "DESCRIZIONE_PROGETTO" in plan_text(merged.aiuti)
+    for children in (merged.componenti, merged.strumenti):
+        assert "DESCRIZIONE_PROGETTO" not in plan_text(children)
+
+
 def test_odd_year_folders_are_skipped(spark, sf_small):
     import shutil
 
