@@ -419,13 +419,15 @@ class _RecordExtractor:
 # Cutting large files
 # ---------------------------------------------------------------------------
 
-# Files larger than this are cut into parts of about this size.
-PART_BYTES = 16 << 20
+# Files larger than this are cut into parts.
+LARGE_FILE_BYTES = 16 << 20
+# The parts are much smaller: a Python worker holds copies of a part and a tree five times its size.
+PART_BYTES = 4 << 20
 
 # Python gets a large file in slices of this size, so its memory does not grow with the file.
 SLICE_BYTES = 4 << 20
 # A file whose next cut is further away than this isn't cut.
-PIECE_LIMIT = 4 * PART_BYTES
+PIECE_LIMIT = 4 * LARGE_FILE_BYTES
 
 _PART_SCHEMA = "path string, arrival_us bigint, part int, document binary"
 _PROLOG = re.compile(rb"\A(?:\xef\xbb\xbf)?(?P<declaration><\?xml\s.*?\?>)?(?:\s+|<\?.*?\?>|<!--.*?-->)*", re.S)
@@ -542,7 +544,7 @@ def _check_parts(batches):
 def _parse_large(large: DataFrame, namespace: str, batch_rows: int, tree_limit: int, part_bytes: int) -> DataFrame:
     """The rows of large files (path, content, arrival_us), parsed in parts (see module doc)."""
     tasks = large.sparkSession.sparkContext.defaultParallelism * SPREAD_FACTOR
-    parts = _in_slices(large, 0, 1).mapInArrow(_cut_files(part_bytes), _PART_SCHEMA).repartition(tasks, "path", "part")
+    parts = _in_slices(large, 0, 1).mapInArrow(_cut_files(min(part_bytes, PART_BYTES)), _PART_SCHEMA).repartition(tasks, "path", "part")
     # One small row for each large file: it is sound if all of its parts are.
     judged = parts.mapInArrow(_check_parts, "path string, sound boolean").groupBy("path").agg(F.min("sound").alias("sound"))
 
@@ -759,7 +761,7 @@ def _parse_partition(namespace: str, batch_rows: int, tree_limit: int):
 
 def parse_corpus(
     files: DataFrame, namespace: str, batch_rows: int = PARSE_BATCH_ROWS, tree_limit: int = TREE_PARSE_LIMIT,
-    any_name: bool = False, part_bytes: int = PART_BYTES,
+    any_name: bool = False, part_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Sanitize and parse every ``.xml`` file of a corpus into flat rows (see module doc).
 
@@ -813,6 +815,6 @@ class ParsedCorpus:
 
 
 def parse(
-    files: DataFrame, namespace: str, tree_limit: int = TREE_PARSE_LIMIT, part_bytes: int = PART_BYTES
+    files: DataFrame, namespace: str, tree_limit: int = TREE_PARSE_LIMIT, part_bytes: int = LARGE_FILE_BYTES
 ) -> ParsedCorpus:
     return ParsedCorpus(parse_corpus(files, namespace, tree_limit=tree_limit, part_bytes=part_bytes))

@@ -271,6 +271,13 @@ def test_large_files_reach_python_in_slices(spark, monkeypatch):
         assert rows_in_order(parsed) == rows
 
 
+def test_parts_are_smaller_than_the_files_left_whole(spark, monkeypatch):
+    monkeypatch.setattr(xml_files, "PART_BYTES", 2 * len(RECORD))
+    parsed = xml_files.parse(corpus(spark, {"a.xml": document(RECORD * 60)}), NS, part_bytes=20 * len(RECORD))
+    grants = parsed.of_kind("grant").groupBy(F.shiftright("rec_no", xml_files.PART_BITS)).count().collect()
+    assert sum(r["count"] for r in grants) == 60 and max(r["count"] for r in grants) <= 3
+
+
 def test_references_across_slices_are_deleted():
     content = b"a&#\x012;b&#x1f;&amp;&#xBC;&#&#2;2;c&"
     for size in (1, 2, 3, 5, 100):
