@@ -251,6 +251,7 @@ def rebuild_consistent(stored: tables.GrantTables, output_root: str) -> None:
     write_tables([(s.kept, f"{output_root}/{name}", name) for name, s in separated.items()], write_table_replacing_all)
     for name, parts in separated.items():
         parts.aside.write.mode("overwrite").parquet(f"{output_root}/quarantine/{name}")
+        parts.drop()
 
 
 def consistent_dataset_build(spark: SparkSession, root: str) -> DataFrame:

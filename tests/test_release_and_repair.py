@@ -88,3 +88,22 @@ def test_a_second_repair_sets_nothing_aside(spark, sf_small):
     once = repair.separate(read_tables(spark, sf_small))
     again = repair.separate(GrantTables(*[once[t].kept for t in ("aiuti", "componenti", "strumenti")]))
     assert [again[t].aside.count() for t in again] == [0, 0, 0]
+
+
+def test_tasks_of_a_repair_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(repair, "ROWS_PER_TASK", 20, raising=False)
+    # 400 grants, one of them stored 300 times more; each has a component but the last.
+    key = "string(n % 7) CAR{0}", "{1} COR{0}", "int(2018 + n % 3) ANNO"
+    grants = spark.range(700).selectExpr("least(id, 399) n", "id").selectExpr(
+        *[k.format("", "string(n)") for k in key], "concat('f', id % 3) FILE_SOURCE"
+    )
+    components = spark.range(400).selectExpr("id n").selectExpr(
+        "string(n) ID_COMPONENTE_AIUTO", *[k.format("_AIUTO", "if(n = 399, null, string(n))") for k in key]
+    )
+    instruments = components.selectExpr("ID_COMPONENTE_AIUTO", "concat('x', ID_COMPONENTE_AIUTO) COD_STRUMENTO", "ANNO")
+    done = repair.separate(GrantTables(grants, components, instruments))
+    for table, kept in (("aiuti", 400), ("componenti", 399), ("strumenti", 399)):
+        by_task = [r["count"] for r in done[table].kept.groupBy(F.input_file_name()).count().collect()]
+        assert sum(by_task) == kept and max(by_task) < 100
+    aside = {t: {(r.reason, r.n) for r in done[t].aside.groupBy("reason").agg(F.sum("copies").alias("n")).collect()} for t in done}
+    assert aside == {"aiuti": {("repeated", 300)}, "componenti": {("orphan", 1)}, "strumenti": {("orphan", 1)}}
